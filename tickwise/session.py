@@ -66,3 +66,29 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run its functions.
+
+    Grouped pandas functions are pickled by reference, so workers must import
+    ``tickwise``.  When the session was not started with the package on its
+    Python path (``--py-files``), a zip of it is added once per application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    listed = spark.conf.get("spark.submit.pyFiles", "") or ""
+    if "tickwise" not in listed:
+        import shutil
+
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        target = tempfile.mkdtemp(prefix="tickwise-code-")
+        archive = shutil.make_archive(os.path.join(target, "tickwise"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="tickwise")
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
