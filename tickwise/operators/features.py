@@ -2,15 +2,16 @@
 
 ``add_features`` appends every column in a few projection layers, each a set
 of window expressions on the same series window.  All layers share one hash
-partitioning on the series key and one sort by time; only the exponentially
-weighted means add a local sort by (series, block, time).
+partitioning on the series key.  Rows are sorted by time once to number
+them, and once more by (series, block, time) for the exponentially weighted
+means while they are still narrow; every later window keeps that order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.windows import (
@@ -86,12 +87,27 @@ def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     ``keep_position`` the 0-based row number stays as ``_pos``.
     """
     by = list(by)
-    w = series_window(by, ts)
     close, volume = F.col("close"), F.col("volume")
 
+    # Layer 0: row numbers and blocks, then MACD from exponentially weighted
+    # means in two dependent steps, while rows are still narrow.
+    df = bars.withColumn("_pos", F.row_number().over(series_window(by, ts)) - 1)
+    fast, slow, signal = MACD_SPANS
+    rows = ewm_block_rows([ewm_decay(s) for s in MACD_SPANS])
+    df = add_ewm_blocks(df, rows)
+    blocks = ("_ewm_blk", "_ewm_j", rows)
+    df = add_ewm(df, [("close", fast, "_ewm_fast"), ("close", slow, "_ewm_slow")], by, ts, blocks=blocks)
+    df = df.withColumn("macd", F.col("_ewm_fast") - F.col("_ewm_slow"))
+    df = add_ewm(df, [("macd", signal, "macd_signal")], by, ts, blocks=blocks)
+    df = df.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
+
+    # From here on rows are ordered by (block, ts), the order the EWM windows
+    # left them in; the block grows with ts, so the order is the time order
+    # and no second sort is needed.
+    w = Window.partitionBy(*by).orderBy("_ewm_blk", ts)
+
     # Layer 1: windows over the raw bar columns.
-    layer1 = {"_pos": F.row_number().over(w) - 1}
-    layer1.update({f"return_{n}d": pct_change("close", w, n) for n in RETURN_PERIODS})
+    layer1 = {f"return_{n}d": pct_change("close", w, n) for n in RETURN_PERIODS}
     layer1.update({f"volume_ma{n}": rolling_mean("volume", n, w) for n in VOLUME_WINDOWS})
     layer1["volume_change"] = pct_change("volume", w, 1)
     layer1["_true_range"] = true_range("high", "low", "close", w)
@@ -99,7 +115,7 @@ def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     layer1.update({f"ma_{n}": rolling_mean("close", n, w) for n in MA_WINDOWS})
     layer1["_bb_sd"] = rolling_std("close", BOLLINGER_WINDOW, w)
     layer1["future_return"] = div(F.lead(close).over(w), close) - F.lit(1.0)
-    df = bars.withColumns(layer1)
+    df = df.withColumns(layer1)
 
     # Layer 2: windows over layer-1 columns.
     gains = F.greatest(F.col("_delta"), F.lit(0.0))
@@ -113,31 +129,22 @@ def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
 
     # Row-wise columns.
     bb_width = F.lit(BOLLINGER_WIDTH) * F.col("_bb_sd")
+    mid = F.col(f"ma_{BOLLINGER_WINDOW}")
     rowwise = {f"volume_ratio_{n}d": div(volume, f"volume_ma{n}") for n in VOLUME_WINDOWS}
     rowwise["high_low_range"] = div(F.col("high") - F.col("low"), close)
     rowwise[f"rsi_{RSI_WINDOW}"] = F.lit(100.0) * div("_gain", F.col("_gain") + F.col("_loss"))
     rowwise.update({f"price_to_ma{n}": div(close, f"ma_{n}") for n in MA_WINDOWS})
     rowwise["ma5_ma20_cross"] = above("ma_5", "ma_20")
     rowwise["ma20_ma50_cross"] = above("ma_20", "ma_50")
-    rowwise["bb_middle"] = F.col(f"ma_{BOLLINGER_WINDOW}")
-    rowwise["bb_upper"] = F.col(f"ma_{BOLLINGER_WINDOW}") + bb_width
-    rowwise["bb_lower"] = F.col(f"ma_{BOLLINGER_WINDOW}") - bb_width
+    rowwise["bb_middle"] = mid
+    rowwise["bb_upper"] = mid + bb_width
+    rowwise["bb_lower"] = mid - bb_width
+    rowwise["bb_position"] = div(close - (mid - bb_width), (mid + bb_width) - (mid - bb_width))
     rowwise["day_of_week"] = F.weekday(ts).cast("int")
     rowwise["month"] = F.month(ts).cast("int")
     rowwise["quarter"] = F.quarter(ts).cast("int")
     rowwise["target"] = F.when(F.col("future_return") > 0, 1).otherwise(0)
     df = df.withColumns(rowwise)
-    df = df.withColumn("bb_position", div(close - F.col("bb_lower"), F.col("bb_upper") - F.col("bb_lower")))
-
-    # Layer 3: MACD from exponentially weighted means, in two dependent steps.
-    fast, slow, signal = MACD_SPANS
-    rows = ewm_block_rows([ewm_decay(s) for s in MACD_SPANS])
-    df = add_ewm_blocks(df, rows)
-    blocks = ("_ewm_blk", "_ewm_j", rows)
-    df = add_ewm(df, [("close", fast, "_ewm_fast"), ("close", slow, "_ewm_slow")], by, ts, blocks=blocks)
-    df = df.withColumn("macd", F.col("_ewm_fast") - F.col("_ewm_slow"))
-    df = add_ewm(df, [("macd", signal, "macd_signal")], by, ts, blocks=blocks)
-    df = df.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
 
     helpers = ["_true_range", "_delta", "_bb_sd", "_gain", "_loss", "_ewm_fast", "_ewm_slow",
                "_ewm_blk", "_ewm_j"]
