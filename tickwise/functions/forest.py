@@ -72,7 +72,10 @@ def _grow(B: np.ndarray, y: np.ndarray, W: np.ndarray, n_thresholds: np.ndarray,
         if len(t_idx) == 0:
             break
         key = t_idx * nodes + node[t_idx, r_idx]
-        slots, inv = np.unique(key, return_inverse=True)
+        present = np.zeros(trees * nodes, dtype=bool)
+        present[key] = True
+        slots = np.flatnonzero(present)
+        inv = (np.cumsum(present) - 1)[key]
         S = len(slots)
         w = W[t_idx, r_idx]
         wy = w * y[r_idx]
@@ -84,10 +87,21 @@ def _grow(B: np.ndarray, y: np.ndarray, W: np.ndarray, n_thresholds: np.ndarray,
         can_split = (depth < max_depth) & (w_up > 0) & (w_up < w_all) & (rows >= 2)
         if not can_split.any() or n_bins < 2:
             break
-        chosen = np.argsort(rng.random((S, n_features)), axis=1)[:, :max_features]
+        # Rows of nodes that cannot split are leaves from now on.
+        keep = can_split[inv]
+        live[t_idx[~keep], r_idx[~keep]] = False
+        t_idx, r_idx, w, wy = t_idx[keep], r_idx[keep], w[keep], wy[keep]
+        compact = np.cumsum(can_split) - 1
+        inv = compact[inv[keep]]
+        s_tree, s_node = s_tree[can_split], s_node[can_split]
+        w_all, w_up = w_all[can_split], w_up[can_split]
+        S = len(s_tree)
+
+        draw = rng.random((S, n_features))
+        chosen = (np.argpartition(draw, max_features - 1, axis=1)[:, :max_features]
+                  if max_features < n_features else np.argsort(draw, axis=1))
         k = chosen.shape[1]
-        cand = chosen[inv]
-        bins = B[r_idx[:, None], cand]
+        bins = B[r_idx[:, None], chosen[inv]]
         hidx = ((inv[:, None] * k + np.arange(k)) * n_bins + bins).ravel()
         size = S * k * n_bins
         h_all = np.bincount(hidx, weights=np.repeat(w, k), minlength=size).reshape(S, k, n_bins)
@@ -96,18 +110,16 @@ def _grow(B: np.ndarray, y: np.ndarray, W: np.ndarray, n_thresholds: np.ndarray,
         l_up = np.cumsum(h_up, axis=2)[:, :, :-1]
         r_all = w_all[:, None, None] - l_all
         r_up = w_up[:, None, None] - l_up
-        with np.errstate(divide="ignore", invalid="ignore"):
-            child = (np.where(l_all > 0, 2.0 * l_up * (l_all - l_up) / l_all, 0.0)
-                     + np.where(r_all > 0, 2.0 * r_up * (r_all - r_up) / r_all, 0.0))
-        parent = 2.0 * w_up * (w_all - w_up) / w_all
-        gain = parent[:, None, None] - child
         usable = (np.arange(n_bins - 1)[None, None, :] < n_thresholds[chosen][:, :, None])
         usable &= (l_all > 0) & (r_all > 0)
-        gain = np.where(usable, gain, -np.inf)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            child = l_up * (l_all - l_up) / l_all + r_up * (r_all - r_up) / r_all
+        parent = w_up * (w_all - w_up) / w_all
+        gain = np.where(usable, 2.0 * (parent[:, None, None] - child), -np.inf)
         flat = gain.reshape(S, -1)
         best = np.argmax(flat, axis=1)
         best_gain = flat[np.arange(S), best]
-        split = can_split & np.isfinite(best_gain) & (best_gain > 1e-12 * w_all)
+        split = np.isfinite(best_gain) & (best_gain > 1e-12 * w_all)
         best_k, best_thr = np.divmod(best, n_bins - 1)
         best_f = chosen[np.arange(S), best_k]
         feature[s_tree[split], s_node[split]] = best_f[split]

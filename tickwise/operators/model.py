@@ -105,6 +105,10 @@ def fit_series_forests(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, fo
                        with_cv: bool = True, with_importance: bool = True) -> DataFrame:
     """Train one forest per download on its train rows and score its test rows.
 
+    Training costs CPU per download rather than bytes, so the rows are spread
+    over at least four tasks per core before grouping; a download never
+    splits across tasks.
+
     ``rows`` holds ``request_id``, ``ts``, the inputs, ``target``, ``split``
     ('train'/'test'), ``n_estimators`` and ``max_depth``.  Downloads with fewer
     than ``folds + 1`` train rows or no test rows give nothing.  Returns rows
@@ -115,8 +119,11 @@ def fit_series_forests(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, fo
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_group(pdf, inputs, folds, with_cv, with_importance)
 
-    ship_package(rows.sparkSession)
-    return rows.select(*cols).groupBy("request_id").applyInPandas(fit, RESULT_SCHEMA)
+    spark = rows.sparkSession
+    ship_package(spark)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    spread = rows.select(*cols).repartition(tasks, "request_id")
+    return spread.groupBy("request_id").applyInPandas(fit, RESULT_SCHEMA)
 
 
 def predictions(results: DataFrame) -> DataFrame:
