@@ -100,3 +100,31 @@ def test_run_prediction_rows(spark, odd_dir):
     assert (modelled.train_rows >= 6).all() and (modelled.test_rows > 0).all()
     assert ((modelled.test_accuracy >= 0) & (modelled.test_accuracy <= 1)).all()
     assert (modelled.trades >= 1).all()
+
+
+def test_prediction_job_writes_every_table_and_reruns_the_same(spark, data_root):
+    import os
+    import tempfile
+
+    from tickwise.sources.versioned import read_latest
+
+    odd = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="tickwise-job-")
+    paths = [os.path.join(odd, f"{t}.parquet") for t in ("bar_requests", "instruments", "price_bars")]
+    first = mq.run_prediction_job(spark, *paths, out)
+    assert set(first) >= {"accepted", "rejected", "features", "scored", "strategy", "folds", "importances",
+                          "confusion", "roc", "summary"}
+    summary1 = read_latest(spark, f"{out}/summary").orderBy("request_id").collect()
+    mq.run_prediction_job(spark, *paths, out)
+    summary2 = read_latest(spark, f"{out}/summary").orderBy("request_id").collect()
+    assert summary1 == summary2
+
+
+def test_forest_backtest_tables(spark, odd_dir):
+    table = mq.forest_strategy_table(spark, odd_dir).toPandas()
+    assert set(table.signal.unique()) <= {-1, 0, 1}
+    cells = mq.forest_confusion_matrix(spark, odd_dir).toPandas()
+    assert (cells.groupby("request_id").size() == 4).all()
+    curve = mq.forest_roc_curve(spark, odd_dir).toPandas()
+    first = curve[curve.point == 0]
+    assert first.threshold.isna().all() and (first.fpr == 0).all() and (first.tpr == 0).all()

@@ -174,3 +174,49 @@ def symbol_accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("test_auc").alias("mean_auc"),
         F.avg("strategy_return_pct").alias("mean_strategy_return_pct"),
         F.avg("buy_hold_return_pct").alias("mean_buy_hold_return_pct"))
+
+
+def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path: str, bars_path: str,
+                       out_root: str) -> dict[str, str]:
+    """Read the landed tables with declared schemas and write every result table.
+
+    Each table gets a new version folder under ``out_root/<name>``: validated
+    requests (accepted and rejected with their reason), the feature table,
+    scored test rows, the strategy table, fold scores, importances, confusion
+    matrices, ROC points and the per-request summary.  Results are
+    deterministic (fixed seeds, no dependence on partitioning), so a rerun
+    after a stop writes the same rows.  Returns the folder of each table.
+    """
+    from tickwise.sources.bars import read_bars, read_instruments, read_requests
+    from tickwise.sources.versioned import next_version, write_version
+
+    out = prediction_run(read_requests(spark, requests_path), read_instruments(spark, instruments_path),
+                         read_bars(spark, bars_path))
+    tables_out = dict(out)
+    tables_out["accepted"] = out["requests"].where(F.col("status") == "accepted")
+    tables_out["rejected"] = out["requests"].where(F.col("status") != "accepted")
+    del tables_out["requests"]
+    written = {}
+    for name, df in tables_out.items():
+        root = f"{out_root.rstrip('/')}/{name}"
+        written[name] = write_version(df, root, next_version(spark, root))
+    return written
+
+
+def forest_strategy_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of each download's forest on its test rows: signals, returns, growth and values."""
+    preds = forest_predict(spark, data_dir)
+    priced = strategy.price_lookup(preds, tables.features(spark, data_dir))
+    return strategy.backtest(priced).select(
+        "request_id", "ts", "target", "predicted", "probability", "close", "signal", "market_return",
+        "strategy_return", "market_cumulative", "strategy_cumulative", "market_value", "strategy_value")
+
+
+def forest_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thinned ROC curve of each download's forest on its test rows."""
+    return metrics.roc_curve(forest_predict(spark, data_dir))
+
+
+def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells of each download's forest on its test rows, empty cells as 0."""
+    return metrics.confusion_matrix(forest_predict(spark, data_dir))

@@ -246,3 +246,37 @@ STRATEGY_LEADERBOARD_SQL = SCORED_SQL + """SELECT (row_number() OVER (ORDER BY d
 FROM summary JOIN (SELECT request_id, any_value(symbol) AS symbol FROM series GROUP BY request_id) USING (request_id)
 WHERE difference IS NOT NULL
 ORDER BY difference DESC, request_id LIMIT 10"""
+
+# Binned AUC equals the exact AUC whenever no two distinct scores share a bin,
+# which holds for the stand-in scores (multiples of 0.01, bins of 0.001).
+ROC_AUC_BINNED_SQL = ROC_AUC_SQL.replace(
+    "SELECT pairs.request_id, positives, negatives,\n  CASE WHEN",
+    "SELECT pairs.request_id,\n  CASE WHEN").replace(" END AS auc\n", " END AS auc_approx\n")
+
+
+def _fold_summary_sql() -> str:
+    from tickwise.operators.features import MODEL_INPUTS
+    from tickwise.plans.feature_sql import from_features
+
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in MODEL_INPUTS) + " AND target IS NOT NULL"
+    return from_features(f""", complete AS (
+  SELECT request_id, ts, target, ((volume * 37 + day(ts) * 11) % 101)::DOUBLE / 100 AS probability
+  FROM f WHERE {complete}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ts) AS position,
+         count(*) OVER (PARTITION BY request_id) AS n
+  FROM complete),
+train AS (
+  SELECT *, count(*) OVER (PARTITION BY request_id) AS m FROM ranked
+  WHERE position <= floor(n::DOUBLE * (1.0::DOUBLE - 0.2::DOUBLE))),
+tagged AS (
+  SELECT *, floor(m / 6)::BIGINT AS s FROM train WHERE m > 5),
+folds AS (
+  SELECT request_id, floor((position - (m - 5 * s) - 1) / s)::INTEGER AS fold,
+         avg(CASE WHEN (CASE WHEN probability > 0.5 THEN 1 ELSE 0 END) = target THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM tagged WHERE position > m - 5 * s GROUP BY ALL)
+SELECT request_id, count(*)::INTEGER AS folds, avg(accuracy) AS fold_mean, stddev_pop(accuracy) AS fold_std
+FROM folds GROUP BY request_id""")
+
+
+FOLD_SUMMARY_SQL = _fold_summary_sql()
