@@ -70,9 +70,28 @@ def clean_prices(bars: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> Dat
     return bars.withColumns({c: null_nan(c) for c in present})
 
 
-def series_partitions(df: DataFrame) -> int:
-    """Partition count for series work: the session's shuffle partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+SERIES_PARTITION_BYTES = 16 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), in bytes."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
+def series_partitions(df: DataFrame, target_bytes: int = SERIES_PARTITION_BYTES) -> int:
+    """Partition count for series work.
+
+    At least the session's shuffle partitions, and enough that each task gets
+    about ``target_bytes`` of input: window work costs CPU per row, so the
+    count follows the data size instead of being left to size-based
+    coalescing.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_size = -(-estimated_bytes(df) // target_bytes)
+    return max(configured, by_size, 1)
 
 
 def dedupe_series(df: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts",
