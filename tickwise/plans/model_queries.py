@@ -102,13 +102,15 @@ SUMMARY_COLUMNS = ["request_id", "symbol", "bars", "train_rows", "test_rows", "c
                    "test_accuracy", "test_auc", "strategy_return_pct", "buy_hold_return_pct", "trades"]
 
 
-def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame) -> dict[str, DataFrame]:
+def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame,
+                   with_cv: bool = True) -> dict[str, DataFrame]:
     """Run the direction-prediction job for every accepted request on its own download.
 
     Returns the named result tables: validated requests, the feature table,
     scored test rows, the strategy table, fold scores, importances, confusion
     matrices, ROC points and the per-request summary.  Forest results are
-    checkpointed once and feed every output.
+    checkpointed once and feed every output.  Without ``with_cv`` the fold
+    forests are skipped and the fold figures are NULL.
     """
     validated = validate_requests(requests, instruments)
     accepted = validated.where(F.col("status") == "accepted").select(
@@ -118,7 +120,7 @@ def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame)
     feats = materialize(feature_table(series))
     with_params = feats.join(accepted, "request_id")
     rows = model_rows(with_params, test_size=F.col("test_size"))
-    results = materialize(model.fit_series_forests(rows))
+    results = materialize(model.fit_series_forests(rows, with_cv=with_cv))
     preds = model.predictions(results)
     folds = model.fold_scores(results)
     ranked = model.importances(results)
@@ -167,7 +169,9 @@ def run_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, mean hold-out accuracy and AUC of its per-request forests."""
-    summary = run_prediction(spark, data_dir).where(F.col("test_accuracy").isNotNull())
+    out = prediction_run(tables.requests(spark, data_dir), tables.instruments(spark, data_dir),
+                         tables.bars(spark, data_dir), with_cv=False)
+    summary = out["summary"].where(F.col("test_accuracy").isNotNull())
     return summary.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("requests"),
         F.avg("test_accuracy").alias("mean_accuracy"),
