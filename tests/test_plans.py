@@ -9,15 +9,16 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_table_has_one_shuffle_and_no_python(spark, small_dir):
+def test_feature_table_shuffles_copies_then_series_and_stays_in_the_jvm(spark, small_dir):
     plan = plan_text(fq.feature_table(spark, small_dir))
-    assert plan.count("Exchange") == 1, plan
+    assert plan.count("Exchange") == 2, plan
+    assert "partial_first" in plan, plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_strategy_table_reuses_the_series_shuffle(spark, small_dir):
     plan = plan_text(sq.strategy_table(spark, small_dir))
-    assert plan.count("Exchange") == 1, plan
+    assert plan.count("Exchange") == 2, plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):

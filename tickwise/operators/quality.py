@@ -5,40 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.sources.bars import null_nan
+from tickwise.sources.bars import null_nan, partition_series
 
 
 def bar_quality_report(bars: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per download: raw rows, distinct dates, repeats and defect counts.
 
-    One window on ``request_id`` marks repeats and measures gaps between
-    consecutive dates; one grouped aggregate on the same key counts.  A row is
-    late when it landed more than ``late_after_seconds`` after the download's
-    first row.
+    Copies first collapse to one row per (download, date) with their count,
+    using partial aggregation, so a heavily repeated row costs one row in
+    the shuffle.  One window on ``request_id`` then measures gaps between
+    consecutive dates and finds the download's first arrival; a grouped
+    aggregate on the same key counts.  A row is late when it landed more
+    than ``late_after_seconds`` after the download's first row.
     """
+    dates = bars.groupBy("request_id", "ts").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first("symbol").alias("symbol"),
+        F.first(null_nan("close")).alias("close"),
+        F.first(null_nan("high")).alias("high"),
+        F.first(null_nan("low")).alias("low"),
+        F.first("volume").alias("volume"),
+        F.min("received_at").alias("received_at"))
     w = Window.partitionBy("request_id").orderBy("ts")
     whole = Window.partitionBy("request_id")
-    marked = bars.select(
-        "request_id", "symbol", "ts", "close", "high", "low", "volume", "received_at",
-        F.lag("ts").over(w).alias("_prev_ts"),
-        F.min("received_at").over(whole).alias("_first_at"))
-    first = F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts"))
-    close = null_nan("close")
-    swapped = null_nan("high") < null_nan("low")
+    marked = partition_series(dates, ["request_id"]).select(
+        "*", F.lag("ts").over(w).alias("_prev_ts"), F.min("received_at").over(whole).alias("_first_at"))
     late = (F.unix_micros("received_at") - F.unix_micros("_first_at")) > late_after_seconds * 1_000_000
-    gap = F.when(first & F.col("_prev_ts").isNotNull(), F.datediff(F.to_date("ts"), F.to_date("_prev_ts")))
+    gap = F.datediff(F.to_date("ts"), F.to_date("_prev_ts"))
 
-    def once(cond):
-        return F.sum(F.when(first & cond, 1).otherwise(0)).cast("bigint")
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
     return marked.groupBy("request_id").agg(
         F.first("symbol").alias("symbol"),
-        F.count(F.lit(1)).alias("rows"),
-        once(F.lit(True)).alias("distinct_dates"),
-        once(close.isNull()).alias("missing_close"),
-        once(F.col("volume") == 0).alias("zero_volume"),
-        once(F.coalesce(swapped, F.lit(False))).alias("high_below_low"),
-        once(late).alias("late_rows"),
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_dates"),
+        count_if(F.col("close").isNull()).alias("missing_close"),
+        count_if(F.col("volume") == 0).alias("zero_volume"),
+        count_if(F.coalesce(F.col("high") < F.col("low"), F.lit(False))).alias("high_below_low"),
+        count_if(late).alias("late_rows"),
         F.max(gap).cast("int").alias("max_gap_days"),
     ).select("request_id", "symbol", "rows", "distinct_dates",
              (F.col("rows") - F.col("distinct_dates")).alias("repeated_rows"),

@@ -71,6 +71,7 @@ def clean_prices(bars: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> Dat
 
 
 SERIES_PARTITION_BYTES = 16 * 1024 * 1024
+MAX_PARTITIONS = 1_000_000   # estimates beyond this many partitions mean "unknown size"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -87,31 +88,48 @@ def series_partitions(df: DataFrame, target_bytes: int = SERIES_PARTITION_BYTES)
     At least the session's shuffle partitions, and enough that each task gets
     about ``target_bytes`` of input: window work costs CPU per row, so the
     count follows the data size instead of being left to size-based
-    coalescing.
+    coalescing.  An estimate that is unknown (Spark's default size for
+    plans it cannot measure) falls back to the configured count.
     """
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_size = -(-estimated_bytes(df) // target_bytes)
-    return max(configured, by_size, 1)
+    size = estimated_bytes(df)
+    if size >= MAX_PARTITIONS * target_bytes:
+        size = 0
+    by_size = -(-size // target_bytes)
+    return int(max(configured, by_size, 1))
+
+
+def collapse_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for tables whose rows equal in ``keys`` are exact copies.
+
+    A grouped aggregate with partial aggregation: each input partition drops
+    its own copies before anything is shuffled, so a key repeated across a
+    large share of the table sends at most one row per input partition.
+    """
+    return df.dropDuplicates(list(keys))
+
+
+def partition_series(df: DataFrame, by: Sequence[str] = ("request_id",), partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by the series key for the window work that follows.
+
+    The exchange has a fixed partition count (``series_partitions`` unless
+    given): window work costs CPU per row rather than bytes, so it must not be
+    coalesced into a few tasks by size.  Every later window on the same key
+    reuses this partitioning.
+    """
+    return df.repartition(partitions or series_partitions(df), *by)
 
 
 def dedupe_series(df: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts",
                   partitions: int | None = None) -> DataFrame:
-    """Keep one row per ``(by, ts)`` when repeats are exact copies.
-
-    Runs as a window on the series key, so the shuffle it needs is the one the
-    feature windows need anyway: the rows of a key are hashed to one task,
-    sorted by ``ts``, and a row is dropped when the previous row has the same
-    timestamp.  Later windows on the same key reuse that partitioning and order.
-    The exchange has a fixed partition count (the session's shuffle
-    partitions unless given): window work costs CPU per row rather than bytes,
-    so it must not be coalesced into a few tasks by size.
+    """Keep one row per ``(by, ts)`` when repeats are exact copies, partitioned by ``by``.
+
+    Copies collapse map-side first (``collapse_copies``), so no group of
+    copies, however large, reaches one task; a series then holds one row
+    per timestamp, bounded by its calendar span.
     """
     n = partitions or series_partitions(df)
-    w = Window.partitionBy(*by).orderBy(ts)
-    prev = F.lag(ts).over(w)
-    return (df.repartition(n, *by).withColumn("_prev_ts", prev)
-              .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col(ts)))
-              .drop("_prev_ts"))
+    return partition_series(collapse_copies(df, [*by, ts]), by, n)
 
 
 def series_bars(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts") -> DataFrame:
