@@ -128,3 +128,12 @@ def test_forest_backtest_tables(spark, odd_dir):
     curve = mq.forest_roc_curve(spark, odd_dir).toPandas()
     first = curve[curve.point == 0]
     assert first.threshold.isna().all() and (first.fpr == 0).all() and (first.tpr == 0).all()
+
+
+def test_pooled_forest_figures(spark, odd_dir):
+    imp = mq.pooled_feature_importance(spark, odd_dir).toPandas()
+    assert len(imp) == 29 and abs(imp.importance.sum() - 1) < 1e-9
+    assert list(imp["rank"]) == list(range(1, 30))
+    ev = mq.pooled_forest_evaluate(spark, odd_dir).toPandas()
+    assert ((ev.accuracy >= 0) & (ev.accuracy <= 1)).all()
+    assert (ev.up_rows <= ev.test_rows).all()

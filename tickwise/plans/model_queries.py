@@ -224,3 +224,18 @@ def forest_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion cells of each download's forest on its test rows, empty cells as 0."""
     return metrics.confusion_matrix(forest_predict(spark, data_dir))
+
+
+def pooled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importances of the pooled MLlib forest, ranked.
+
+    The forest is the one ``pooled_forest_evaluate`` trains on the early
+    dates of all series; its importance vector has one entry per input.
+    """
+    rows = dataset.training_rows(tables.features(spark, data_dir))
+    split = materialize(dataset.pooled_split(rows))
+    fitted = model.fit_pooled_forest(split.where(F.col("split") == "train"))
+    pairs = model.pooled_importances(fitted)
+    ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))
+    return spark.createDataFrame([(name, value, i + 1) for i, (name, value) in enumerate(ranked)],
+                                 "feature string, importance double, rank int")
