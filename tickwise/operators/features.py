@@ -146,17 +146,12 @@ def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     rowwise["target"] = F.when(F.col("future_return") > 0, 1).otherwise(0)
     df = df.withColumns(rowwise)
 
-    helpers = ["_true_range", "_delta", "_bb_sd", "_gain", "_loss", "_ewm_fast", "_ewm_slow",
-               "_ewm_blk", "_ewm_j"]
-    if not keep_position:
-        helpers.append("_pos")
     passthrough = [c for c in bars.columns if c not in FEATURE_COLUMNS]
     tail = ["_pos"] if keep_position else []
-    return df.drop(*helpers).select(*passthrough, *FEATURE_COLUMNS, *tail)
+    return df.select(*passthrough, *FEATURE_COLUMNS, *tail)
 
 
 def feature_table(series: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts") -> DataFrame:
     """Series keys, bar columns and all feature columns, in table order."""
     keys = list(by) + [c for c in ("symbol",) if c in series.columns and c not in by]
-    return add_features(series.select(*keys, ts, *BAR_COLUMNS), by, ts).select(
-        *keys, ts, *BAR_COLUMNS, *FEATURE_COLUMNS)
+    return add_features(series.select(*keys, ts, *BAR_COLUMNS), by, ts)
