@@ -30,3 +30,27 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_store_merge_aggregates_partially_before_its_shuffle(spark, small_dir):
     plan = plan_text(bq.bar_store_merge(spark, small_dir))
     assert "partial_" in plan
+
+
+def test_lookback_filter_reaches_the_scan(spark, small_dir):
+    import datetime as dt
+
+    from tickwise.plans import tables
+    from tickwise.sources import lookback_bars, require_rows
+
+    bars = tables.bars(spark, small_dir)
+    symbol = bars.select("symbol").first()[0]
+    picked = lookback_bars(bars, [symbol], months=12, as_of=dt.date(2025, 6, 30))
+    plan = plan_text(picked)
+    pushed = plan[plan.index("PushedFilters: ["):]
+    assert ("EqualTo(symbol" in pushed or "In(symbol" in pushed) and "LessThan(ts" in pushed, plan
+    rows = picked.collect()
+    assert all(r["symbol"] == symbol for r in rows)
+    assert all(dt.datetime(2024, 7, 1) <= r["ts"] < dt.datetime(2025, 7, 1) for r in rows)
+    empty = lookback_bars(bars, ["NO-SUCH-SYMBOL"])
+    try:
+        require_rows(empty)
+        raised = False
+    except ValueError:
+        raised = True
+    assert raised

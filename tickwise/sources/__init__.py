@@ -3,6 +3,7 @@
 from tickwise.sources.bars import (
     clean_prices,
     dedupe_series,
+    lookback_bars,
     read_bars,
     read_exchanges,
     read_instruments,
@@ -15,6 +16,6 @@ from tickwise.sources.schemas import BAR_SCHEMA, EXCHANGE_SCHEMA, INSTRUMENT_SCH
 
 __all__ = [
     "BAR_SCHEMA", "EXCHANGE_SCHEMA", "INSTRUMENT_SCHEMA", "REQUEST_SCHEMA",
-    "clean_prices", "dedupe_series", "read_bars", "read_exchanges", "read_instruments",
+    "clean_prices", "dedupe_series", "lookback_bars", "read_bars", "read_exchanges", "read_instruments",
     "read_requests", "require_rows", "series_bars", "table_path",
 ]

@@ -137,6 +137,28 @@ def series_bars(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     return dedupe_series(clean_prices(bars), by, ts)
 
 
+def lookback_bars(bars: DataFrame, symbols: Sequence[str] | None = None, months: int | None = None,
+                  as_of=None, ts: str = "ts") -> DataFrame:
+    """Bars of the chosen symbols over a trailing period ending on ``as_of``.
+
+    Keeps ``as_of - months < date <= as_of``; ``as_of`` is an argument (a date),
+    never the clock.  Both conditions are plain comparisons on the stored
+    columns, so they reach the Parquet scan as pushed filters; apply this
+    before any window, since a filter on ``ts`` cannot move below one.
+    """
+    out = bars
+    if symbols is not None:
+        out = out.where(F.col("symbol").isin(list(symbols)))
+    if as_of is not None:
+        end = F.lit(as_of).cast("date")
+        upper = F.date_add(end, 1).cast("timestamp_ntz")
+        out = out.where(F.col(ts) < upper)
+        if months is not None:
+            lower = F.date_add(F.add_months(end, -int(months)), 1).cast("timestamp_ntz")
+            out = out.where(F.col(ts) >= lower)
+    return out
+
+
 def require_rows(df: DataFrame, what: str = "bars") -> DataFrame:
     """Stop with an error when ``df`` holds no rows (the empty-download stop)."""
     if df.isEmpty():
