@@ -204,3 +204,15 @@ def test_later_bars_leave_earlier_features_alone(spark, later):
     head_a = a.orderBy("ts").collect()[:79]
     head_b = b.orderBy("ts").collect()[:79]
     assert head_a == head_b
+
+
+def test_key_conflicts_find_rows_that_are_not_copies(spark):
+    from tickwise.sources.bars import key_conflicts
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, day, 1.0), (1, day, 1.0),
+            (1, day + dt.timedelta(days=1), 1.0), (1, day + dt.timedelta(days=1), 2.0),
+            (1, day + dt.timedelta(days=2), float("nan")), (1, day + dt.timedelta(days=2), float("nan"))]
+    df = spark.createDataFrame(rows, "request_id int, ts timestamp_ntz, close double")
+    found = key_conflicts(df).collect()
+    assert [(r["ts"], r["variants"], r["rows"]) for r in found] == [(day + dt.timedelta(days=1), 2, 2)]

@@ -9,7 +9,7 @@ from tickwise.operators import quality, requests as req
 from tickwise.operators.features import feature_table
 from tickwise.plans import tables
 from tickwise.plans.feature_sql import SERIES_SQL, feature_sql_body
-from tickwise.sources.bars import dedupe_series
+from tickwise.sources.bars import dedupe_series, key_conflicts
 from tickwise.sources.ingest import clean_bars, quarantined_bars, store_merge, validate_bars
 
 
@@ -42,6 +42,11 @@ def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.join(store, ["symbol", "ts"], "left").select("request_id", "ts", "close", "store_close", "store_request_id")
 
 
+def bar_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download-date keys whose landed rows differ, which de-duplication would hide."""
+    return key_conflicts(tables.bars(spark, data_dir))
+
+
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per download: repeats, missing closes, zero volumes, swapped ranges, late rows, longest gap."""
     return quality.bar_quality_report(tables.bars(spark, data_dir))
@@ -183,3 +188,12 @@ EMPTY_REQUESTS_SQL = f"""WITH {_REQUESTS}
 SELECT a.request_id, a.symbol, l.attempts, l.error
 FROM accepted a JOIN (SELECT DISTINCT request_id, attempts, error FROM bar_requests) l USING (request_id)
 WHERE a.request_id NOT IN (SELECT DISTINCT request_id FROM price_bars)"""
+
+BAR_KEY_CONFLICTS_SQL = """SELECT request_id, ts, count(DISTINCT (symbol,
+    CASE WHEN isnan(open) THEN NULL ELSE open END, CASE WHEN isnan(high) THEN NULL ELSE high END,
+    CASE WHEN isnan(low) THEN NULL ELSE low END, CASE WHEN isnan(close) THEN NULL ELSE close END,
+    volume, dividends, stock_splits, received_at)) AS variants, count(*) AS rows
+FROM price_bars GROUP BY request_id, ts HAVING count(DISTINCT (symbol,
+    CASE WHEN isnan(open) THEN NULL ELSE open END, CASE WHEN isnan(high) THEN NULL ELSE high END,
+    CASE WHEN isnan(low) THEN NULL ELSE low END, CASE WHEN isnan(close) THEN NULL ELSE close END,
+    volume, dividends, stock_splits, received_at)) > 1"""

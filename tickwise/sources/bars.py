@@ -132,6 +132,20 @@ def dedupe_series(df: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     return partition_series(collapse_copies(df, [*by, ts]), by, n)
 
 
+def key_conflicts(df: DataFrame, keys: Sequence[str] = ("request_id", "ts")) -> DataFrame:
+    """Keys whose rows are not all exact copies, with how many different rows they hold.
+
+    De-duplication keeps one row per key on the promise that rows equal in
+    the key are copies; this check finds keys that break it (NaN prices
+    compare as NULL).  Partial aggregation on the key keeps it one shuffle.
+    """
+    keys = list(keys)
+    values = [c for c in df.columns if c not in keys]
+    row = F.struct(*[null_nan(c).alias(c) if dict(df.dtypes)[c] == "double" else F.col(c) for c in values])
+    return (df.groupBy(*keys).agg(F.count_distinct(row).alias("variants"), F.count(F.lit(1)).alias("rows"))
+            .where(F.col("variants") > 1))
+
+
 def series_bars(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts") -> DataFrame:
     """Clean bars as series: NaN prices as NULL, one row per key and timestamp."""
     return dedupe_series(clean_prices(bars), by, ts)
