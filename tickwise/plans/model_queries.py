@@ -181,7 +181,7 @@ def symbol_accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path: str, bars_path: str,
-                       out_root: str) -> dict[str, str]:
+                       out_root: str, fmt: str = "parquet") -> dict[str, str]:
     """Read the landed tables with declared schemas and write every result table.
 
     Each table gets a new version folder under ``out_root/<name>``: validated
@@ -189,7 +189,8 @@ def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path
     scored test rows, the strategy table, fold scores, importances, confusion
     matrices, ROC points and the per-request summary.  Results are
     deterministic (fixed seeds, no dependence on partitioning), so a rerun
-    after a stop writes the same rows.  Returns the folder of each table.
+    after a stop writes the same rows.  ``fmt`` picks Parquet or CSV.
+    Returns the folder of each table.
     """
     from tickwise.sources.bars import read_bars, read_instruments, read_requests
     from tickwise.sources.versioned import next_version, write_version
@@ -203,7 +204,7 @@ def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path
     written = {}
     for name, df in tables_out.items():
         root = f"{out_root.rstrip('/')}/{name}"
-        written[name] = write_version(df, root, next_version(spark, root))
+        written[name] = write_version(df, root, next_version(spark, root), fmt)
     return written
 
 
