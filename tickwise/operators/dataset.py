@@ -103,19 +103,20 @@ def pooled_split(rows: DataFrame, ts: str = "ts", test_size: float = DEFAULT_TES
     """Split all series together by calendar time.
 
     The distinct timestamps of ``rows`` are few (bounded by the calendar, not
-    by the number of series), so numbering them in one window is cheap; only
-    the cutoff timestamp returns to the driver, and every row is then tagged
+    by the number of series), so numbering and counting them in one window
+    is cheap; one job finds the cutoff, only that timestamp returns to the
+    driver, and every row is then tagged
     with a plain comparison, so no test date of any series precedes a train
     date of another.
     """
     dates = rows.select(ts).distinct()
-    numbered = dates.withColumn("_k", F.row_number().over(Window.orderBy(ts)))
-    total = dates.count()
-    keep = int(total * (1.0 - test_size))
-    if keep <= 0:
+    numbered = dates.select(ts, F.row_number().over(Window.orderBy(ts)).alias("_k"),
+                            F.count(F.lit(1)).over(Window.partitionBy()).alias("_d"))
+    keep = F.floor(F.col("_d").cast("double") * F.lit(1.0 - test_size))
+    found = numbered.where(F.col("_k") == keep).select(ts).first()
+    if found is None:
         return rows.withColumn("split", F.lit("test"))
-    cutoff = numbered.where(F.col("_k") == keep).select(ts).first()[0]
-    return rows.withColumn("split", F.when(F.col(ts) <= F.lit(cutoff), "train").otherwise("test"))
+    return rows.withColumn("split", F.when(F.col(ts) <= F.lit(found[0]), "train").otherwise("test"))
 
 
 def class_balance(rows: DataFrame, by: Sequence[str] = ("request_id",), label: str = "target") -> DataFrame:
