@@ -26,11 +26,13 @@ from tickwise.functions.forest import fit_forest, predict_proba
 from tickwise.operators.dataset import DEFAULT_FOLDS
 from tickwise.operators.features import MODEL_INPUTS
 from tickwise.session import ship_package
+from tickwise.sources.bars import estimated_bytes
 
 SEED = 42
 DEFAULT_TREES = 100
 DEFAULT_DEPTH = 10
 MIN_TRAIN_ROWS = DEFAULT_FOLDS + 1
+POOLED_PARTITION_BYTES = 64 * 1024 * 1024
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -154,16 +156,19 @@ def fit_pooled_forest(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, tr
                       depth: int = DEFAULT_DEPTH, seed: int = SEED):
     """One MLlib forest on the train rows of all series.
 
-    Rows are hash-partitioned to a fixed count and sorted inside partitions
-    first, so that the same seed gives the same forest on every run.
+    Rows are hash-partitioned to a count that follows their size (at least
+    one partition per core; MLlib passes over the data once per tree level,
+    so many tiny partitions cost more than they give) and sorted inside
+    partitions, so that the same seed gives the same forest on every run.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    n = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stable = (train.select(*inputs, F.col("target").cast("double").alias("label"), "request_id", "ts")
-              .repartition(n, "request_id").sortWithinPartitions("request_id", "ts"))
+    rows = train.select(*inputs, F.col("target").cast("double").alias("label"), "request_id", "ts")
+    n = max(train.sparkSession.sparkContext.defaultParallelism,
+            -(-estimated_bytes(rows) // POOLED_PARTITION_BYTES) if estimated_bytes(rows) < 2 ** 60 else 0)
+    stable = rows.repartition(int(n), "request_id").sortWithinPartitions("request_id", "ts")
     assembler = VectorAssembler(inputCols=[c for c in inputs], outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label",
                                     featuresCol="features", featureSubsetStrategy="sqrt")
