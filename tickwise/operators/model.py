@@ -123,7 +123,7 @@ def fit_series_forests(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, fo
 
     spark = rows.sparkSession
     ship_package(spark)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    tasks = 4 * spark.sparkContext.defaultParallelism
     spread = rows.select(*cols).repartition(tasks, "request_id")
     return spread.groupBy("request_id").applyInPandas(fit, RESULT_SCHEMA)
 

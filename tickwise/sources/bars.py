@@ -85,18 +85,18 @@ def estimated_bytes(df: DataFrame) -> int:
 def series_partitions(df: DataFrame, target_bytes: int = SERIES_PARTITION_BYTES) -> int:
     """Partition count for series work.
 
-    At least the session's shuffle partitions, and enough that each task gets
-    about ``target_bytes`` of input: window work costs CPU per row, so the
-    count follows the data size instead of being left to size-based
-    coalescing.  An estimate that is unknown (Spark's default size for
-    plans it cannot measure) falls back to the configured count.
+    Enough that each task gets about ``target_bytes`` of input, and at least
+    two tasks per core: window work costs CPU per row, so the count follows
+    the data size instead of being left to size-based coalescing.  An
+    estimate that is unknown (Spark's default size for plans it cannot
+    measure) falls back to the per-core floor.
     """
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floor = 2 * df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     if size >= MAX_PARTITIONS * target_bytes:
         size = 0
     by_size = -(-size // target_bytes)
-    return int(max(configured, by_size, 1))
+    return int(max(floor, by_size, 1))
 
 
 def collapse_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
