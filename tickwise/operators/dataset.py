@@ -86,7 +86,6 @@ def expanding_folds(split_rows: DataFrame, by: Sequence[str] = ("request_id",),
     train = split_rows.where(F.col("split") == "train")
     m = F.count(F.lit(1)).over(Window.partitionBy(*by))
     tagged = train.withColumn("_m", m).withColumn("fold", fold_of(F.col("position"), F.col("_m"), folds))
-    size = F.floor(F.col("_m") / (folds + 1))
     return (tagged.where(F.col("fold").isNotNull())
             .groupBy(*by, "fold")
             .agg(F.first("_m").alias("_m"),

@@ -98,10 +98,6 @@ def pooled_forest_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the end-to-end job ------------------------------------------------------
 
-SUMMARY_COLUMNS = ["request_id", "symbol", "bars", "train_rows", "test_rows", "cv_mean", "cv_std",
-                   "test_accuracy", "test_auc", "strategy_return_pct", "buy_hold_return_pct", "trades"]
-
-
 def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame,
                    with_cv: bool = True) -> dict[str, DataFrame]:
     """Run the direction-prediction job for every accepted request on its own download.
