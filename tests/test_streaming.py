@@ -83,3 +83,16 @@ def test_request_intake_stream_matches_batch(spark, odd_dir):
                               f"{run}/ckpt", max_files=1).awaitTermination()
     got = jobs.read_validated(spark, f"{run}/acc", f"{run}/rej").toPandas()
     assert_frames_match(got, bq.request_validation(spark, odd_dir).toPandas(), ["request_id"])
+
+
+def test_store_merge_stream_restart_matches_batch(spark, odd_dir, landing):
+    root, folders = landing
+    run = tempfile.mkdtemp(prefix="tickwise-store-restart-")
+    inbox = os.path.join(run, "inbox")
+    _land(folders, 3, inbox)
+    args = (inbox, f"{run}/store", f"{run}/ckpt")
+    jobs.start_store_merge(spark, *args, max_files=1).awaitTermination()
+    _land(folders, len(folders), inbox)
+    jobs.start_store_merge(spark, *args, max_files=2).awaitTermination()
+    got = read_latest(spark, f"{run}/store").toPandas()
+    assert_frames_match(got, bq.bar_store_merge(spark, odd_dir).toPandas(), ["symbol", "ts"])
