@@ -216,3 +216,16 @@ def test_key_conflicts_find_rows_that_are_not_copies(spark):
     df = spark.createDataFrame(rows, "request_id int, ts timestamp_ntz, close double")
     found = key_conflicts(df).collect()
     assert [(r["ts"], r["variants"], r["rows"]) for r in found] == [(day + dt.timedelta(days=1), 2, 2)]
+
+
+def test_pooled_auc_matches_grouped_auc(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(1, rng.randint(0, 1), round(rng.random(), 3)) for _ in range(3000)]
+    rows += [(1, 1, 1.0), (1, 0, 0.0), (1, 1, -0.5), (1, 0, 2.0)]
+    s = spark.createDataFrame(rows, "request_id int, target int, probability double")
+    grouped = metrics.roc_auc(s).collect()[0]
+    pooled = metrics.roc_auc(s, by=[]).collect()[0]
+    assert close_to(grouped["auc"], pooled["auc"], 1e-12)
+    assert (grouped["positives"], grouped["negatives"]) == (pooled["positives"], pooled["negatives"])

@@ -106,8 +106,11 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("request_id",),
     NULL when a group holds one class only.
     """
     counts = score_counts(scored, by, label, score)
-    w = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0))
+    if by:
+        w = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+        below = F.coalesce(F.sum("neg").over(w), F.lit(0))
+    else:
+        counts, below = _bucketed_negatives_below(counts, score)
     pairs = counts.withColumn("_wins", F.col("pos").cast("double") * (below + F.col("neg") * 0.5))
     agg = pairs.groupBy(*by).agg(F.sum("pos").cast("bigint").alias("positives"),
                                  F.sum("neg").cast("bigint").alias("negatives"),
@@ -117,6 +120,34 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("request_id",),
     return agg.select(*by, "positives", "negatives", auc.alias("auc"))
 
 
+POOLED_BUCKETS = 4096
+
+
+def _bucketed_negatives_below(counts: DataFrame, score: str) -> tuple[DataFrame, Column]:
+    """Negatives scoring below each distinct score, without one global window.
+
+    With no group key a running sum over all distinct scores would run in one
+    task.  The distinct scores are cut instead into up to ``POOLED_BUCKETS``
+    ranges holding about equal numbers of them (approximate quantiles, one
+    pass): the running sum runs per bucket, and each bucket adds the
+    negatives of all lower buckets, a running sum over the bucket totals,
+    whose count is bounded, so they may be broadcast.
+    """
+    from pyspark.ml.feature import QuantileDiscretizer
+
+    source = counts.withColumn("_score", F.col(score).cast("double"))
+    discretizer = QuantileDiscretizer(numBuckets=POOLED_BUCKETS, inputCol="_score", outputCol="_bucket",
+                                      relativeError=1.0 / (4 * POOLED_BUCKETS), handleInvalid="keep")
+    keyed = discretizer.fit(source).transform(source).drop("_score")
+    inside = Window.partitionBy("_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    totals = keyed.groupBy("_bucket").agg(F.sum("neg").alias("_bucket_neg"))
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_neg").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    joined = keyed.join(F.broadcast(offsets), "_bucket")
+    below = F.col("_offset") + F.coalesce(F.sum("neg").over(inside), F.lit(0))
+    return joined, below
+
+
 def roc_auc_binned(scored: DataFrame, by: Sequence[str] = ("request_id",), label: str = "target",
                    score: str = "probability", bins: int = 1000) -> DataFrame:
     """Approximate AUC over ``bins`` equal-width score bins.
