@@ -196,19 +196,22 @@ UNION ALL SELECT request_id, 'weighted avg', {w0} * ({p0}) + {w1} * ({p1}), {w0}
 
 CLASSIFICATION_REPORT_SQL = _report_sql()
 
-ROC_AUC_SQL = SCORED_SQL + """, pairs AS (
+# Mann-Whitney form: the positives' mean rank (ties share their average rank).
+ROC_AUC_SQL = SCORED_SQL + """, ranked AS (
+  SELECT request_id, target,
+    rank() OVER (PARTITION BY request_id ORDER BY probability)
+      + (count(*) OVER (PARTITION BY request_id, probability) - 1) / 2.0 AS avg_rank
+  FROM s),
+per AS (
   SELECT request_id,
     sum(CASE WHEN target = 1 THEN 1 ELSE 0 END)::BIGINT AS positives,
-    sum(CASE WHEN target = 0 THEN 1 ELSE 0 END)::BIGINT AS negatives
-  FROM s GROUP BY request_id),
-wins AS (
-  SELECT p.request_id, sum(CASE WHEN p.probability > n.probability THEN 1.0 WHEN p.probability = n.probability
-                               THEN 0.5 ELSE 0.0 END) AS w
-  FROM s p JOIN s n ON p.request_id = n.request_id AND p.target = 1 AND n.target = 0
-  GROUP BY p.request_id)
-SELECT pairs.request_id, positives, negatives,
-  CASE WHEN positives > 0 AND negatives > 0 THEN coalesce(w, 0) / (positives::DOUBLE * negatives) END AS auc
-FROM pairs LEFT JOIN wins USING (request_id)"""
+    sum(CASE WHEN target = 0 THEN 1 ELSE 0 END)::BIGINT AS negatives,
+    sum(CASE WHEN target = 1 THEN avg_rank ELSE 0 END) AS rank_sum
+  FROM ranked GROUP BY request_id)
+SELECT request_id, positives, negatives,
+  CASE WHEN positives > 0 AND negatives > 0
+    THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives::DOUBLE * negatives) END AS auc
+FROM per"""
 
 ROC_CURVE_SQL = SCORED_SQL + """, pts AS (
   SELECT request_id, probability AS threshold,
@@ -250,8 +253,8 @@ ORDER BY difference DESC, request_id LIMIT 10"""
 # Binned AUC equals the exact AUC whenever no two distinct scores share a bin,
 # which holds for the stand-in scores (multiples of 0.01, bins of 0.001).
 ROC_AUC_BINNED_SQL = ROC_AUC_SQL.replace(
-    "SELECT pairs.request_id, positives, negatives,\n  CASE WHEN",
-    "SELECT pairs.request_id,\n  CASE WHEN").replace(" END AS auc\n", " END AS auc_approx\n")
+    "SELECT request_id, positives, negatives,\n  CASE WHEN", "SELECT request_id,\n  CASE WHEN").replace(
+    " END AS auc\nFROM per", " END AS auc_approx\nFROM per")
 
 
 def _fold_summary_sql() -> str:
