@@ -96,3 +96,16 @@ def test_store_merge_stream_restart_matches_batch(spark, odd_dir, landing):
     jobs.start_store_merge(spark, *args, max_files=2).awaitTermination()
     got = read_latest(spark, f"{run}/store").toPandas()
     assert_frames_match(got, bq.bar_store_merge(spark, odd_dir).toPandas(), ["symbol", "ts"])
+
+
+def test_latest_indicators_stream_restart_keeps_state(spark, odd_dir, landing):
+    root, folders = landing
+    run = tempfile.mkdtemp(prefix="tickwise-latest-restart-")
+    inbox = os.path.join(run, "inbox")
+    _land(folders, 2, inbox)
+    args = (inbox, f"{run}/latest", f"{run}/ckpt")
+    jobs.start_latest_indicators(spark, *args, max_files=1).awaitTermination()
+    _land(folders, len(folders), inbox)
+    jobs.start_latest_indicators(spark, *args, max_files=1).awaitTermination()
+    got = read_latest(spark, f"{run}/latest", jobs.INDICATOR_SCHEMA).toPandas()
+    assert_frames_match(got, fq.latest_indicators(spark, odd_dir).toPandas(), ["request_id"], rel=1e-9, abs_tol=1e-9)
