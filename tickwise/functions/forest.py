@@ -112,10 +112,12 @@ def _grow(B: np.ndarray, y: np.ndarray, W: np.ndarray, n_thresholds: np.ndarray,
         r_up = w_up[:, None, None] - l_up
         usable = (np.arange(n_bins - 1)[None, None, :] < n_thresholds[chosen][:, :, None])
         usable &= (l_all > 0) & (r_all > 0)
+        # Weighted Gini of the children is 2 * (w_up - (l_up**2 / l_all + r_up**2 / r_all)),
+        # so the best split maximizes the bracketed score.
         with np.errstate(divide="ignore", invalid="ignore"):
-            child = l_up * (l_all - l_up) / l_all + r_up * (r_all - r_up) / r_all
+            score = np.where(usable, l_up * l_up / l_all + r_up * r_up / r_all, -np.inf)
         parent = w_up * (w_all - w_up) / w_all
-        gain = np.where(usable, 2.0 * (parent[:, None, None] - child), -np.inf)
+        gain = 2.0 * (score + (parent - w_up)[:, None, None])
         flat = gain.reshape(S, -1)
         best = np.argmax(flat, axis=1)
         best_gain = flat[np.arange(S), best]
