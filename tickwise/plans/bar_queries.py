@@ -34,6 +34,14 @@ def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(store, by=["symbol"])
 
 
+def store_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest store bar with its one-day return, 20-row mean, trend flag and RSI."""
+    cols = ["ts", "close", "return_1d", "ma_20", "ma5_ma20_cross", "rsi_14"]
+    f = store_feature_table(spark, data_dir)
+    last = F.max_by(F.struct(*cols), "ts").alias("last")
+    return f.groupBy("symbol").agg(last).select("symbol", *[F.col(f"last.{c}").alias(c) for c in cols])
+
+
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each downloaded bar's close beside the store's close for its symbol and date."""
     s = tables.series(spark, data_dir).select("request_id", "symbol", "ts", "close")
@@ -197,3 +205,8 @@ FROM price_bars GROUP BY request_id, ts HAVING count(DISTINCT (symbol,
     CASE WHEN isnan(open) THEN NULL ELSE open END, CASE WHEN isnan(high) THEN NULL ELSE high END,
     CASE WHEN isnan(low) THEN NULL ELSE low END, CASE WHEN isnan(close) THEN NULL ELSE close END,
     volume, dividends, stock_splits, received_at)) > 1"""
+
+STORE_LATEST_INDICATORS_SQL = (
+    f"WITH RECURSIVE {_STORE},{feature_sql_body('store', 'symbol')}\n"
+    "SELECT symbol, ts, close, return_1d, ma_20, ma5_ma20_cross, rsi_14 FROM f "
+    "QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1")
