@@ -109,3 +109,14 @@ def test_latest_indicators_stream_restart_keeps_state(spark, odd_dir, landing):
     jobs.start_latest_indicators(spark, *args, max_files=1).awaitTermination()
     got = read_latest(spark, f"{run}/latest", jobs.INDICATOR_SCHEMA).toPandas()
     assert_frames_match(got, fq.latest_indicators(spark, odd_dir).toPandas(), ["request_id"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_ingest_with_a_repeat_window_matches_batch(spark, odd_dir, landing):
+    root, folders = landing
+    run = tempfile.mkdtemp(prefix="tickwise-ingest-window-")
+    inbox = os.path.join(run, "inbox")
+    _land(folders, len(folders), inbox)
+    jobs.start_bar_ingest(spark, inbox, f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt",
+                          repeat_window="3650 days").awaitTermination()
+    clean = jobs.read_clean(spark, f"{run}/clean").toPandas()
+    assert_frames_match(clean, bq.bar_ingest(spark, odd_dir).toPandas(), ["request_id", "ts"])
