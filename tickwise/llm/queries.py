@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import exact_dedup, language_id, sentencepiece_bpe, token_counts
+from tickwise.llm import decontamination, exact_dedup, language_id, sentencepiece_bpe, token_counts
 from tickwise.session import ship_package
 
 
@@ -21,6 +21,15 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie inside benchmark phrases, and of which items."""
+    found = decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"].cast("string"))))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size(F.array_distinct("near_items")).cast("long").alias("n_near_items"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, data_dir, "documents")
