@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, exact_dedup, language_id, sentencepiece_bpe, token_counts
+from tickwise.llm import decontamination, exact_dedup, html_text, language_id, ngram_join, sentencepiece_bpe, token_counts, url_filter
 from tickwise.session import ship_package
 
 
+#: Verdicts on hosts and paths that are known.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -61,3 +65,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group of near copies that it belongs to."""
+    return ngram_join.group_similar(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of every web page is accepted, by rule or by the character model."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
