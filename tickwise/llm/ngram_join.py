@@ -5,10 +5,6 @@ those are indexed.  Tokens fall into classes by frequency: rare ones are
 indexed singly; for those that a large share of all documents holds, the
 prefix is one token longer and pairs of them are indexed.  Candidates are then
 verified on their whole sets.
-
-Large groups of near copies never turn into all their pairs: sets first meet
-the smallest set of their index entry; only what is still unconnected after
-that is compared further, behind a bitmap bound that rejects no true link.
 """
 
 from __future__ import annotations
@@ -21,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.arrow_text import WordHasher, mix64, text_slices, window_hashes
-from tickwise.llm.components import connected_components
+from tickwise.llm.set_links import connect_sets, parity_bitmap, similar_enough
 from tickwise.session import work_root
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
@@ -29,8 +25,6 @@ SHINGLE = 4
 PERCENT = 85             # least similarity that links, in hundredths
 FREQUENT_SHARE = 0.1     # tokens in more documents than this are indexed in pairs
 RANKED_TOKENS = 500_000  # most frequent tokens whose frequency orders the prefixes
-BITMAP_BYTES = 256
-GROUP_BLOCK = 4096       # members of one index entry compared in one task
 BROADCAST_KEYS = 2_000_000
 
 
@@ -122,8 +116,7 @@ def _sketches(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
                         at = np.minimum(np.searchsorted(top, s), len(top) - 1)
                         count = np.where(top[at] == s, often[at], 1)
                     entries.append(signatures(s, count, frequent, percent).view(np.int64) if len(s) else s.view(np.int64))
-                    bits = np.bincount((s % np.uint64(BITMAP_BYTES * 8)).astype(np.int64), minlength=BITMAP_BYTES * 8) & 1
-                    bitmaps.append(np.packbits(bits.astype(np.uint8)).tobytes())
+                    bitmaps.append(parity_bitmap(s))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest[0], pa.int64()),
                      pa.array(digest[1], pa.int64()), pa.array(entries, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
@@ -132,42 +125,6 @@ def _sketches(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
     return df.select(F.col(key).cast("long"), text).mapInArrow(sketch, schema)
 
 
-def _may_link(n: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Members whose sizes and bitmaps leave a link possible.
-
-    Differing parity bits are at most the tokens that only one set has, and a
-    link allows (100 - percent) / (100 + percent) of both sizes for those.
-    """
-    a, b = n[one], n[others]
-    others = others[100 * np.minimum(a, b) >= percent * np.maximum(a, b)]
-    differ = np.bitwise_count(bits[one] ^ bits[others]).sum(axis=1, dtype=np.int64)
-    return others[(100 + percent) * differ <= (100 - percent) * (a + n[others])]
-
-
-def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Rows sorted by entry, cut only between entries, and where each entry starts (and the end)."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        entry = held["entry"].to_numpy()
-        before = np.flatnonzero(entry != entry[-1])
-        if len(before):
-            end = int(before[-1]) + 1
-            yield held.slice(0, end), _starts(entry[:end])
-            held = held.slice(end)
-    if held is not None and held.num_rows:
-        yield held, _starts(held["entry"].to_numpy())
-
-
-def _starts(entry: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1], [True]]))
-
-
-def _bits(bitmaps: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(bitmaps.to_pylist()), np.uint64).reshape(-1, BITMAP_BYTES // 8)
-
-
 def _verified(df: DataFrame, pairs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = pairs.distinct().checkpoint()
@@ -185,13 +142,8 @@ def _verified(df: DataFrame, pairs: DataFrame, key: str, text: str, size: int, p
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for one, two in zip(left, right):
-            x, y = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(two.as_py(), np.uint64)
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            both = int((y[at] == x).sum())
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
+        return pa.array([similar_enough(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
+                         for x, y in zip(left, right)], pa.bool_())
 
     tokens = texts.mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"])
     one = tokens.select(F.col("key").alias("a"), F.col("tokens").alias("one"))
@@ -218,64 +170,7 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size:
     sets = (sketches.where("n > 0 and key is not null").groupBy(*alike)
             .agg(F.min("key").alias("set"), F.any_value("entries").alias("entries"), F.any_value("bitmap").alias("bitmap")))
     sets = sets.checkpoint()
-    short = sets.select("set", "n", "bitmap")
-
-    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Entries with several sets, each with its size and smallest set."""
-        for table, starts in _whole_entries(batches):
-            size = np.diff(starts)
-            member = table["set"].to_numpy()
-            lead = np.repeat(np.minimum.reduceat(member, starts[:-1]), size)
-            many = np.repeat(size, size)
-            keep = many > 1
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (table["entry"].to_numpy(), member, lead, many)],
-                                             ["entry", "set", "lead", "members"])
-
-    entries = (sets.select(F.explode("entries").alias("entry"), "set").repartition("entry").sortWithinPartitions("entry")
-               .mapInArrow(meetings, "entry long, set long, lead long, members long").checkpoint())
-
-    @F.arrow_udf("boolean")
-    def possible(n: pa.Array, m: pa.Array, bits: pa.Array, others: pa.Array) -> pa.Array:
-        n, m = n.to_numpy(), m.to_numpy()
-        differ = np.bitwise_count(_bits(bits) ^ _bits(others)).sum(axis=1, dtype=np.int64)
-        return pa.array((100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-                        & ((100 + percent) * differ <= (100 - percent) * (n + m)))
-
-    led = entries.where("set != lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
-    led = (led.join(short.toDF("a", "n", "bits"), "a").join(short.toDF("b", "m", "others"), "b")
-           .where(possible("n", "m", "bits", "others")).select("a", "b"))
-    links = _verified(df, led, key, text, size, percent)
-    groups = connected_components(links)
-
-    def unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of one entry that may link and are not connected yet."""
-        for table, starts in _whole_entries(batches):
-            member, group, n = (table[c].to_numpy() for c in ("set", "component", "n"))
-            bits, pairs = _bits(table["bitmap"]), [np.zeros((2, 0), np.int64)]
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                names, place, many = np.unique(group[a:b], return_inverse=True, return_counts=True)
-                largest = many.argmax()
-                for i in np.flatnonzero(place != largest).tolist():
-                    others = a + np.flatnonzero((place != place[i]) & ((place == largest) | (np.arange(b - a) > i)))
-                    others = _may_link(n, bits, a + i, others, percent)
-                    pairs.append(np.sort(np.stack([np.full(len(others), member[a + i]), member[others]]), axis=0))
-            found = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
-
-    blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("set"), blocks)
-    shared = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
-                         lambda k: F.xxhash64("entry", F.least(own, k), F.greatest(own, k)))
-    labelled = short.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
-    open_entries = (entries.join(labelled.select("set", "component"), "set").groupBy("entry")
-                    .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry"))
-    rest = (entries.join(open_entries, "entry")
-            .select(F.explode(F.when(blocks == 1, F.array("entry")).otherwise(shared)).alias("entry"), "set")
-            .join(labelled, "set").repartition("entry").sortWithinPartitions("entry")
-            .mapInArrow(unconnected, "a long, b long"))
-    links = links.unionByName(_verified(df, rest, key, text, size, percent))
-    groups = connected_components(links).withColumnRenamed("node", "set")
-    found = sets.select(*alike, "set").join(groups, "set", "left").select(*alike, F.coalesce("component", "set").alias("component"))
+    groups = connect_sets(sets, lambda pairs: _verified(df, pairs, key, text, size, percent), percent)
+    found = sets.select(*alike, "set").join(groups.withColumnRenamed("node", "set"), "set", "left").select(*alike, F.coalesce("component", "set").alias("component"))
     return (sketches.select("key", *alike).join(found, alike, "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")))

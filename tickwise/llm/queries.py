@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, exact_dedup, html_text, language_id, ngram_join, sentencepiece_bpe, token_counts, url_filter
+from tickwise.llm import decontamination, exact_dedup, html_text, language_id, line_dedup, maxent_lm, ngram_join, sentencepiece_bpe, token_counts, url_filter
 from tickwise.session import ship_package
 
 
@@ -82,3 +82,17 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of every web page is accepted, by rule or by the character model."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a language model learned from nine tenths of them."""
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
+    return maxent_lm.score_documents(docs, "train").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that the corpus already has elsewhere."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
