@@ -203,10 +203,10 @@ def _found(docs: list, shard: Shard, phrases: Phrases, slop: int) -> list[dict]:
         rows[doc]["n_hit"] = int(covered[shard.doc_words[doc + 1]] - covered[shard.doc_words[doc]])
     if spans:
         item, begin, end = (x := np.concatenate(spans, axis=1))[:, np.lexsort((x[1], x[0]))]
+        doc = np.searchsorted(shard.doc_words, begin, side="right") - 1
         new = np.ones(len(item), bool)
-        new[1:] = (item[1:] != item[:-1]) | (begin[1:] > end[:-1])
+        new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (begin[1:] > end[:-1])
         last = np.append(np.flatnonzero(new)[1:], len(item)) - 1
-        doc = np.searchsorted(shard.doc_words, begin, side="right") - 1
         for i, j in zip(np.flatnonzero(new).tolist(), last.tolist()):
             low = int(shard.doc_words[doc[i]])
             rows[doc[i]]["matches"].append(

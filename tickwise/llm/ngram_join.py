@@ -24,7 +24,7 @@ WHITE_SPACE = b" \t\n\x0b\f\r"
 SHINGLE = 4
 PERCENT = 85             # least similarity that links, in hundredths
 FREQUENT_SHARE = 0.1     # tokens in more documents than this are indexed in pairs
-RANKED_TOKENS = 500_000  # most frequent tokens whose frequency orders the prefixes
+RANKED_TOKENS = 2_000_000    # most frequent tokens whose frequency orders the prefixes
 BROADCAST_KEYS = 2_000_000
 
 
@@ -40,7 +40,9 @@ class Shingler:
 
 
 def token_frequencies(df: DataFrame, text: str, size: int, keep: int = RANKED_TOKENS) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams of all texts, at most ``keep``, with the number of documents seen.
+    """The most frequent n-grams of all texts, at most ``keep``, each with its frequency class.
+
+    The class is four times the binary logarithm of the documents seen.
 
     Each task reports only n-grams that it met in several documents, so counts
     are slightly low; they serve to order tokens, for which any order is right.
@@ -66,8 +68,9 @@ def token_frequencies(df: DataFrame, text: str, size: int, keep: int = RANKED_TO
         if total > keep:
             least = row["step"] + 1
             break
-    top = counts.where(F.floor(F.log2("n") * 4) >= least).orderBy("token").toArrow()
-    tokens, n = top["token"].to_numpy().astype(np.int64).view(np.uint64), top["n"].to_numpy()
+    step = F.floor(F.log2("n") * 4)
+    top = counts.where(step >= least).select("token", step.cast("tinyint").alias("step")).toArrow()
+    tokens, n = top["token"].to_numpy().astype(np.int64).view(np.uint64), top["step"].to_numpy().astype(np.uint8)
     order = np.argsort(tokens)
     return tokens[order], n[order]
 
@@ -77,14 +80,14 @@ def _several(sets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
 
 
-def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent: int) -> np.ndarray:
+def signatures(tokens: np.ndarray, step: np.ndarray, frequent: float, percent: int) -> np.ndarray:
     """Index entries of one set: at least one is shared with every set that is similar enough.
 
     The prefix runs from the rarest token on until more tokens than a partner
     may miss are certain: a class indexed in pairs counts one token less.
     """
-    order = np.lexsort((mix64(tokens), np.log2(count).astype(np.int64), count > frequent))
-    tokens, often = tokens[order], count[order] > frequent
+    order = np.lexsort((mix64(tokens), step))
+    tokens, often = tokens[order], step[order] > frequent
     spare = len(tokens) - -(-percent * len(tokens) // 100)
     rare = int((~often).sum())
     if spare + 1 <= rare:
@@ -100,7 +103,7 @@ def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent:
 def _sketches(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """One short row per document: set size, two digests of the set, index entries and a parity bitmap."""
     tokens, counts = token_frequencies(df, text, size)
-    known = df.sparkSession.sparkContext.broadcast((tokens, counts, FREQUENT_SHARE * df.count()))
+    known = df.sparkSession.sparkContext.broadcast((tokens, counts, 4 * np.log2(FREQUENT_SHARE * df.count() + 1)))
     schema = "key long, n long, a long, b long, entries array<long>, bitmap binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +114,11 @@ def _sketches(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
                 digest = [[int(mix64(s + np.uint64(k)).sum().view(np.int64)) for s in sets] for k in (1, 2)]
                 entries, bitmaps = [], []
                 for s in sets:
-                    count = np.ones(len(s), np.int64)
+                    step = np.zeros(len(s), np.uint8)
                     if len(top):
                         at = np.minimum(np.searchsorted(top, s), len(top) - 1)
-                        count = np.where(top[at] == s, often[at], 1)
-                    entries.append(signatures(s, count, frequent, percent).view(np.int64) if len(s) else s.view(np.int64))
+                        step = np.where(top[at] == s, often[at], 0)
+                    entries.append(signatures(s, step, frequent, percent).view(np.int64) if len(s) else s.view(np.int64))
                     bitmaps.append(parity_bitmap(s))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest[0], pa.int64()),
