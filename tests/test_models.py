@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.forest import fit_forest, predict_proba
+from tickwise.plans import bar_queries as bq
 from tickwise.plans import model_queries as mq
 
 
@@ -28,6 +29,15 @@ def test_forest_learns_planted_signal():
     assert ((p >= 0) & (p <= 1)).all()
 
 
+def test_forest_of_any_depth_and_size():
+    rng = np.random.default_rng(7)
+    X, y = rng.random((200, 5)), rng.integers(0, 2, 200)
+    deep = fit_forest(X, y, n_trees=20, max_depth=60)
+    assert deep.feature.shape[1] < 400
+    assert auc(y, predict_proba(deep, X)) > 0.95
+    assert predict_proba(fit_forest(X[:1], y[:1], n_trees=3), X[:2]).tolist() == [y[0], y[0]]
+
+
 def test_forest_on_noise_is_near_a_coin():
     rng = np.random.default_rng(2)
     X = rng.random((2000, 29))
@@ -68,13 +78,14 @@ def test_forest_predict_laws(spark, odd_dir, predictions):
     split = dq.chrono_split(spark, odd_dir).toPandas()
     test_keys = set(map(tuple, split[split.split == "test"][["request_id", "ts"]].to_numpy()))
     got = set(map(tuple, predictions[["request_id", "ts"]].to_numpy()))
-    assert got <= test_keys
+    trained = set(split[split.split == "train"].request_id)
+    assert got == {key for key in test_keys if key[0] in trained}
 
 
 def test_feature_importance_laws(spark, odd_dir):
     imp = mq.feature_importance(spark, odd_dir).toPandas()
     sums = imp.groupby("request_id").importance.sum()
-    assert ((sums - 1).abs() < 1e-9).all() or (sums == 0).any()
+    assert (((sums - 1).abs() < 1e-9) | (sums == 0)).all() and (sums > 0).mean() > 0.5
     assert (imp.groupby("request_id").size() == 29).all()
     assert (imp.importance >= 0).all()
     first = imp[imp["rank"] == 1].set_index("request_id").importance
@@ -111,11 +122,15 @@ def test_prediction_job_writes_every_table_and_reruns_the_same(spark, data_root)
     odd = os.path.join(data_root, "odd")
     out = tempfile.mkdtemp(prefix="tickwise-job-")
     paths = [os.path.join(odd, f"{t}.parquet") for t in ("bar_requests", "instruments", "price_bars")]
-    first = mq.run_prediction_job(spark, *paths, out)
-    assert set(first) >= {"accepted", "rejected", "features", "scored", "strategy", "folds", "importances",
+    with pytest.raises(mq.EmptyDownloadError, match="no bars for"):
+        mq.run_prediction_job(spark, *paths, out)
+    empty = {r.request_id for r in bq.empty_requests(spark, odd).collect()}
+    assert {r.request_id for r in read_latest(spark, f"{out}/empty").collect()} == empty
+    assert set(os.listdir(out)) >= {"accepted", "rejected", "features", "scored", "strategy", "folds", "importances",
                           "confusion", "roc", "summary"}
     summary1 = read_latest(spark, f"{out}/summary").orderBy("request_id").collect()
-    mq.run_prediction_job(spark, *paths, out)
+    with pytest.raises(mq.EmptyDownloadError):
+        mq.run_prediction_job(spark, *paths, out)
     summary2 = read_latest(spark, f"{out}/summary").orderBy("request_id").collect()
     assert summary1 == summary2
 

@@ -54,3 +54,13 @@ def test_lookback_filter_reaches_the_scan(spark, small_dir):
     except ValueError:
         raised = True
     assert raised
+
+
+def test_partitions_never_fall_as_the_input_grows(spark, monkeypatch):
+    from tickwise.sources import bars
+
+    counts = []
+    for size in (10 ** 9, 10 ** 11, 10 ** 12, 16 * 10 ** 12, 17 * 10 ** 12, 10 ** 14):
+        monkeypatch.setattr(bars, "estimated_bytes", lambda df, size=size: size)
+        counts.append(bars.series_partitions(spark.range(1)))
+    assert counts == sorted(counts) and 10 ** 14 / counts[-1] < 2 ** 28

@@ -111,12 +111,21 @@ def test_latest_indicators_stream_restart_keeps_state(spark, odd_dir, landing):
     assert_frames_match(got, fq.latest_indicators(spark, odd_dir).toPandas(), ["request_id"], rel=1e-9, abs_tol=1e-9)
 
 
-def test_ingest_with_a_repeat_window_matches_batch(spark, odd_dir, landing):
+def test_a_first_delivery_months_late_is_kept(spark, odd_dir, landing):
+    """The last bar of the feed is delivered again with a date of receipt long before the others (invented)."""
     root, folders = landing
-    run = tempfile.mkdtemp(prefix="tickwise-ingest-window-")
+    run = tempfile.mkdtemp(prefix="tickwise-ingest-late-")
     inbox = os.path.join(run, "inbox")
     _land(folders, len(folders), inbox)
-    jobs.start_bar_ingest(spark, inbox, f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt",
-                          repeat_window="3650 days").awaitTermination()
-    clean = jobs.read_clean(spark, f"{run}/clean").toPandas()
-    assert_frames_match(clean, bq.bar_ingest(spark, odd_dir).toPandas(), ["request_id", "ts"])
+    args = (inbox, f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt")
+    jobs.start_bar_ingest(spark, *args).awaitTermination()
+    before = jobs.read_clean(spark, f"{run}/clean").count()
+    late = (jobs.read_clean(spark, f"{run}/clean").limit(1)
+            .withColumns({"request_id": F.lit(-5).cast("long"), "received_at": F.lit("2001-01-01").cast("timestamp")}))
+    for _ in range(2):
+        late.coalesce(1).write.mode("append").parquet(f"{run}/late")
+    for name in os.listdir(f"{run}/late"):
+        if name.endswith(".parquet"):
+            os.link(f"{run}/late/{name}", f"{inbox}/{name}")
+    jobs.start_bar_ingest(spark, *args).awaitTermination()
+    assert jobs.read_clean(spark, f"{run}/clean").count() == before + 1

@@ -30,6 +30,7 @@ class Forest:
     value: np.ndarray            # (trees, nodes) probability of class 1 at the node
     importances: np.ndarray      # (features,) normalized impurity importances
     max_depth: int
+    left: np.ndarray
 
 
 def split_points(X: np.ndarray, max_bins: int = 32) -> list[np.ndarray]:
@@ -60,9 +61,11 @@ def _grow(B: np.ndarray, y: np.ndarray, W: np.ndarray, n_thresholds: np.ndarray,
     trees, n = W.shape
     n_features = B.shape[1]
     n_bins = int(n_thresholds.max()) + 1 if len(n_thresholds) else 1
-    nodes = 2 ** (max_depth + 1) - 1
+    nodes = int(min(2 ** (max_depth + 1), 2 * max(n, 1)) - 1)     # a tree has at most one leaf per row
     feature = np.full((trees, nodes), -1, dtype=np.int32)
     threshold = np.zeros((trees, nodes), dtype=np.int32)
+    left = np.zeros((trees, nodes), dtype=np.int32)
+    free = np.ones(trees, dtype=np.int64)
     value = np.zeros((trees, nodes))
     gains = np.zeros((trees, n_features))
     node = np.zeros((trees, n), dtype=np.int64)
@@ -129,10 +132,17 @@ def _grow(B: np.ndarray, y: np.ndarray, W: np.ndarray, n_thresholds: np.ndarray,
         np.add.at(gains, (s_tree[split], best_f[split]), best_gain[split])
         moving = split[inv]
         right = B[r_idx, best_f[inv]] > best_thr[inv]
-        child_node = 2 * node[t_idx, r_idx] + 1 + right
+        # Children take the next free places of their tree, in the order of their parents.
+        parents = s_tree[split]
+        place = np.arange(len(parents)) - np.searchsorted(parents, parents)
+        child = np.zeros(S, dtype=np.int64)
+        child[split] = free[parents] + 2 * place
+        left[parents, s_node[split]] = child[split]
+        free += 2 * np.bincount(parents, minlength=trees)
+        child_node = child[inv] + right
         node[t_idx[moving], r_idx[moving]] = child_node[moving]
         live[t_idx[~moving], r_idx[~moving]] = False
-    return feature, threshold, value, gains
+    return feature, threshold, value, gains, left
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 10, seed: int = 42,
@@ -160,7 +170,8 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int
     per_tree = np.divide(gains, totals, out=np.zeros_like(gains), where=totals > 0)
     mean = per_tree.mean(axis=0)
     importances = mean / mean.sum() if mean.sum() > 0 else mean
-    return Forest(edges, feature, threshold, value, importances, max_depth)
+    left = np.concatenate([p[4] for p in parts])
+    return Forest(edges, feature, threshold, value, importances, max_depth, left)
 
 
 def predict_proba(forest: Forest, X: np.ndarray) -> np.ndarray:
@@ -177,6 +188,8 @@ def predict_proba(forest: Forest, X: np.ndarray) -> np.ndarray:
         f = forest.feature[t, node]
         leaf = f < 0
         b = B[rows, np.where(leaf, 0, f)]
-        nxt = 2 * node + 1 + (b > forest.threshold[t, node])
+        if leaf.all():
+            break
+        nxt = forest.left[t, node] + (b > forest.threshold[t, node])
         node = np.where(leaf, node, nxt)
     return forest.value[t, node].mean(axis=0)

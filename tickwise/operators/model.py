@@ -31,7 +31,6 @@ from tickwise.sources.bars import estimated_bytes
 SEED = 42
 DEFAULT_TREES = 100
 DEFAULT_DEPTH = 10
-MIN_TRAIN_ROWS = DEFAULT_FOLDS + 1
 POOLED_PARTITION_BYTES = 64 * 1024 * 1024
 
 RESULT_SCHEMA = T.StructType([
@@ -68,7 +67,7 @@ class _Rows:
 
 
 def _fit_group(pdf: pd.DataFrame, inputs: Sequence[str], folds: int, with_cv: bool,
-               with_importance: bool) -> pd.DataFrame:
+               with_importance: bool, min_train_rows: int) -> pd.DataFrame:
     pdf = pdf.sort_values("ts", kind="mergesort")
     rid = int(pdf["request_id"].iloc[0])
     trees = int(pdf["n_estimators"].iloc[0])
@@ -78,7 +77,7 @@ def _fit_group(pdf: pd.DataFrame, inputs: Sequence[str], folds: int, with_cv: bo
     train = (pdf["split"] == "train").to_numpy()
     m = int(train.sum())
     out = _Rows()
-    if m < MIN_TRAIN_ROWS or m == len(pdf):
+    if m < min_train_rows:
         return out.frame()
     forest = fit_forest(X[train], y[train], trees, depth, SEED)
     p = predict_proba(forest, X[~train])
@@ -89,8 +88,8 @@ def _fit_group(pdf: pd.DataFrame, inputs: Sequence[str], folds: int, with_cv: bo
     if with_importance:
         out.add("importance", len(inputs), request_id=[rid] * len(inputs), feature=list(inputs),
                 importance=[float(v) for v in forest.importances])
-    if with_cv:
-        size = m // (folds + 1)
+    size = m // (folds + 1)
+    if with_cv and size:
         accs, trains = [], []
         for i in range(folds):
             first = m - (folds - i) * size
@@ -104,7 +103,8 @@ def _fit_group(pdf: pd.DataFrame, inputs: Sequence[str], folds: int, with_cv: bo
 
 
 def fit_series_forests(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, folds: int = DEFAULT_FOLDS,
-                       with_cv: bool = True, with_importance: bool = True) -> DataFrame:
+                       with_cv: bool = True, with_importance: bool = True,
+                       min_train_rows: int = 1) -> DataFrame:
     """Train one forest per download on its train rows and score its test rows.
 
     Training costs CPU per download rather than bytes, so the rows are spread
@@ -113,13 +113,14 @@ def fit_series_forests(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, fo
 
     ``rows`` holds ``request_id``, ``ts``, the inputs, ``target``, ``split``
     ('train'/'test'), ``n_estimators`` and ``max_depth``.  Downloads with fewer
-    than ``folds + 1`` train rows or no test rows give nothing.  Returns rows
+    than ``min_train_rows`` train rows give nothing, and those with at most
+    ``folds`` have no folds.  Returns rows
     of ``RESULT_SCHEMA``: kind 'prediction', 'fold' or 'importance'.
     """
     cols = ["request_id", "ts", *inputs, "target", "split", "n_estimators", "max_depth"]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(pdf, inputs, folds, with_cv, with_importance)
+        return _fit_group(pdf, inputs, folds, with_cv, with_importance, max(min_train_rows, 1))
 
     spark = rows.sparkSession
     ship_package(spark)

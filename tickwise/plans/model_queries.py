@@ -116,7 +116,7 @@ def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame,
     feats = materialize(feature_table(series))
     with_params = feats.join(accepted, "request_id")
     rows = model_rows(with_params, test_size=F.col("test_size"))
-    results = materialize(model.fit_series_forests(rows, with_cv=with_cv))
+    results = materialize(model.fit_series_forests(rows, with_cv=with_cv, min_train_rows=dataset.DEFAULT_FOLDS + 1))
     preds = model.predictions(results)
     folds = model.fold_scores(results)
     ranked = model.importances(results)
@@ -176,6 +176,18 @@ def symbol_accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("buy_hold_return_pct").alias("mean_buy_hold_return_pct"))
 
 
+class EmptyDownloadError(ValueError):
+    """Accepted requests had no bars to work on."""
+
+
+def require_bars(empty: DataFrame, named: int = 20) -> None:
+    """Stop with an error that counts the requests without bars and names the first of them."""
+    count = empty.count()
+    if count:
+        first = [f"{r['request_id']} ({r['symbol']})" for r in empty.orderBy("request_id").limit(named).collect()]
+        raise EmptyDownloadError(f"no bars for {count} accepted requests: {', '.join(first)}{' ...' if count > named else ''}")
+
+
 def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path: str, bars_path: str,
                        out_root: str, fmt: str = "parquet") -> dict[str, str]:
     """Read the landed tables with declared schemas and write every result table.
@@ -186,21 +198,25 @@ def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path
     matrices, ROC points and the per-request summary.  Results are
     deterministic (fixed seeds, no dependence on partitioning), so a rerun
     after a stop writes the same rows.  ``fmt`` picks Parquet or CSV.
-    Returns the folder of each table.
+    Returns the folder of each table.  Accepted requests whose download holds
+    no bars end in an error that names them, raised once everything else is
+    written; they are also written as the table ``empty``.
     """
     from tickwise.sources.bars import read_bars, read_instruments, read_requests
-    from tickwise.sources.versioned import next_version, write_version
+    from tickwise.sources.versioned import next_version, read_latest, write_version
 
     out = prediction_run(read_requests(spark, requests_path), read_instruments(spark, instruments_path),
                          read_bars(spark, bars_path))
     tables_out = dict(out)
     tables_out["accepted"] = out["requests"].where(F.col("status") == "accepted")
     tables_out["rejected"] = out["requests"].where(F.col("status") != "accepted")
+    tables_out["empty"] = tables_out["accepted"].join(out["summary"], "request_id", "left_anti").select("request_id", "symbol")
     del tables_out["requests"]
     written = {}
     for name, df in tables_out.items():
         root = f"{out_root.rstrip('/')}/{name}"
         written[name] = write_version(df, root, next_version(spark, root), fmt)
+    require_bars(read_latest(spark, f"{out_root.rstrip('/')}/empty") if fmt == "parquet" else tables_out["empty"])
     return written
 
 

@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+INITIAL_PARTITIONS = 8192    # of a shuffle on a cluster; adaptive execution merges small ones
+
+
 def build_session(master: str | None = None, app: str = "tickwise",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
@@ -33,7 +36,10 @@ def build_session(master: str | None = None, app: str = "tickwise",
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not shuffle_partitions and not spark.sparkContext.master.startswith("local"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(INITIAL_PARTITIONS))
+    return spark
 
 
 def work_root(spark: SparkSession) -> str:

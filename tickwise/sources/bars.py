@@ -71,7 +71,9 @@ def clean_prices(bars: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> Dat
 
 
 SERIES_PARTITION_BYTES = 16 * 1024 * 1024
-MAX_PARTITIONS = 1_000_000   # estimates beyond this many partitions mean "unknown size"
+LARGE_PARTITION_BYTES = 128 * 1024 * 1024
+SMALL_PARTITIONS = 20_000       # beyond this many, partitions grow before their number does
+UNKNOWN_BYTES = 2 ** 63 - 1     # the optimizer's size of a plan that it cannot measure
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -87,16 +89,17 @@ def series_partitions(df: DataFrame, target_bytes: int = SERIES_PARTITION_BYTES)
 
     Enough that each task gets about ``target_bytes`` of input, and at least
     two tasks per core: window work costs CPU per row, so the count follows
-    the data size instead of being left to size-based coalescing.  An
-    estimate that is unknown (Spark's default size for plans it cannot
-    measure) falls back to the per-core floor.
+    the data size instead of being left to size-based coalescing.  Very large
+    inputs get larger partitions instead of millions of small ones.  An
+    input of unknown size gets the session's shuffle partitions.
     """
-    floor = 2 * df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    floor = 2 * spark.sparkContext.defaultParallelism
     size = estimated_bytes(df)
-    if size >= MAX_PARTITIONS * target_bytes:
-        size = 0
-    by_size = -(-size // target_bytes)
-    return int(max(floor, by_size, 1))
+    if size >= UNKNOWN_BYTES:
+        return max(floor, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    small = min(-(-size // target_bytes), SMALL_PARTITIONS)
+    return int(max(floor, small, -(-size // max(LARGE_PARTITION_BYTES, target_bytes)), 1))
 
 
 def collapse_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -160,6 +163,8 @@ def lookback_bars(bars: DataFrame, symbols: Sequence[str] | None = None, months:
     columns, so they reach the Parquet scan as pushed filters; apply this
     before any window, since a filter on ``ts`` cannot move below one.
     """
+    if months is not None and as_of is None:
+        raise ValueError("a period of months needs the date it ends on (as_of)")
     out = bars
     if symbols is not None:
         out = out.where(F.col("symbol").isin(list(symbols)))

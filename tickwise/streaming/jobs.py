@@ -52,18 +52,13 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def drop_repeats(rows: DataFrame, keys: list[str], repeat_window: str | None = None) -> DataFrame:
+def drop_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Drop rows already seen in any earlier batch.
 
-    Without ``repeat_window`` every key stays in the state store for good,
-    which is exact whatever the arrival order.  With a window such as
-    ``"7 days"``, keys are forgotten once ``received_at`` moves that far past
-    them (``dropDuplicatesWithinWatermark``), which bounds the state when
-    repeats are known to land within that time of the original.
+    Every key stays in the state store for good: bars land at any time after
+    their date, so forgetting keys would lose rows or count them twice.
     """
-    if repeat_window is None:
-        return rows.dropDuplicates(keys)
-    return rows.withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(keys)
+    return rows.dropDuplicates(keys)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool):
@@ -75,10 +70,9 @@ def _run(query_builder, checkpoint: str, available_now: bool):
 # --- bar ingest --------------------------------------------------------------
 
 def start_bar_ingest(spark: SparkSession, landed: str, clean_root: str, quarantine_root: str,
-                     checkpoint: str, max_files: int | None = None, available_now: bool = True,
-                     repeat_window: str | None = None):
+                     checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Keep the clean bar table and its quarantine current as bar files land."""
-    rows = drop_repeats(landed_stream(spark, landed, BAR_SCHEMA, max_files), ["request_id", "ts"], repeat_window)
+    rows = drop_repeats(landed_stream(spark, landed, BAR_SCHEMA, max_files), ["request_id", "ts"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         validated = validate_bars(batch).persist()
@@ -109,15 +103,14 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
 # --- store upserts -----------------------------------------------------------
 
 def start_store_merge(spark: SparkSession, landed: str, store_root: str, checkpoint: str,
-                      max_files: int | None = None, available_now: bool = True,
-                      repeat_window: str | None = None):
+                      max_files: int | None = None, available_now: bool = True):
     """Upsert landed bars into the per-symbol store, one new store version per batch.
 
     The newest received row wins whatever the arrival order, and each
     download counts once towards ``versions`` because repeats never reach a
     batch twice.
     """
-    rows = drop_repeats(landed_stream(spark, landed, BAR_SCHEMA, max_files), ["request_id", "ts"], repeat_window)
+    rows = drop_repeats(landed_stream(spark, landed, BAR_SCHEMA, max_files), ["request_id", "ts"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         old = read_latest_before(spark, store_root, batch_id)
