@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, exact_dedup, language_id, ngram_join, sentencepiece_bpe
-from tickwise.session import fresh_folder, ship_package
+from tickwise.llm.arrow_text import prepare
+from tickwise.session import fresh_folder
 
 BROADCAST_KEYS = 2_000_000
 
@@ -72,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder; each result is a table of its own."""
-    ship_package(spark)
+    prepare(spark)
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     folder = fresh_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

@@ -13,13 +13,28 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import SparkSession
 
+from tickwise.session import ship_package, work_root
+
+BATCH_ROWS = 2000
 SLICE_BYTES = 4 << 20        # text handled at once inside a task
 SEGMENT_BYTES = 1 << 19      # text hashed at once
 SLICE_CHARS = 1 << 19
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set a session up for the text operators.
+
+    Texts are long, so the batches that go to Python hold few rows; tasks can
+    import this package; and checkpoints have a folder.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    ship_package(spark)
+    work_root(spark)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges ``(first, end)`` of about ``limit`` bytes each; a longer text gets a range of its own."""
     _, offsets = text_bytes(texts)

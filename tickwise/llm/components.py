@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.session import work_root
+from tickwise.llm.arrow_text import prepare
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars after a number of rounds that grows with the logarithm of their
     count; each round is written down before the next.
     """
-    work_root(links.sparkSession)
+    prepare(links.sparkSession)
     edges = (links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
              .where("high > low").distinct().checkpoint())
     state = _state(edges)

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.llm.arrow_text import WordHasher, text_slices
-from tickwise.session import work_root
+from tickwise.llm.arrow_text import WordHasher, prepare, text_slices
 
 #: ASCII characters that are neither letters nor digits.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -219,6 +218,6 @@ def _found(docs: list, shard: Shard, phrases: Phrases, slop: int) -> list[dict]:
 def find_contamination(df: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text",
                        item: str = "item_id", test_text: str = "text") -> DataFrame:
     """Index all documents, store the index, and search it for every test phrase (see ``search_index``)."""
-    work_root(df.sparkSession)
+    prepare(df.sparkSession)
     index = index_documents(df, key, text).checkpoint()
     return search_index(index, tests, item, test_text).withColumnRenamed("key", key)

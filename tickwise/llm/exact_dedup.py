@@ -15,7 +15,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.session import work_root
+from tickwise.llm.arrow_text import prepare
+
 
 BLOCK_CHARS = 16_384
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -41,7 +42,7 @@ def name_texts(df: DataFrame, text: str, block_chars: int = BLOCK_CHARS) -> Data
 
     The other columns are carried along, so pass only short ones.
     """
-    work_root(df.sparkSession)
+    prepare(df.sparkSession)
     whole = normalised(text)
     blocks = (F.when(F.char_length(whole) <= block_chars, F.array(whole))
               .otherwise(F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))))

@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import LETTER, character_classes, code_points
+from tickwise.llm.arrow_text import LETTER, character_classes, code_points, prepare
 
 SAMPLES = 128            # labelled texts that each language learns from
 SAMPLE_CHARS = 240       # characters taken from each
 ALPHABET = 48            # characters told apart; the rest count as one
 SEGMENT = 1000           # characters parsed at a stretch
 UNKNOWN = "und"
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20
 
 
 def sample_languages(df: DataFrame, text: str = "text", lang: str = "lang",
@@ -149,7 +149,7 @@ class CrossParser:
         return names, np.concatenate([np.zeros(0), *scores])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(texts: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(texts))
 
@@ -162,6 +162,7 @@ def identify_language(df: DataFrame, samples: dict[str, str], text: str = "text"
     The score is the share of phrases saved against the second-best language
     (1 if only one language is known).
     """
+    prepare(df.sparkSession)
     learned = tuple(sorted(samples.items()))
 
     @F.arrow_udf("lang string, score double")

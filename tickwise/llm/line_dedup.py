@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import SpanHasher, code_points, mix64
+from tickwise.llm.arrow_text import SpanHasher, code_points, mix64, prepare
 from tickwise.llm.set_links import connect_sets, parity_bitmap, similar_enough
-from tickwise.session import work_root
 
 SHINGLE_CHARS = 10
 LEAST_CHARS = 40         # shorter lines always stay: they repeat by nature
@@ -100,7 +99,7 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     lines; rows with a null key stay as they are; rows that repeat a key lose
     the same lines.
     """
-    work_root(df.sparkSession)
+    prepare(df.sparkSession)
     lines = (df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
              .where(F.char_length("line") >= LEAST_CHARS).withColumn("set", F.xxhash64("line")))
     groups = connect_sets(_distinct_lines(lines).checkpoint(), lambda pairs: _verified(lines.select("set", "line"), pairs), PERCENT)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import WordHasher, mix64, text_slices
+from tickwise.llm.arrow_text import WordHasher, mix64, prepare, text_slices
 from tickwise.session import fresh_folder
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
@@ -273,6 +273,7 @@ def score_documents(df: DataFrame, train: str, key: str = "doc_id", text: str =
     ``base_score`` is the text's score under smoothed word counts alone.
     ``key`` is an integer column; repeated and null keys are scored row by row.
     """
+    prepare(df.sparkSession)
     chunks = chunk_corpus(df, key, text, train)
     counted = count_words(chunks)
     shared = df.sparkSession.sparkContext.broadcast(train_model(chunks, counted))

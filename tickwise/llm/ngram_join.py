@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import WordHasher, mix64, text_slices, window_hashes
+from tickwise.llm.arrow_text import WordHasher, mix64, prepare, text_slices, window_hashes
 from tickwise.llm.set_links import connect_sets, parity_bitmap, similar_enough
-from tickwise.session import work_root
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
 SHINGLE = 4
@@ -167,7 +166,7 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size:
     """
     if percent <= 50:
         raise ValueError("percent must be over 50")
-    work_root(df.sparkSession)
+    prepare(df.sparkSession)
     sketches = _sketches(df, key, text, size, percent).checkpoint()
     alike = ["n", "a", "b"]
     sets = (sketches.where("n > 0 and key is not null").groupBy(*alike)

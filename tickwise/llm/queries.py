@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, exact_dedup, html_text, language_id, line_dedup, maxent_lm, ngram_join, sentencepiece_bpe, token_counts, url_filter
-from tickwise.session import ship_package
+from tickwise.llm.arrow_text import prepare
 
 
 #: Verdicts on hosts and paths that are known.
@@ -16,7 +16,7 @@ URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -19,12 +19,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import SpanHasher, code_points, cut_texts, mix64
+from tickwise.llm.arrow_text import SpanHasher, code_points, cut_texts, mix64, prepare
 
 BLANK = "▁"         # stands for a space inside pieces
 SLOTS_LOG2 = 20          # words whose encoding a worker remembers
 POOL = 4_000_000         # ids held for them
-PAIRS = 300_000          # remembered checks of neighbours
+PAIRS = 100_000          # remembered checks of neighbours
 NEVER = float("inf")
 PROBES = ("a", "  a b  ", "\ta\r\nb", "\x00\U0001f600 　", "é́ A.b", "<s>a</s>")
 
@@ -242,6 +242,7 @@ def encode_text(df: DataFrame, model_path: str, text: str = "text", into: str =
     Null and empty texts have an empty list.  A column already named ``into``
     is replaced; every other column, row and repeat stays.
     """
+    prepare(df.sparkSession)
     model = df.sparkSession.sparkContext.broadcast(read_bytes(df.sparkSession, model_path))
 
     @F.arrow_udf("array<int>")
@@ -253,6 +254,7 @@ def encode_text(df: DataFrame, model_path: str, text: str = "text", into: str =
 
 def decode_ids(df: DataFrame, model_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the text that a list of SentencePiece ids stands for (null or empty list: empty text)."""
+    prepare(df.sparkSession)
     model = df.sparkSession.sparkContext.broadcast(read_bytes(df.sparkSession, model_path))
 
     @F.arrow_udf("string")

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import SPACE, SpanHasher, character_classes, code_points, cut_texts, mix64
+from tickwise.llm.arrow_text import SPACE, SpanHasher, character_classes, code_points, cut_texts, mix64, prepare
 
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")    # after an apostrophe, a pre-token of their own
 SLOTS_LOG2 = 20          # pre-tokens whose counts a worker remembers
@@ -194,6 +194,7 @@ def count_tokens(df: DataFrame, vocabulary_path: str, text: str = "text", into:
     column already named ``into`` is replaced; every other column, row and
     repeat stays.
     """
+    prepare(df.sparkSession)
     vocabulary = df.sparkSession.sparkContext.broadcast(read_text(df.sparkSession, vocabulary_path))
 
     @F.arrow_udf("long")

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.session import work_root
+from tickwise.llm.arrow_text import prepare
+
 
 ORDER = 4                # characters of context
 PULL = 4.0               # weight of the shorter context against counts of the longer one
@@ -90,7 +91,7 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url"
     only, the model gives that verdict; where they decide none, ``allow``.
     Columns with these names are replaced, other columns and repeats stay.
     """
-    work_root(df.sparkSession)
+    prepare(df.sparkSession)
     host, path = url_parts(url)
     parsed = df.withColumns({"host": host, "path": path})
     rule, verdict = deciding_rule(F.col("host"), F.col("path"), rules)
