@@ -129,6 +129,11 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])]
+
+
 class SpanHasher:
     """64-bit hashes of spans of an array, read off running sums of a polynomial."""
 

@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import SpanHasher, code_points, mix64, prepare
-from tickwise.llm.set_links import connect_sets, parity_bitmap, similar_enough
+from tickwise.llm.arrow_text import SpanHasher, code_points, mix64, prepare, sorted_distinct
+from tickwise.llm.set_links import connect_sets, similar_enough
 
 SHINGLE_CHARS = 10
 LEAST_CHARS = 40         # shorter lines always stay: they repeat by nature
 PERCENT = 80             # least similarity, in hundredths
 BANDS, BAND_ROWS = 8, 3  # a pair at the least similarity shares a band with probability 0.997
+BITMAP_BITS = 256
+SKETCHED_LINES = 1 << 10
 BROADCAST_KEYS = 2_000_000
 
 
@@ -30,7 +32,7 @@ class LineShingler:
     def __init__(self):
         self.spans = SpanHasher()
         self.value = mix64(np.arange(0x110000, dtype=np.uint64) + np.uint64(0x3C6EF372FE94F82B))
-        self.seeds = mix64(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+        self.seeds = mix64(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def __call__(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The shingles of all lines (not empty), and where each line's start; a short line is one shingle."""
@@ -44,26 +46,41 @@ class LineShingler:
     def bands(self, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The band hashes of each line, one row per line."""
         out = np.zeros((len(first) - 1, BANDS), np.uint64)
+        short = (shingles >> np.uint64(32)).astype(np.uint32)
         for k, seed in enumerate(self.seeds):
-            low = np.minimum.reduceat(((shingles * seed) >> np.uint64(32)).astype(np.uint32), first[:-1])
+            low = np.minimum.reduceat(short * seed, first[:-1])
             out[:, k // BAND_ROWS] = mix64(out[:, k // BAND_ROWS] + low + np.uint64(k + 1))
         return out
 
 
+def _sizes_and_bitmaps(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each line, and for each class of shingles whether the line has an odd number.
+
+    One sort serves up to ``SKETCHED_LINES`` lines: the line's number takes the
+    upper ten bits, 54 bits of the shingle the others.
+    """
+    line = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
+    found = sorted_distinct(line << np.uint64(54) | shingles >> np.uint64(10))
+    line = (found >> np.uint64(54)).astype(np.int64)
+    odd = np.bincount(line * BITMAP_BITS + (found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=(len(first) - 1) * BITMAP_BITS) & 1
+    return np.bincount(line, minlength=len(first) - 1), np.packbits(odd.astype(np.uint8)).reshape(-1, BITMAP_BITS // 8)
+
+
 def _distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct line: identity, number of shingles, bands and parity bitmap."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = LineShingler()
         for batch in batches:
             names, sample = np.unique(batch.column(0).to_numpy(), return_index=True)
-            for a in range(0, len(names), 1000):
-                shingles, first = shingler(batch.column(1).take(pa.array(sample[a:a + 1000])).to_pylist())
+            for a in range(0, len(names), SKETCHED_LINES):
+                b = a + SKETCHED_LINES
+                shingles, first = shingler(batch.column(1).take(pa.array(sample[a:b])).to_pylist())
                 bands = shingler.bands(shingles, first).view(np.int64)
-                sets = [np.unique(shingles[i:j]) for i, j in zip(first[:-1].tolist(), first[1:].tolist())]
+                sizes, bitmaps = _sizes_and_bitmaps(shingles, first)
                 offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[a:a + 1000]), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), pa.array([parity_bitmap(s) for s in sets], pa.binary())],
+                    [pa.array(names[a:b]), pa.array(sizes),
+                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), pa.array([x.tobytes() for x in bitmaps], pa.binary())],
                     ["set", "n", "entries", "bitmap"])
 
     return (lines.select("set", "line").mapInArrow(sketch, "set long, n long, entries array<long>, bitmap binary")
@@ -83,7 +100,7 @@ def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
         shingler, out = LineShingler(), []
         for a, b in zip(one.to_pylist(), two.to_pylist()):
             shingles, first = shingler([a, b])
-            out.append(similar_enough(np.unique(shingles[:first[1]]), np.unique(shingles[first[1]:]), PERCENT))
+            out.append(similar_enough(sorted_distinct(shingles[:first[1]]), sorted_distinct(shingles[first[1]:]), PERCENT))
         return pa.array(out, pa.bool_())
 
     return (pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")

@@ -66,7 +66,9 @@ def _starts(entry: np.ndarray) -> np.ndarray:
 
 
 def _bits(bitmaps: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(bitmaps.to_pylist()), np.uint64).reshape(-1, BITMAP_BYTES // 8)
+    """One row of 64-bit words per bitmap; all bitmaps are equally long."""
+    rows = bitmaps.to_pylist()
+    return np.frombuffer(b"".join(rows), np.uint64).reshape(len(rows), len(rows[0]) // 8 if rows else 1)
 
 
 def connect_sets(sets: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
