@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import WordHasher, mix64, prepare, text_slices, window_hashes
+from tickwise.llm.arrow_text import WordHasher, mix64, prepare, sorted_distinct, text_slices, window_hashes
 from tickwise.llm.set_links import connect_sets, parity_bitmap, similar_enough
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
@@ -35,7 +35,7 @@ class Shingler:
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         hashes, first = window_hashes(*self.words(texts), self.size)
-        return [np.unique(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+        return [sorted_distinct(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
 
 
 def token_frequencies(df: DataFrame, text: str, size: int, keep: int = RANKED_TOKENS) -> tuple[np.ndarray, np.ndarray]:
@@ -133,23 +133,19 @@ def _verified(df: DataFrame, pairs: DataFrame, key: str, text: str, size: int, p
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    texts = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(size)
-        for batch in batches:
-            for a, b in text_slices(batch.column(1)):
-                packed = [s.tobytes() for s in shingler(batch.column(1).slice(a, b - a))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(packed, pa.binary())], ["key", "tokens"])
+    # texts travel, not their n-grams: hashes take more room and do not compress
+    texts = (df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
+             .dropDuplicates(["key"]))
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similar_enough(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
-                         for x, y in zip(left, right)], pa.bool_())
+        shingler, found = Shingler(size), []
+        for a, b in text_slices(left):
+            for c, d in text_slices(right.slice(a, b - a)):
+                found += [similar_enough(x, y, percent) for x, y in zip(shingler(left.slice(a + c, d - c)), shingler(right.slice(a + c, d - c)))]
+        return pa.array(found, pa.bool_())
 
-    tokens = texts.mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"])
-    one = tokens.select(F.col("key").alias("a"), F.col("tokens").alias("one"))
-    two = tokens.select(F.col("key").alias("b"), F.col("tokens").alias("two"))
+    one, two = texts.toDF("a", "one"), texts.toDF("b", "two")
     return pairs.join(one, "a").join(two, "b").where(similar("one", "two")).select("a", "b").checkpoint()
 
 
