@@ -182,5 +182,12 @@ def test_repeated_lines_stay_once(spark, empty):
             (3, line.replace("word.", "word!") + "\n" + line), (4, None), (5, ""), (None, line)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert found == {1: (rows[0][1], 3, 0), 2: ("short", 2, 1), 3: ("", 2, 2), 4: (None, 0, 0), 5: ("", 1, 0), None: (line, 1, 0)}
+    assert found == {1: (rows[0][1], 3, 0), 2: ("", 2, 2), 3: ("", 2, 2), 4: (None, 0, 0), 5: ("", 1, 0), None: (line, 1, 0)}
     assert line_dedup.drop_repeated_lines(empty).count() == 0
+
+
+def test_short_lines_that_repeat_stay_once_and_blank_ones_always(spark):
+    rows = [(1, "All rights reserved.\n\n第一章　総則\n}"), (2, "own\n \n第一章　総則\n\nAll rights reserved."), (3, "}\n\u3000\nlast")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("own\n \n", 2), 3: ("\u3000\nlast", 1)}

@@ -11,14 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.arrow_text import SpanHasher, code_points, mix64, prepare, sorted_distinct
 from tickwise.llm.set_links import connect_sets, similar_enough
+from tickwise.session import fresh_folder
 
 SHINGLE_CHARS = 10
-LEAST_CHARS = 40         # shorter lines always stay: they repeat by nature
+NOT_BLANK = r"[^\s\p{Z}]"
 PERCENT = 80             # least similarity, in hundredths
 BANDS, BAND_ROWS = 8, 3  # a pair at the least similarity shares a band with probability 0.997
 BITMAP_BITS = 256
@@ -66,34 +67,38 @@ def _sizes_and_bitmaps(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndar
     return np.bincount(line, minlength=len(first) - 1), np.packbits(odd.astype(np.uint8)).reshape(-1, BITMAP_BITS // 8)
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_folder(df.sparkSession, name) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _sketches(distinct: DataFrame) -> DataFrame:
     """One row per distinct line: identity, number of shingles, bands and parity bitmap."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = LineShingler()
         for batch in batches:
-            names, sample = np.unique(batch.column(0).to_numpy(), return_index=True)
-            for a in range(0, len(names), SKETCHED_LINES):
-                b = a + SKETCHED_LINES
-                shingles, first = shingler(batch.column(1).take(pa.array(sample[a:b])).to_pylist())
+            for a in range(0, batch.num_rows, SKETCHED_LINES):
+                part = batch.slice(a, SKETCHED_LINES)
+                shingles, first = shingler(part.column(1).to_pylist())
                 bands = shingler.bands(shingles, first).view(np.int64)
                 sizes, bitmaps = _sizes_and_bitmaps(shingles, first)
                 offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[a:b]), pa.array(sizes),
+                    [part.column(0), pa.array(sizes),
                      pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), pa.array([x.tobytes() for x in bitmaps], pa.binary())],
                     ["set", "n", "entries", "bitmap"])
 
-    return (lines.select("set", "line").mapInArrow(sketch, "set long, n long, entries array<long>, bitmap binary")
-            .groupBy("set").agg(F.any_value("n").alias("n"), F.any_value("entries").alias("entries"), F.any_value("bitmap").alias("bitmap")))
+    return distinct.select("set", "line").mapInArrow(sketch, "set long, n long, entries array<long>, bitmap binary")
 
 
-def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of lines whose whole sets of shingles are similar enough."""
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "set", "left_semi").groupBy("set").agg(F.any_value("line").alias("line"))
+    texts = distinct.select("set", "line").join(wanted, "set", "left_semi")
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, two: pa.Array) -> pa.Array:
@@ -107,21 +112,30 @@ def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
             .where(similar("one", "two")).select("a", "b").checkpoint())
 
 
+def _without_places(places: Column, removed: Column) -> Column:
+    """The array without the elements at some places, in time that grows with its length only."""
+    def left(whole: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), removed), lambda i: F.get(whole, i))
+
+    return F.transform(F.array(places), left)[0]     # as a lambda's argument the array is made once
+
+
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The texts without lines that an earlier document, or an earlier place of the same one, has too.
 
-    Adds ``n_lines`` and ``n_removed``.  Lines of fewer than ``LEAST_CHARS``
-    characters always stay.  Of each group of equal or similar lines the one
-    with the smallest key and place stays.  Null texts stay null with no
+    Adds ``n_lines`` and ``n_removed``.  Blank lines always stay; lines of
+    any other length take part.  Of each group of equal or similar lines the
+    one with the smallest key and place stays.  Null texts stay null with no
     lines; rows with a null key stay as they are; rows that repeat a key lose
     the same lines.
     """
     prepare(df.sparkSession)
     lines = (df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
-             .where(F.char_length("line") >= LEAST_CHARS).withColumn("set", F.xxhash64("line")))
-    groups = connect_sets(_distinct_lines(lines).checkpoint(), lambda pairs: _verified(lines.select("set", "line"), pairs), PERCENT)
-    seen = (lines.groupBy("set").agg(F.min(F.struct("key", "place")).alias("first"), F.count(F.lit(1)).alias("times"))
-            .join(groups.withColumnRenamed("node", "set"), "set", "left")
+             .where(F.col("line").rlike(NOT_BLANK)).withColumn("set", F.xxhash64("line")))
+    distinct = _written(lines.groupBy("set").agg(F.any_value("line").alias("line"), F.min(F.struct("key", "place")).alias("first"),
+                                                 F.count(F.lit(1)).alias("times")), "lines")
+    groups = connect_sets(_sketches(distinct).checkpoint(), lambda pairs: _verified(distinct, pairs), PERCENT)
+    seen = (distinct.select("set", "first", "times").join(groups.withColumnRenamed("node", "set"), "set", "left")
             .select("set", "first", "times", F.coalesce("component", "set").alias("component")).checkpoint())
     kept = (seen.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("times"))
             .where("times > 1").select("component", "kept"))
@@ -129,7 +143,7 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     removed = (lines.select("set", "key", "place").join(repeated, "set").where(F.struct("key", "place") != F.col("kept"))
                .groupBy("key").agg(F.collect_set("place").alias("removed")))
     places = F.split(F.col(text), "\n")
-    left = F.filter(places, lambda _, i: ~F.array_contains("removed", i))
+    left = _without_places(places, F.col("removed"))
     return (df.join(removed.withColumnRenamed("key", "removed_key"), F.col(key) == F.col("removed_key"), "left")
             .withColumns({"n_lines": F.coalesce(F.size(places), F.lit(0)), "n_removed": F.coalesce(F.size("removed"), F.lit(0)),
                           text: F.when(F.col("removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))})
