@@ -191,3 +191,11 @@ def test_short_lines_that_repeat_stay_once_and_blank_ones_always(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("own\n \n", 2), 3: ("\u3000\nlast", 1)}
+
+
+def test_a_line_with_one_changed_word_is_a_near_copy(spark):
+    line = "The old mill by the river still grinds corn for the village."
+    assert len(line) == 60
+    docs = spark.createDataFrame([(1, line), (2, line.replace("corn", "horn")), (3, line.replace("river still grinds corn", "forest never sold bread"))],
+                                 "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}

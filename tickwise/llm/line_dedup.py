@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import SpanHasher, code_points, mix64, prepare, sorted_distinct
-from tickwise.llm.set_links import connect_sets, similar_enough
+from tickwise.llm.arrow_text import SLICE_BYTES, SpanHasher, code_points, mix64, prepare, sorted_distinct, text_bytes
+from tickwise.llm.set_links import connect_sets
 from tickwise.session import fresh_folder
 
-SHINGLE_CHARS = 10
+SHINGLE_CHARS = 5        # one changed character in a line of 60 leaves a similarity of 0.84
 NOT_BLANK = r"[^\s\p{Z}]"
 PERCENT = 80             # least similarity, in hundredths
 BANDS, BAND_ROWS = 8, 3  # a pair at the least similarity shares a band with probability 0.997
@@ -54,14 +54,33 @@ class LineShingler:
         return out
 
 
-def _sizes_and_bitmaps(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each line, and for each class of shingles whether the line has an odd number.
+def _pieces(*columns: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and length of pieces of at most ``SKETCHED_LINES`` rows and, unless one row has more, ``SLICE_BYTES``."""
+    held, first = sum(text_bytes(c)[1] for c in columns), 0
+    while first < len(columns[0]):
+        end = int(np.searchsorted(held, held[first] + SLICE_BYTES, side="right")) - 1
+        end = min(max(end, first + 1), first + SKETCHED_LINES, len(columns[0]))
+        yield first, end - first
+        first = end
+
+
+def _distinct_shingles(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The distinct shingles of each line, in the order of the lines.
 
     One sort serves up to ``SKETCHED_LINES`` lines: the line's number takes the
     upper ten bits, 54 bits of the shingle the others.
     """
     line = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
-    found = sorted_distinct(line << np.uint64(54) | shingles >> np.uint64(10))
+    return sorted_distinct(line << np.uint64(54) | shingles >> np.uint64(10))
+
+
+def _per_line(found: np.ndarray, lines: int) -> np.ndarray:
+    return np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=lines)
+
+
+def _sizes_and_bitmaps(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each line, and for each class of shingles whether the line has an odd number."""
+    found = _distinct_shingles(shingles, first)
     line = (found >> np.uint64(54)).astype(np.int64)
     odd = np.bincount(line * BITMAP_BITS + (found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=(len(first) - 1) * BITMAP_BITS) & 1
     return np.bincount(line, minlength=len(first) - 1), np.packbits(odd.astype(np.uint8)).reshape(-1, BITMAP_BITS // 8)
@@ -78,8 +97,8 @@ def _sketches(distinct: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = LineShingler()
         for batch in batches:
-            for a in range(0, batch.num_rows, SKETCHED_LINES):
-                part = batch.slice(a, SKETCHED_LINES)
+            for a, n in _pieces(batch.column(1)):
+                part = batch.slice(a, n)
                 shingles, first = shingler(part.column(1).to_pylist())
                 bands = shingler.bands(shingles, first).view(np.int64)
                 sizes, bitmaps = _sizes_and_bitmaps(shingles, first)
@@ -102,11 +121,13 @@ def _verified(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, two: pa.Array) -> pa.Array:
-        shingler, out = LineShingler(), []
-        for a, b in zip(one.to_pylist(), two.to_pylist()):
-            shingles, first = shingler([a, b])
-            out.append(similar_enough(sorted_distinct(shingles[:first[1]]), sorted_distinct(shingles[first[1]:]), PERCENT))
-        return pa.array(out, pa.bool_())
+        shingler, out = LineShingler(), [np.zeros(0, bool)]
+        for a, n in _pieces(one, two):
+            found = [_distinct_shingles(*shingler(side.slice(a, n).to_pylist())) for side in (one, two)]
+            every = np.sort(np.concatenate(found))
+            both = _per_line(every[1:][every[1:] == every[:-1]], n)
+            out.append(100 * both >= PERCENT * (_per_line(every, n) - both))
+        return pa.array(np.concatenate(out))
 
     return (pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
             .where(similar("one", "two")).select("a", "b").checkpoint())
