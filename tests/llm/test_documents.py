@@ -199,3 +199,18 @@ def test_a_line_with_one_changed_word_is_a_near_copy(spark):
     docs = spark.createDataFrame([(1, line), (2, line.replace("corn", "horn")), (3, line.replace("river still grinds corn", "forest never sold bread"))],
                                  "doc_id long, text string")
     assert {r["doc_id"]: r["n_removed"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
+
+
+def test_passes_over_the_index_keep_every_row_apart(spark, monkeypatch):
+    rows = [(None, "the big old red house"), (None, "a green door"), (None, None), (4, "old red house and a green door"), (4, "the red house")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "old red house"), (2, "a green door"), (3, "red house")], "item_id long, text string")
+
+    def found():
+        return sorted((str(r["doc_id"]), r["n_words"], r["n_hit"], sorted(m["item"] for m in r["matches"]), sorted(r["near_items"]))
+                      for r in decontamination.find_contamination(docs, tests).collect())
+
+    whole = found()
+    assert len(whole) == len(rows)
+    monkeypatch.setattr(decontamination, "PHRASE_BLOCK", 1)
+    assert found() == whole

@@ -33,6 +33,7 @@ def index_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     ``docs`` are the keys, ``doc_words`` where each document's words start,
     ``terms`` the sorted 64-bit term hashes, ``term_postings`` where each
     term's positions start in ``positions`` (numbers packed as bytes).
+    ``shard`` numbers the rows.
     """
     kind = df.schema[key].dataType
     schema = T.StructType([T.StructField("docs", T.ArrayType(kind))]
@@ -52,7 +53,7 @@ def index_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 yield pa.RecordBatch.from_arrays([docs] + [pa.array([x.tobytes()], pa.binary()) for x in packed],
                                                  names=schema.names)
 
-    return df.select(key, text).mapInArrow(shards, schema)
+    return df.select(key, text).mapInArrow(shards, schema).withColumn("shard", F.monotonically_increasing_id())
 
 
 class Phrases:
@@ -123,20 +124,21 @@ class Shard:
 
 def search_index(index: DataFrame, tests: DataFrame, item: str = "item_id", text: str = "text",
                  window: int = WINDOW, slop: int = SLOP) -> DataFrame:
-    """Test phrases in every indexed document, one row per document.
+    """Test phrases in every indexed document, one row per document, also where keys repeat or are null.
 
     A phrase is ``window`` consecutive words of a test text (all its words if
     it has fewer; none if it has no words).  ``matches`` lists, for each item,
     the stretches of document words inside exact occurrences; ``n_hit`` counts
     the words in any of them; ``near_items`` are the items with a phrase whose
     words all lie within ``slop`` words more than its own length, in any order.
-    Test texts are searched for in blocks of bounded size, one pass each.
+    Test texts are searched for in blocks of bounded size, one pass each, so
+    ``index`` must be written down (``checkpoint``) for its numbers to hold.
     """
     spark = index.sparkSession
     key = index.schema["docs"].dataType.elementType
     name = tests.schema[item].dataType
     match = T.StructType([T.StructField("item", name), T.StructField("first", T.LongType()), T.StructField("end", T.LongType())])
-    schema = T.StructType([T.StructField("key", key), T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
+    schema = T.StructType([T.StructField("shard", T.LongType()), T.StructField("place", T.LongType()), T.StructField("key", key), T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
                            T.StructField("matches", T.ArrayType(match)), T.StructField("near_items", T.ArrayType(name))])
     hasher = WordHasher(SEPARATORS)
 
@@ -149,7 +151,7 @@ def search_index(index: DataFrame, tests: DataFrame, item: str = "item_id", text
             for batch in batches:
                 for row in batch.to_pylist():
                     shard = Shard(row["doc_words"], row["terms"], row["term_postings"], row["positions"])
-                    yield pa.RecordBatch.from_pylist(_found(row["docs"], shard, phrases, slop), schema=_arrow(schema))
+                    yield pa.RecordBatch.from_pylist(_found(row["shard"], row["docs"], shard, phrases, slop), schema=_arrow(schema))
 
         return index.mapInArrow(search, schema)
 
@@ -162,7 +164,7 @@ def search_index(index: DataFrame, tests: DataFrame, item: str = "item_id", text
             block, held = [], 0
     if block or found is None:
         last = one_pass(block)
-        return last if found is None else _joined(found.unionByName(last))
+        return last.drop("shard", "place") if found is None else _joined(found.unionByName(last))
     return _joined(found)
 
 
@@ -174,8 +176,8 @@ def _arrow(schema: T.StructType) -> pa.Schema:
 
 def _joined(found: DataFrame) -> DataFrame:
     """The passes over one index put together; words hit in more than one pass count once."""
-    merged = found.groupBy("key").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"),
+    merged = found.groupBy("shard", "place").agg(
+        F.any_value("key").alias("key"), F.any_value("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"),
         F.flatten(F.collect_list("near_items")).alias("near_items"))
     spans = F.array_sort(F.transform("matches", lambda m: F.struct(m["first"].alias("a"), m["end"].alias("b"))))
     start = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("to"))
@@ -185,10 +187,10 @@ def _joined(found: DataFrame) -> DataFrame:
     return merged.select("key", "n_words", hit.alias("n_hit"), "matches", "near_items")
 
 
-def _found(docs: list, shard: Shard, phrases: Phrases, slop: int) -> list[dict]:
+def _found(number: int, docs: list, shard: Shard, phrases: Phrases, slop: int) -> list[dict]:
     """The result rows of one shard."""
-    rows = [{"key": d, "n_words": n, "n_hit": 0, "matches": [], "near_items": []}
-            for d, n in zip(docs, np.diff(shard.doc_words).tolist())]
+    rows = [{"shard": number, "place": i, "key": d, "n_words": n, "n_hit": 0, "matches": [], "near_items": []}
+            for i, (d, n) in enumerate(zip(docs, np.diff(shard.doc_words).tolist()))]
     hit = np.zeros(int(shard.doc_words[-1]) + 1, np.int64)
     near_pairs, spans = [], []
     for owner, words in phrases.groups:
