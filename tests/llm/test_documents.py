@@ -214,3 +214,17 @@ def test_passes_over_the_index_keep_every_row_apart(spark, monkeypatch):
     assert len(whole) == len(rows)
     monkeypatch.setattr(decontamination, "PHRASE_BLOCK", 1)
     assert found() == whole
+
+
+def test_documents_without_an_id_are_filtered_too(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    copied, near, leaked, own = (prose(rng, 60) for _ in range(4))
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(7, copied), (None, copied), (3, copied), (9, near), (None, near + " end"), (None, leaked), (5, own), (5, prose(rng, 50)), (None, "...")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    assert {(r["doc_id"], r["text"]) for r in docs.collect()} == {rows[i] for i in (2, 3, 6, 7)}
