@@ -228,3 +228,17 @@ def test_documents_without_an_id_are_filtered_too(spark, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
         docs = spark.read.parquet(f"{tmp_path}/{number}")
     assert {(r["doc_id"], r["text"]) for r in docs.collect()} == {rows[i] for i in (2, 3, 6, 7)}
+
+
+def test_languages_of_several_scripts_are_told_apart(spark):
+    rng = random.Random(4)
+    # Made-up languages: two share each script and differ in the letters that they use most.
+    letters = {"en": "etaoinshrdlu", "fi": "aitneslokuäm", "ru": "оеаинтсрвлкм", "uk": "іїєґанотиврс", "el": "αοιετσνηυρπκ",
+               "ar": "اليمونترب", "fa": "پچژگکیادرن", "zh": "的一是不了人我在有他这中大来上国", "ja": "のにはをたがでてとしれさ日本語人"}
+    text = lambda name, n: "".join(rng.choice(letters[name]) + " " * (rng.random() < 0.2) for _ in range(n))
+    rows = [(i, text(name, 230), name) for i, name in enumerate(list(letters) * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language_id.sample_languages(docs.where("doc_id < 120"))
+    asked = docs.where("doc_id >= 120")
+    found = asked.select("lang", language_id.identify_language(asked, samples)["lang"].alias("found")).collect()
+    assert [r["found"] for r in found] == [r["lang"] for r in found]

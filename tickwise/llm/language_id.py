@@ -19,7 +19,6 @@ from tickwise.llm.arrow_text import LETTER, character_classes, code_points, prep
 
 SAMPLES = 128            # labelled texts that each language learns from
 SAMPLE_CHARS = 240       # characters taken from each
-ALPHABET = 48            # characters told apart; the rest count as one
 SEGMENT = 1000           # characters parsed at a stretch
 UNKNOWN = "und"
 BATCH_CHARS = 1 << 20
@@ -45,57 +44,97 @@ def sample_languages(df: DataFrame, text: str = "text", lang: str = "lang",
     return {name: "\n".join(parts) for name, parts in texts.items()}
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions (state x symbol, -1 for none) of the automaton of all substrings."""
-    rows, link, length = [[-1] * width], [-1], [0]
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of each state (symbol to state) of the automaton of all substrings."""
+    steps: list[dict[int, int]] = [{}]
+    link, length = [-1], [0]
     last = 0
     for c in symbols:
-        new = len(rows)
-        rows.append([-1] * width)
+        new = len(steps)
+        steps.append({})
         link.append(0)
         length.append(length[last] + 1)
         p = last
-        while p >= 0 and rows[p][c] < 0:
-            rows[p][c] = new
+        while p >= 0 and c not in steps[p]:
+            steps[p][c] = new
             p = link[p]
         if p >= 0:
-            q = rows[p][c]
+            q = steps[p][c]
             if length[q] == length[p] + 1:
                 link[new] = q
             else:
-                copy = len(rows)
-                rows.append(rows[q][:])
+                copy = len(steps)
+                steps.append(steps[q].copy())
                 link.append(link[q])
                 length.append(length[p] + 1)
-                while p >= 0 and rows[p][c] == q:
-                    rows[p][c] = copy
+                while p >= 0 and steps[p].get(c) == q:
+                    steps[p][c] = copy
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    return np.array(rows, np.int64)
+    return steps
+
+
+def pack_transitions(steps: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All transitions in one table without a cell for each state and symbol.
+
+    Each state has an offset of its own; its step by a symbol stands at offset
+    plus symbol, where ``owner`` holds the offset again and ``target`` the
+    offset of the next state.
+    """
+    taken, used, offset = bytearray(3 * width), bytearray(3 * width), [0] * len(steps)
+    slot, single = width, False
+    for state in sorted(range(len(steps)), key=lambda i: -len(steps[i])):
+        symbols = list(steps[state]) or [0]
+        if len(symbols) == 1 and not single:     # these fill the gaps that the others left
+            slot, single = width, True
+        first = symbols[0]
+        while used[slot - first] or any(taken[slot - first + c] for c in symbols):
+            slot = taken.find(0, slot + 1)
+            if slot + 2 * width > len(taken):
+                taken.extend(bytes(len(taken)))
+                used.extend(bytes(len(used)))
+        offset[state] = slot - first
+        used[slot - first] = 1
+        for c in steps[state]:
+            taken[slot - first + c] = 1
+    owner, target = np.full(len(taken) + width, -1, np.int32), np.zeros(len(taken) + width, np.int32)
+    for state, own in enumerate(steps):
+        for c, to in own.items():
+            owner[offset[state] + c] = offset[state]
+            target[offset[state] + c] = offset[to]
+    return np.array(offset, np.int32), owner, target
 
 
 class CrossParser:
-    """Suffix automata of several languages, parsed in step over many texts."""
+    """Suffix automata of several languages, parsed in step over many texts.
+
+    Every character of the samples is a symbol of its own; all others are
+    symbol 0, which no automaton knows.
+    """
 
     def __init__(self, texts: dict[str, str]):
         self.names = sorted(texts)
-        every = "".join(texts.values()).lower()
-        common = sorted(set(every), key=lambda c: (-every.count(c), c))[:ALPHABET - 1]
-        self.symbol = np.zeros(0x110000, np.uint8)
-        self.symbol[[ord(c) for c in common]] = np.arange(1, len(common) + 1)
-        self.roots, self.weight, tables, base = [], [], [], 0
-        for name in self.names:
+        every = np.unique(code_points("".join(texts.values()).lower()))
+        self.symbol = np.zeros(0x110000, np.int32)
+        self.symbol[every] = np.arange(1, len(every) + 1)
+        width = len(every) + 1
+        self.roots, self.weight, owners, targets, base = [], [], [], [], 0
+        # Where a phrase ends, the next one begins with the same character.
+        self.restart = np.zeros((len(self.names), width), np.int32)
+        for k, name in enumerate(self.names):
             symbols = self.symbol[code_points(texts[name].lower())]
-            steps = suffix_automaton(symbols.tolist(), ALPHABET)
-            # Where a phrase ends, the next one begins with the same character; the lowest bit counts the phrase.
-            restart = np.maximum(steps[0], 0)
-            table = np.where(steps >= 0, (steps * ALPHABET + base) * 2, (restart * ALPHABET + base) * 2 + 1)
-            tables.append(table.astype(np.int32).ravel())
-            self.roots.append(base)
+            steps = suffix_automaton(symbols.tolist())
+            offset, owner, target = pack_transitions(steps, width)
+            self.restart[k] = offset[0] + base
+            for c, to in steps[0].items():
+                self.restart[k, c] = offset[to] + base
+            owners.append(np.where(owner >= 0, owner + base, -1))
+            targets.append(target + base)
+            self.roots.append(offset[0] + base)
             self.weight.append(np.log2(len(symbols) + 2))
-            base += steps.size
-        self.table = np.concatenate(tables)
+            base += len(owner)
+        self.owner, self.target = np.concatenate(owners).astype(np.int32), np.concatenate(targets).astype(np.int32)
         self.roots, self.weight = np.array(self.roots, np.int32), np.array(self.weight)
 
     def phrases(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -117,9 +156,11 @@ class CrossParser:
         for k, n in enumerate(active.tolist()):
             if not n:
                 break
-            step = self.table[state[:, :n] + symbols[begin[:n] + k]]
-            ended[:, :n] += step & 1
-            state[:, :n] = step >> 1
+            symbol = symbols[begin[:n] + k]
+            at = state[:, :n] + symbol
+            known = self.owner[at] == state[:, :n]
+            ended[:, :n] += ~known
+            state[:, :n] = np.where(known, self.target[at], self.restart[:, symbol])
         total = np.zeros((len(self.names), len(length)))
         for k in range(len(self.names)):
             total[k] = np.bincount(row, ended[k], len(length))
