@@ -242,3 +242,11 @@ def test_languages_of_several_scripts_are_told_apart(spark):
     asked = docs.where("doc_id >= 120")
     found = asked.select("lang", language_id.identify_language(asked, samples)["lang"].alias("found")).collect()
     assert [r["found"] for r in found] == [r["lang"] for r in found]
+
+
+def test_word_counts_have_no_upper_limit(spark):
+    ship_package(spark)
+    word, seen = (5).to_bytes(8, "little"), (3_000_000_000).to_bytes(4, "little")
+    chunks = spark.createDataFrame([(i, bytearray(word), bytearray(seen)) for i in range(3)], "chunk long, vocabulary binary, seen binary")
+    counted = maxent_lm.count_words(chunks).where("chunk is not null").collect()
+    assert [int.from_bytes(r["counts"], "little") for r in counted] == [9_000_000_000] * 3

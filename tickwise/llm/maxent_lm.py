@@ -101,8 +101,7 @@ def count_words(chunks: DataFrame) -> DataFrame:
         distinct, place = np.unique(np.concatenate(words), return_inverse=True)
         total = np.bincount(place, seen, len(distinct)).astype(np.int64)
         ends = np.cumsum([len(w) for w in words])
-        counts = [c.astype(np.uint32).tobytes() if c.max() < 1 << 32 else np.minimum(c, (1 << 32) - 1).astype(np.uint32).tobytes()
-                  for c in np.split(total[place], ends[:-1])]
+        counts = [c.tobytes() for c in np.split(total[place], ends[:-1])]
         top = np.lexsort((distinct, -total))[:WIDTH * (WIDTH - 1)]
         part = table["part"][0].as_py()
         return pa.table({
@@ -290,7 +289,7 @@ def score_documents(df: DataFrame, train: str, key: str = "doc_id", text: str =
                 row = {name: batch.column(name)[i].as_py() for name in ("keys", "rows", "vocabulary", "tokens", "counts")}
                 rows = np.frombuffer(row["rows"], np.uint32).astype(np.int64)
                 index = np.frombuffer(row["tokens"], np.uint32)
-                counts = np.frombuffer(b"".join(row["counts"]), np.uint32)[index].astype(np.float64)
+                counts = np.frombuffer(b"".join(row["counts"]), np.int64)[index].astype(np.float64)
                 first = np.zeros(len(index), bool)
                 first[rows[:-1]] = True
                 value = model.log10(np.frombuffer(row["vocabulary"], np.uint64)[index], counts, first)
