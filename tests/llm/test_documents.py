@@ -250,3 +250,11 @@ def test_word_counts_have_no_upper_limit(spark):
     chunks = spark.createDataFrame([(i, bytearray(word), bytearray(seen)) for i in range(3)], "chunk long, vocabulary binary, seen binary")
     counted = maxent_lm.count_words(chunks).where("chunk is not null").collect()
     assert [int.from_bytes(r["counts"], "little") for r in counted] == [9_000_000_000] * 3
+
+
+def test_every_part_of_a_long_text_is_learned_from(spark):
+    parts = [" ".join(f"{c}{i}" for c in "abcd") for i in range(12)]
+    rows = [(0, " ".join(" ".join([p] * 2500) for p in parts), True)] + [(i + 1, " ".join([p] * 50), False) for i, p in enumerate(parts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    found = maxent_lm.score_documents(docs, "train").where("doc_id > 0").collect()
+    assert all(r["score"] > 0.7 * r["base_score"] for r in found), [r["score"] / r["base_score"] for r in found]

@@ -4,7 +4,8 @@ Word counts cover the whole corpus.  The most frequent words form classes of
 their own; all others share one class, inside which a smoothed count decides.
 The class, and the word inside it, are drawn from two softmaxes over hashed
 n-gram and skip features.  Their weights are learned by local gradient steps
-on samples of every part of the corpus, averaged after each round.
+over all training tokens, a part of each chunk in each round, and averaged
+after the round.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ WIDTH = 32               # classes, and words in each class
 ROWS = 4096              # hashed features of the class model
 WORD_ROWS = 8192         # hashed features of the word model
 ROUNDS = 3
-SAMPLE_TOKENS = 16_384   # tokens of each 4 MB of text that weights are learned from
+STRETCH = 1 << 15        # tokens whose features are held at once
 RANGE_ROWS = 500_000     # word counts looked up in one group
 STEP = 0.25              # size of a gradient step
 SMOOTHING = 0.1
@@ -41,7 +42,7 @@ def chunk_corpus(df: DataFrame, key: str, text: str, train: str) -> DataFrame:
 
     ``vocabulary`` holds a chunk's distinct token hashes in order, ``seen``
     how often its training texts have each, ``tokens`` the texts as indexes
-    into it; ``sample`` is a stretch of training tokens.
+    into it; ``learn`` marks the training texts.
     """
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE)
@@ -57,18 +58,15 @@ def chunk_corpus(df: DataFrame, key: str, text: str, train: str) -> DataFrame:
                 learn = batch.column(2).slice(a, b - a).fill_null(False).to_numpy(zero_copy_only=False)
                 taught = np.repeat(learn, np.diff(rows))
                 seen = np.bincount(index[taught], minlength=len(vocabulary))
-                own = tokens[taught]
-                first = int(mix64(own[:1]).sum() % np.uint64(max(len(own) - SAMPLE_TOKENS, 1))) if len(own) else 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([uuid.uuid4().int >> 65], pa.int64()),
                      pa.array([batch.column(0).slice(a, b - a).to_pylist()], pa.list_(pa.int64())),
-                     *_bytes(rows.astype(np.uint32), vocabulary, seen.astype(np.uint32), index.astype(np.uint32),
-                             own[first:first + SAMPLE_TOKENS])],
-                    ["chunk", "keys", "rows", "vocabulary", "seen", "tokens", "sample"])
+                     *_bytes(rows.astype(np.uint32), vocabulary, seen.astype(np.uint32), index.astype(np.uint32), learn)],
+                    ["chunk", "keys", "rows", "vocabulary", "seen", "tokens", "learn"])
 
     path = fresh_folder(df.sparkSession, "tokens") + "/chunks"
     (df.select(F.col(key).cast("long"), text, train)
-     .mapInArrow(chunks, "chunk long, keys array<long>, rows binary, vocabulary binary, seen binary, tokens binary, sample binary")
+     .mapInArrow(chunks, "chunk long, keys array<long>, rows binary, vocabulary binary, seen binary, tokens binary, learn binary")
      .write.parquet(path))
     return df.sparkSession.read.parquet(path)
 
@@ -172,8 +170,13 @@ class Model:
         return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
 
     def learn(self, number: np.ndarray, first: np.ndarray, size: np.ndarray, batch: int = 1024) -> None:
-        """Gradient steps over a stretch of tokens; ``size`` gathers each row's squared gradients."""
-        features = self.features(number, first)
+        """Gradient steps over all of the tokens; ``size`` gathers each row's squared gradients."""
+        for a in range(0, len(number), STRETCH):
+            low = max(a - batch, 0)      # context reaches back over the cut
+            features = self.features(number[low:a + STRETCH], first[low:a + STRETCH])[:, a - low:]
+            self._learn(features, number[a:a + STRETCH], size, batch)
+
+    def _learn(self, features: np.ndarray, number: np.ndarray, size: np.ndarray, batch: int) -> None:
         kind, word = number // WIDTH, number % WIDTH
         for a in range(0, len(number), batch):
             part = slice(a, a + batch)
@@ -213,24 +216,28 @@ class Model:
 
 
 def train_model(chunks: DataFrame, counted: DataFrame) -> Model:
-    """Learn the weights from every chunk's sample: local steps in each task, then the average."""
+    """Learn the weights from every training token once: local steps in each task, then the average."""
     spark = chunks.sparkSession
     totals = counted.where("chunk is null").agg(F.sum("tokens"), F.sum("words")).head()
     top = (counted.where("chunk is null").select("top", "counts").mapInArrow(_unpacked, "word long, n long")
            .orderBy(F.desc("n"), "word").where("n > 0").limit(WIDTH * (WIDTH - 1)).toArrow())
     model = Model(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), totals[0] or 0, totals[1] or 0)
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         shared = spark.sparkContext.broadcast(model)
 
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
             local, size, steps = None, np.zeros(ROWS + WORD_ROWS, np.float32), 0
             for batch in batches:
-                for sample in batch.column(0).to_pylist():
-                    if sample:
+                for i in range(batch.num_rows):
+                    rows, vocabulary, index, taught = (np.frombuffer(batch.column(k)[i].as_py(), kind)
+                                                       for k, kind in enumerate((np.uint32, np.uint64, np.uint32, bool)))
+                    index = index[np.repeat(taught, np.diff(rows))]
+                    part = slice(len(index) * turn // ROUNDS, len(index) * (turn + 1) // ROUNDS)
+                    if part.stop > part.start:
                         if local is None:
                             local = Model.__new__(Model)
                             local.__dict__.update(shared.value.__dict__, weights=shared.value.weights.copy())
-                        tokens = np.frombuffer(sample, np.uint64)
+                        tokens = vocabulary[index[part]]
                         first = np.concatenate([[True], tokens[:-1] == END])
                         local.learn(local.numbers(tokens), first, size)
                         steps += len(tokens)
@@ -249,7 +256,7 @@ def train_model(chunks: DataFrame, counted: DataFrame) -> Model:
                              "steps": pa.array([sum(table["steps"].to_pylist())]), "total": _bytes(total)[0]})
 
         schema = "block long, salt long, steps double, total binary"
-        summed = chunks.select("sample").mapInArrow(learn, schema).groupBy("block", "salt").applyInArrow(add, schema)
+        summed = chunks.select("rows", "vocabulary", "tokens", "learn").mapInArrow(learn, schema).groupBy("block", "salt").applyInArrow(add, schema)
         weights = model.weights.copy()
         for row in summed.groupBy("block").applyInArrow(add, schema).collect():
             weights[row["block"]:row["block"] + 1024] = np.frombuffer(row["total"], np.float32).reshape(1024, WIDTH) / row["steps"]
