@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, exact_dedup, html_text, language_id, line_dedup, maxent_lm, ngram_join, sentencepiece_bpe, token_counts, url_filter
+from tickwise.llm import (decontamination, exact_dedup, html_text, hyper_minhash, language_id, line_dedup, maxent_lm, ngram_join,
+                          prefix_trie, ranked_search, sentencepiece_bpe, token_counts, url_filter)
 from tickwise.llm.arrow_text import prepare
 
 
@@ -96,3 +97,23 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines that the corpus already has elsewhere."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def trie_nodes(turns: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Every shared prefix of the conversations, with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.build_trie(turns, members)
+    listed = F.coalesce("members", F.lit(""))
+    return (nodes.join(prefix_trie.listed_members(ends), ["conv_id", "depth"], "left")
+            .withColumn("ends_sha256", F.sha2(listed, 256)).drop("members"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of near copies and whether it is the one that stays."""
+    found = hyper_minhash.group_near_copies(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = ranked_search.index_documents(_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, _table(spark, data_dir, "benchmark"))
