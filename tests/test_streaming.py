@@ -10,6 +10,10 @@ from compare import assert_frames_match
 from tickwise.plans import bar_queries as bq
 from tickwise.plans import feature_queries as fq
 from tickwise.plans import tables
+from tickwise.operators.saved_forests import forest_scores, forests_before
+from tickwise.sources.bars import table_path
+from tickwise.sources.bucketed import bucket_folders
+from tickwise.sources.ingest import ingest_bars, merge_into_store, read_store
 from tickwise.sources.versioned import read_latest
 from tickwise.streaming import jobs
 
@@ -60,7 +64,7 @@ def test_store_merge_stream_matches_batch(spark, odd_dir, landing):
     inbox = os.path.join(run, "inbox")
     _land(list(reversed(folders)), len(folders), inbox)
     jobs.start_store_merge(spark, inbox, f"{run}/store", f"{run}/ckpt", max_files=1).awaitTermination()
-    got = read_latest(spark, f"{run}/store").toPandas()
+    got = read_store(spark, f"{run}/store").toPandas()
     assert_frames_match(got, bq.bar_store_merge(spark, odd_dir).toPandas(), ["symbol", "ts"])
 
 
@@ -94,7 +98,7 @@ def test_store_merge_stream_restart_matches_batch(spark, odd_dir, landing):
     jobs.start_store_merge(spark, *args, max_files=1).awaitTermination()
     _land(folders, len(folders), inbox)
     jobs.start_store_merge(spark, *args, max_files=2).awaitTermination()
-    got = read_latest(spark, f"{run}/store").toPandas()
+    got = read_store(spark, f"{run}/store").toPandas()
     assert_frames_match(got, bq.bar_store_merge(spark, odd_dir).toPandas(), ["symbol", "ts"])
 
 
@@ -129,3 +133,47 @@ def test_a_first_delivery_months_late_is_kept(spark, odd_dir, landing):
             os.link(f"{run}/late/{name}", f"{inbox}/{name}")
     jobs.start_bar_ingest(spark, *args).awaitTermination()
     assert jobs.read_clean(spark, f"{run}/clean").count() == before + 1
+
+
+def test_scores_stream_matches_batch_after_a_restart(spark, odd_dir, landing):
+    """Shuffled files with repeats, scored by the same forests as the whole table at once."""
+    root, folders = landing
+    run = tempfile.mkdtemp(prefix="tickwise-scores-")
+    inbox = os.path.join(run, "inbox")
+    feats = tables.merged_features(tables.bars(spark, odd_dir)).cache()
+    forests = forests_before(feats).cache()
+    _land(list(reversed(folders)), 2, inbox)
+    args = (inbox, forests, f"{run}/store", f"{run}/scores", f"{run}/ckpt")
+    jobs.start_forest_scores(spark, *args).awaitTermination()
+    early = jobs.read_scores(spark, f"{run}/scores").count()
+    _land(list(reversed(folders)), len(folders), inbox)
+    jobs.start_forest_scores(spark, *args, max_files=2).awaitTermination()
+    want = forest_scores(feats, forests).toPandas()
+    assert 0 < early < len(want)
+    assert_frames_match(jobs.read_scores(spark, f"{run}/scores").toPandas(), want, ["symbol", "ts"])
+
+
+def test_an_update_leaves_other_buckets_alone(spark, odd_dir):
+    run = tempfile.mkdtemp(prefix="tickwise-buckets-")
+    bars = tables.bars(spark, odd_dir)
+    merge_into_store(bars, run)
+    before = bucket_folders(spark, run)
+    symbol = bars.select("symbol").orderBy("symbol").first()[0]
+    late = (bars.where(F.col("symbol") == symbol).limit(1)
+            .withColumns({"request_id": F.lit(-5).cast("long"), "received_at": F.lit("2001-01-01").cast("timestamp")}))
+    touched = merge_into_store(late, run)
+    after = bucket_folders(spark, run)
+    assert len(touched) == 1 and {b for b in before if before[b] != after[b]} == set(touched)
+    want = bq.store_merge(bars.unionByName(late)).toPandas()
+    for _ in range(2):
+        assert_frames_match(read_store(spark, run).toPandas(), want, ["symbol", "ts"])
+        merge_into_store(late.unionByName(late), run)
+
+
+def test_batch_ingest_writes_both_tables_and_reruns_the_same(spark, odd_dir):
+    run = tempfile.mkdtemp(prefix="tickwise-ingest-batch-")
+    for _ in range(2):
+        clean, quarantine = ingest_bars(spark, table_path(odd_dir, "price_bars"), f"{run}/clean", f"{run}/quarantine")
+        assert_frames_match(spark.read.parquet(clean).toPandas(), bq.bar_ingest(spark, odd_dir).toPandas(), ["request_id", "ts"])
+        assert_frames_match(spark.read.parquet(quarantine).toPandas(), bq.bar_quarantine(spark, odd_dir).toPandas(), ["request_id", "ts"])
+    assert len(os.listdir(f"{run}/clean")) == 2

@@ -27,6 +27,7 @@ from tickwise.functions.windows import (
     rolling_sum,
     series_window,
 )
+from tickwise.sources.bars import partition_series
 
 RETURN_PERIODS = (1, 2, 5, 10, 20)
 SUMMED_RETURN_PERIODS = (5, 10)
@@ -155,3 +156,12 @@ def feature_table(series: DataFrame, by: Sequence[str] = ("request_id",), ts: st
     """Series keys, bar columns and all feature columns, in table order."""
     keys = list(by) + [c for c in ("symbol",) if c in series.columns and c not in by]
     return add_features(series.select(*keys, ts, *BAR_COLUMNS), by, ts)
+
+
+def store_features(store: DataFrame) -> DataFrame:
+    """The features of every symbol over its merged store, with the date of the next store row as ``next_ts``.
+
+    ``store`` holds one row per ``(symbol, ts)``.
+    """
+    series = partition_series(store.select("symbol", "ts", *BAR_COLUMNS), ["symbol"])
+    return add_features(series.withColumn("next_ts", F.lead("ts").over(series_window(["symbol"]))), ["symbol"])

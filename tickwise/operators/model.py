@@ -1,20 +1,21 @@
-"""Direction models: one forest per download, or one pooled MLlib forest.
+"""Direction models: one forest per series, or one pooled MLlib forest.
 
-Per-download models: the training rows are grouped by ``request_id`` and each
-group trains its own forest in an ``applyInPandas`` task (see
-``tickwise.functions.forest``).  A group is one download's complete rows,
-bounded by its lookback period.  One pass returns, in long form, the test
-rows' probabilities, the five expanding-fold accuracies and the feature
-importances; callers split them by ``kind``.  Seeds are fixed, so a task that
-is run again after a lost executor returns the same rows.
+Per-series models: the training rows are grouped by the series key (one
+download, one symbol, one symbol and period) and each group trains its own
+forest in an ``applyInPandas`` task (see ``tickwise.functions.forest``).  A
+group is one series' complete rows, bounded by its calendar.  One pass
+returns, in long form, the test rows' probabilities, the five expanding-fold
+accuracies and the feature importances; callers split them by ``kind``.  Seeds
+are fixed, so a task that is run again after a lost executor returns the same
+rows.
 
 Pooled model: ``RandomForestClassifier`` from MLlib on the train rows of all
-series, which scales with rows rather than with downloads.
+series, which scales with rows rather than with series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,16 +27,16 @@ from tickwise.functions.forest import fit_forest, predict_proba
 from tickwise.operators.dataset import DEFAULT_FOLDS
 from tickwise.operators.features import MODEL_INPUTS
 from tickwise.session import ship_package
-from tickwise.sources.bars import estimated_bytes
+from tickwise.sources.bars import UNKNOWN_BYTES, estimated_bytes, series_partitions
 
 SEED = 42
 DEFAULT_TREES = 100
 DEFAULT_DEPTH = 10
 POOLED_PARTITION_BYTES = 64 * 1024 * 1024
+POOLED_NODE_MEMORY_MB = 1024                  # of the tree nodes split in one pass; more memory, fewer passes
+TRAINING_PARTITION_BYTES = 4 * 1024 * 1024    # of rows to learn from: some 20 forests of a few years each
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("request_id", T.LongType()),
+RESULT_FIELDS = [
     T.StructField("ts", T.TimestampNTZType()),
     T.StructField("target", T.IntegerType()),
     T.StructField("probability", T.DoubleType()),
@@ -46,14 +47,37 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("accuracy", T.DoubleType()),
     T.StructField("feature", T.StringType()),
     T.StructField("importance", T.DoubleType()),
-])
+]
+
+
+def training_partitions(rows: DataFrame) -> int:
+    """Tasks to train forests in: as many as the size of the data asks for, and four per core at least.
+
+    Training costs far more CPU per byte than other work.  ``rows`` should
+    come straight from stored or windowed series; the size of a join is not
+    known beforehand, so callers pass the count that they found before it.
+    """
+    return max(4 * rows.sparkSession.sparkContext.defaultParallelism, series_partitions(rows, TRAINING_PARTITION_BYTES))
+
+
+def apply_per_series(rows: DataFrame, by: Sequence[str], columns: Sequence[str], work: Callable[[pd.DataFrame], pd.DataFrame],
+                     schema: T.StructType, partitions: int | None = None) -> DataFrame:
+    """Hand each series, in time order, to ``work`` in a task; a series never splits across tasks."""
+    ship_package(rows.sparkSession)
+    spread = rows.select(*by, *columns).repartition(partitions or training_partitions(rows), *by)
+    return spread.groupBy(*by).applyInPandas(lambda pdf: work(pdf.sort_values("ts", kind="mergesort")), schema)
+
+
+def series_schema(rows: DataFrame, by: Sequence[str], fields: Sequence[T.StructField]) -> T.StructType:
+    """The series key as ``rows`` has it, then ``fields``."""
+    return T.StructType([T.StructField(c, rows.schema[c].dataType) for c in by] + list(fields))
 
 
 class _Rows:
     """Column lists of the long result, filled kind by kind."""
 
-    def __init__(self) -> None:
-        self.data: dict[str, list] = {f: [] for f in RESULT_SCHEMA.fieldNames()}
+    def __init__(self, fields: Sequence[str]) -> None:
+        self.data: dict[str, list] = {f: [] for f in fields}
 
     def add(self, kind: str, n: int, **cols) -> None:
         for field, values in self.data.items():
@@ -66,28 +90,31 @@ class _Rows:
         return pd.DataFrame({f: pd.Series(v, dtype=object) for f, v in self.data.items()})
 
 
-def _fit_group(pdf: pd.DataFrame, inputs: Sequence[str], folds: int, with_cv: bool,
-               with_importance: bool, min_train_rows: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("ts", kind="mergesort")
-    rid = int(pdf["request_id"].iloc[0])
+def _fit_group(pdf: pd.DataFrame, by: Sequence[str], fields: Sequence[str], inputs: Sequence[str], folds: int, with_cv: bool,
+               with_test: bool, with_importance: bool, min_train_rows: int) -> pd.DataFrame:
+    keys = {c: pdf[c].iloc[0] for c in by}
     trees = int(pdf["n_estimators"].iloc[0])
     depth = int(pdf["max_depth"].iloc[0])
     X = pdf[list(inputs)].to_numpy(dtype=float)
     y = pdf["target"].to_numpy(dtype=int)
     train = (pdf["split"] == "train").to_numpy()
     m = int(train.sum())
-    out = _Rows()
+    out = _Rows(fields)
+
+    def add(kind: str, n: int, **cols) -> None:
+        out.add(kind, n, **{c: [v] * n for c, v in keys.items()}, **cols)
+
     if m < min_train_rows:
         return out.frame()
-    forest = fit_forest(X[train], y[train], trees, depth, SEED)
-    p = predict_proba(forest, X[~train])
-    test = pdf.loc[~train]
-    out.add("prediction", len(test), request_id=[rid] * len(test), ts=list(test["ts"]),
-            target=[int(v) for v in y[~train]], probability=[float(v) for v in p],
-            predicted=[int(v) for v in (p > 0.5)])
+    if with_test or with_importance:
+        forest = fit_forest(X[train], y[train], trees, depth, SEED)
+    if with_test:
+        p = predict_proba(forest, X[~train])
+        test = pdf.loc[~train]
+        add("prediction", len(test), ts=list(test["ts"]), target=[int(v) for v in y[~train]],
+            probability=[float(v) for v in p], predicted=[int(v) for v in (p > 0.5)])
     if with_importance:
-        out.add("importance", len(inputs), request_id=[rid] * len(inputs), feature=list(inputs),
-                importance=[float(v) for v in forest.importances])
+        add("importance", len(inputs), feature=list(inputs), importance=[float(v) for v in forest.importances])
     size = m // (folds + 1)
     if with_cv and size:
         accs, trains = [], []
@@ -97,50 +124,71 @@ def _fit_group(pdf: pd.DataFrame, inputs: Sequence[str], folds: int, with_cv: bo
             fp = predict_proba(fold_model, X[first:first + size])
             accs.append(float(((fp > 0.5).astype(int) == y[first:first + size]).mean()))
             trains.append(first)
-        out.add("fold", folds, request_id=[rid] * folds, fold=list(range(folds)), train_rows=trains,
-                test_rows=[size] * folds, accuracy=accs)
+        add("fold", folds, fold=list(range(folds)), train_rows=trains, test_rows=[size] * folds, accuracy=accs)
     return out.frame()
 
 
 def fit_series_forests(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, folds: int = DEFAULT_FOLDS,
-                       with_cv: bool = True, with_importance: bool = True,
-                       min_train_rows: int = 1) -> DataFrame:
-    """Train one forest per download on its train rows and score its test rows.
-
-    Training costs CPU per download rather than bytes, so the rows are spread
-    over at least four tasks per core before grouping; a download never
-    splits across tasks.
-
-    ``rows`` holds ``request_id``, ``ts``, the inputs, ``target``, ``split``
-    ('train'/'test'), ``n_estimators`` and ``max_depth``.  Downloads with fewer
-    than ``min_train_rows`` train rows give nothing, and those with at most
-    ``folds`` have no folds.  Returns rows
-    of ``RESULT_SCHEMA``: kind 'prediction', 'fold' or 'importance'.
+                       with_cv: bool = True, with_importance: bool = True, min_train_rows: int = 1,
+                       by: Sequence[str] = ("request_id",), with_test: bool = True, partitions: int | None = None) -> DataFrame:
+    """Train one forest per series on its train rows and score its test rows.
+
+    ``rows`` holds the series key ``by``, ``ts``, the inputs, ``target``,
+    ``split`` ('train'/'test'), ``n_estimators`` and ``max_depth``.  Series
+    with fewer than ``min_train_rows`` train rows give nothing, and those with
+    at most ``folds`` have no folds.  Returns rows of one ``kind`` each,
+    'prediction', 'fold' or 'importance', with the columns of that kind filled.
     """
-    cols = ["request_id", "ts", *inputs, "target", "split", "n_estimators", "max_depth"]
+    schema = series_schema(rows, by, [T.StructField("kind", T.StringType()), *RESULT_FIELDS])
+    by, names = list(by), schema.fieldNames()
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(pdf, inputs, folds, with_cv, with_importance, max(min_train_rows, 1))
+        return _fit_group(pdf, by, names, inputs, folds, with_cv, with_test, with_importance, max(min_train_rows, 1))
+
+    columns = [c for c in ("ts", *inputs, "target", "split", "n_estimators", "max_depth") if c not in by]
+    return apply_per_series(rows, by, columns, fit, schema, partitions)
+
+
+def walk_forward_forests(rows: DataFrame, by: Sequence[str] = ("symbol",), step: str = "year", inputs: Sequence[str] = MODEL_INPUTS,
+                         trees: int = DEFAULT_TREES, depth: int = DEFAULT_DEPTH, keep: Sequence[str] = (),
+                         partitions: int | None = None) -> DataFrame:
+    """Score every step of a series with a forest that has learned from all earlier steps only.
+
+    Each series is held once by one task, which trains on its growing start;
+    no row is copied into later steps.  The first step has nothing to learn
+    from and is not scored.  Columns in ``keep`` are handed through.
+    """
+    by = list(by)
+    schema = series_schema(rows, by, [T.StructField("ts", T.TimestampNTZType()), T.StructField(step, T.IntegerType()),
+                                      *[rows.schema[c] for c in keep],
+                                      T.StructField("train_rows", T.LongType()), T.StructField("target", T.IntegerType()),
+                                      T.StructField("probability", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        X, y, at = pdf[list(inputs)].to_numpy(dtype=float), pdf["target"].to_numpy(dtype=int), pdf[step].to_numpy(dtype=int)
+        parts = [pdf.iloc[:0].assign(train_rows=0, probability=0.0)]
+        for value in np.unique(at)[1:].tolist():
+            first, end = np.searchsorted(at, [value, value + 1])
+            forest = fit_forest(X[:first], y[:first], trees, depth, SEED)
+            parts.append(pdf.iloc[first:end].assign(train_rows=first, probability=predict_proba(forest, X[first:end])))
+        out = pd.concat(parts) if len(parts) > 1 else parts[0]
+        return out.assign(predicted=(out["probability"] > 0.5).astype(int))[schema.fieldNames()]
 
-    spark = rows.sparkSession
-    ship_package(spark)
-    tasks = 4 * spark.sparkContext.defaultParallelism
-    spread = rows.select(*cols).repartition(tasks, "request_id")
-    return spread.groupBy("request_id").applyInPandas(fit, RESULT_SCHEMA)
+    return apply_per_series(rows, by, ["ts", step, *inputs, "target", *keep], walk, schema, partitions)
 
 
-def predictions(results: DataFrame) -> DataFrame:
-    return results.where(F.col("kind") == "prediction").select("request_id", "ts", "target", "probability", "predicted")
+def predictions(results: DataFrame, by: Sequence[str] = ("request_id",)) -> DataFrame:
+    return results.where(F.col("kind") == "prediction").select(*by, "ts", "target", "probability", "predicted")
 
 
-def fold_scores(results: DataFrame) -> DataFrame:
-    return results.where(F.col("kind") == "fold").select("request_id", "fold", "train_rows", "test_rows", "accuracy")
+def fold_scores(results: DataFrame, by: Sequence[str] = ("request_id",)) -> DataFrame:
+    return results.where(F.col("kind") == "fold").select(*by, "fold", "train_rows", "test_rows", "accuracy")
 
 
-def importances(results: DataFrame) -> DataFrame:
-    """Importances with their rank per download (descending, ties by name)."""
-    imp = results.where(F.col("kind") == "importance").select("request_id", "feature", "importance")
-    w = Window.partitionBy("request_id").orderBy(F.col("importance").desc(), F.col("feature"))
+def importances(results: DataFrame, by: Sequence[str] = ("request_id",)) -> DataFrame:
+    """Importances with their rank per series (descending, ties by name)."""
+    imp = results.where(F.col("kind") == "importance").select(*by, "feature", "importance")
+    w = Window.partitionBy(*by).orderBy(F.col("importance").desc(), F.col("feature"))
     return imp.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
@@ -154,7 +202,7 @@ def importance_consensus(ranked: DataFrame) -> DataFrame:
 
 
 def fit_pooled_forest(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, trees: int = DEFAULT_TREES,
-                      depth: int = DEFAULT_DEPTH, seed: int = SEED):
+                      depth: int = DEFAULT_DEPTH, seed: int = SEED, by: Sequence[str] = ("request_id",)):
     """One MLlib forest on the train rows of all series.
 
     Rows are hash-partitioned to a count that follows their size (at least
@@ -166,23 +214,23 @@ def fit_pooled_forest(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, tr
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    rows = train.select(*inputs, F.col("target").cast("double").alias("label"), "request_id", "ts")
-    n = max(train.sparkSession.sparkContext.defaultParallelism,
-            -(-estimated_bytes(rows) // POOLED_PARTITION_BYTES) if estimated_bytes(rows) < 2 ** 60 else 0)
-    stable = rows.repartition(int(n), "request_id").sortWithinPartitions("request_id", "ts")
+    rows = train.select(*inputs, F.col("target").cast("double").alias("label"), *by, "ts")
+    size = estimated_bytes(rows)
+    n = max(train.sparkSession.sparkContext.defaultParallelism, -(-size // POOLED_PARTITION_BYTES) if size < UNKNOWN_BYTES else 0)
+    stable = rows.repartition(int(n), *by).sortWithinPartitions(*by, "ts")
     assembler = VectorAssembler(inputCols=[c for c in inputs], outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label",
-                                    featuresCol="features", featureSubsetStrategy="sqrt")
+                                    featuresCol="features", featureSubsetStrategy="sqrt", maxMemoryInMB=POOLED_NODE_MEMORY_MB)
     return Pipeline(stages=[assembler, forest]).fit(stable)
 
 
-def score_pooled(model, rows: DataFrame) -> DataFrame:
+def score_pooled(model, rows: DataFrame, by: Sequence[str] = ("request_id",)) -> DataFrame:
     """Probability of an up move and the predicted class from a pooled model."""
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(rows)
     p = vector_to_array("probability")[1]
-    return scored.select("request_id", "ts", "target", p.alias("probability"),
+    return scored.select(*by, "ts", "target", p.alias("probability"),
                          F.when(p > 0.5, 1).otherwise(0).alias("predicted"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def model_rows(features: DataFrame, test_size: Column | float = dataset.DEFAULT_TEST_SIZE,
-               trees: Column | int = model.DEFAULT_TREES, depth: Column | int = model.DEFAULT_DEPTH) -> DataFrame:
+               trees: Column | int = model.DEFAULT_TREES, depth: Column | int = model.DEFAULT_DEPTH,
+               by: Sequence[str] = ("request_id",)) -> DataFrame:
     """Complete rows with their chronological split and forest settings."""
     keep = [c for c in ("close", "test_size", "n_estimators", "max_depth", "initial_capital") if c in features.columns]
-    rows = dataset.training_rows(features, keep=keep)
-    split = dataset.chrono_split(rows, test_size=test_size)
+    rows = dataset.training_rows(features, by, keep=keep)
+    split = dataset.chrono_split(rows, by, test_size=test_size)
     settings = {}
     if "n_estimators" not in split.columns:
         settings["n_estimators"] = trees if isinstance(trees, Column) else F.lit(int(trees))
@@ -64,12 +67,12 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.where(F.col("rank") <= 20).select("request_id", "rank", "feature", "importance")
 
 
-def evaluate(scored: DataFrame) -> DataFrame:
-    """Per download: test rows, confusion counts, accuracy and exact AUC."""
-    counts = metrics.confusion_counts(scored)
-    auc = metrics.roc_auc(scored).select("request_id", "auc")
-    return counts.join(auc, "request_id").select(
-        "request_id", F.col("rows").alias("test_rows"), "tn", "fp", "fn", "tp",
+def evaluate(scored: DataFrame, by: Sequence[str] = ("request_id",)) -> DataFrame:
+    """Per series: test rows, confusion counts, accuracy and exact AUC."""
+    counts = metrics.confusion_counts(scored, by)
+    auc = metrics.roc_auc(scored, by).select(*by, "auc")
+    return counts.join(auc, list(by)).select(
+        *by, F.col("rows").alias("test_rows"), "tn", "fp", "fn", "tp",
         ((F.col("tn") + F.col("tp")) / F.col("rows")).alias("accuracy"), "auc")
 
 
@@ -98,14 +101,57 @@ def pooled_forest_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the end-to-end job ------------------------------------------------------
 
+def series_run(feats: DataFrame, by: Sequence[str] = ("request_id",), with_cv: bool = True, min_train_rows: int = 1,
+               partitions: int | None = None) -> dict[str, DataFrame]:
+    """Split, train, validate, score and backtest every series of a feature table.
+
+    ``feats`` also holds each series' ``test_size``, ``n_estimators``,
+    ``max_depth`` and ``initial_capital``.  Returns the named result tables:
+    scored test rows, the strategy table, fold scores, importances, confusion
+    matrices, ROC points and a summary row per series.  Forest results are
+    checkpointed once and feed every output.  Series with fewer than
+    ``min_train_rows`` train rows keep their counts; their model figures are NULL.
+    """
+    by = list(by)
+    rows = model_rows(feats, test_size=F.col("test_size"), by=by)
+    results = materialize(model.fit_series_forests(rows, with_cv=with_cv, min_train_rows=min_train_rows, by=by, partitions=partitions))
+    preds = model.predictions(results, by)
+    folds = model.fold_scores(results, by)
+    capital = F.col("_cap")
+    priced = feats.select(*by, "ts", "close", F.col("initial_capital").alias("_cap"))
+    table = strategy.backtest(preds.join(priced, [*by, "ts"], "left"), by, capital=capital)
+    sizes = (rows.groupBy(*by)
+             .agg(F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
+                  F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows")))
+    parts = [sizes, metrics.fold_summary(folds, by),
+             evaluate(preds, by).select(*by, F.col("accuracy").alias("test_accuracy"), F.col("auc").alias("test_auc")),
+             strategy.strategy_summary(table, by, capital=capital), strategy.trade_count(table, by)]
+    summary = feats.groupBy(*by).agg(F.first("symbol").alias("_symbol"), F.count(F.lit(1)).alias("bars"))
+    for part in parts:
+        summary = summary.join(part, by, "left")
+    summary = summary.select(
+        *by, *([] if "symbol" in by else [F.col("_symbol").alias("symbol")]), "bars",
+        F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows"),
+        F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
+        F.col("fold_mean").alias("cv_mean"), F.col("fold_std").alias("cv_std"),
+        "test_accuracy", "test_auc", "strategy_return_pct", "buy_hold_return_pct", "trades")
+    return {
+        "scored": preds,
+        "strategy": table.drop("_cap"),
+        "folds": folds,
+        "importances": model.importances(results, by),
+        "confusion": metrics.confusion_matrix(preds, by),
+        "roc": metrics.roc_curve(preds, by),
+        "summary": summary,
+    }
+
+
 def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame,
                    with_cv: bool = True) -> dict[str, DataFrame]:
     """Run the direction-prediction job for every accepted request on its own download.
 
-    Returns the named result tables: validated requests, the feature table,
-    scored test rows, the strategy table, fold scores, importances, confusion
-    matrices, ROC points and the per-request summary.  Forest results are
-    checkpointed once and feed every output.  Without ``with_cv`` the fold
+    Returns the tables of ``series_run`` for the requests' own settings, with
+    the validated requests and the feature table.  Without ``with_cv`` the fold
     forests are skipped and the fold figures are NULL.
     """
     validated = validate_requests(requests, instruments)
@@ -114,46 +160,9 @@ def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame,
     series = series_bars(bars.select("request_id", "symbol", "ts", "open", "high", "low", "close", "volume")
                          .join(accepted.select("request_id"), "request_id", "left_semi"))
     feats = materialize(feature_table(series))
-    with_params = feats.join(accepted, "request_id")
-    rows = model_rows(with_params, test_size=F.col("test_size"))
-    results = materialize(model.fit_series_forests(rows, with_cv=with_cv, min_train_rows=dataset.DEFAULT_FOLDS + 1))
-    preds = model.predictions(results)
-    folds = model.fold_scores(results)
-    ranked = model.importances(results)
-
-    caps = accepted.select("request_id", F.col("initial_capital").alias("_cap"))
-    scored = strategy.price_lookup(preds, feats).join(caps, "request_id")
-    table = strategy.backtest(scored, capital=F.col("_cap"))
-    summary_strategy = strategy.strategy_summary(table, capital=F.col("_cap"))
-    trades = strategy.trade_count(table)
-    evaluation = evaluate(preds)
-    cv = metrics.fold_summary(folds)
-    sizes = (rows.groupBy("request_id")
-             .agg(F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
-                  F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows")))
-    bars_per = feats.groupBy("request_id").agg(F.first("symbol").alias("symbol"), F.count(F.lit(1)).alias("bars"))
-    summary = (bars_per.join(sizes, "request_id", "left")
-               .join(cv, "request_id", "left")
-               .join(evaluation.select("request_id", F.col("accuracy").alias("test_accuracy"),
-                                       F.col("auc").alias("test_auc")), "request_id", "left")
-               .join(summary_strategy, "request_id", "left")
-               .join(trades, "request_id", "left")
-               .select("request_id", "symbol", "bars",
-                       F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows"),
-                       F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
-                       F.col("fold_mean").alias("cv_mean"), F.col("fold_std").alias("cv_std"),
-                       "test_accuracy", "test_auc", "strategy_return_pct", "buy_hold_return_pct", "trades"))
-    return {
-        "requests": validated,
-        "features": feats,
-        "scored": preds,
-        "strategy": table.drop("_cap"),
-        "folds": folds,
-        "importances": ranked,
-        "confusion": metrics.confusion_matrix(preds),
-        "roc": metrics.roc_curve(preds),
-        "summary": summary,
-    }
+    out = series_run(feats.join(accepted, "request_id"), with_cv=with_cv, min_train_rows=dataset.DEFAULT_FOLDS + 1,
+                     partitions=model.training_partitions(feats))
+    return {"requests": validated, "features": feats, **out}
 
 
 def run_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +212,7 @@ def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path
     written; they are also written as the table ``empty``.
     """
     from tickwise.sources.bars import read_bars, read_instruments, read_requests
-    from tickwise.sources.versioned import next_version, read_latest, write_version
+    from tickwise.sources.versioned import read_latest, write_tables
 
     out = prediction_run(read_requests(spark, requests_path), read_instruments(spark, instruments_path),
                          read_bars(spark, bars_path))
@@ -212,10 +221,7 @@ def run_prediction_job(spark: SparkSession, requests_path: str, instruments_path
     tables_out["rejected"] = out["requests"].where(F.col("status") != "accepted")
     tables_out["empty"] = tables_out["accepted"].join(out["summary"], "request_id", "left_anti").select("request_id", "symbol")
     del tables_out["requests"]
-    written = {}
-    for name, df in tables_out.items():
-        root = f"{out_root.rstrip('/')}/{name}"
-        written[name] = write_version(df, root, next_version(spark, root), fmt)
+    written = write_tables(tables_out, out_root, fmt)
     require_bars(read_latest(spark, f"{out_root.rstrip('/')}/empty") if fmt == "parquet" else tables_out["empty"])
     return written
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.plans import tables
+from tickwise.plans.symbol_queries import save_forests
 from tickwise.session import fresh_folder
 from tickwise.sources.bars import table_path
+from tickwise.sources.ingest import read_store
 from tickwise.sources.versioned import read_latest
 from tickwise.streaming import jobs
 
@@ -30,7 +32,16 @@ def stream_bar_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_folder(spark, "stream-store")
     q = jobs.start_store_merge(spark, table_path(data_dir, "price_bars"), f"{run}/store", f"{run}/checkpoint")
     q.awaitTermination()
-    return read_latest(spark, f"{run}/store")
+    return read_store(spark, f"{run}/store")
+
+
+def stream_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the saved forests for all later bars, kept current by a stream, after all files landed."""
+    run, landed = fresh_folder(spark, "stream-scores"), table_path(data_dir, "price_bars")
+    save_forests(spark, landed, f"{run}/forests")
+    q = jobs.start_forest_scores(spark, landed, read_latest(spark, f"{run}/forests"), f"{run}/store", f"{run}/scores", f"{run}/checkpoint")
+    q.awaitTermination()
+    return jobs.read_scores(spark, f"{run}/scores")
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators.features import feature_table
-from tickwise.sources.bars import read_bars, read_instruments, read_requests, series_bars, table_path
+from tickwise.operators.features import BAR_COLUMNS, add_features, feature_table, store_features
+from tickwise.sources.bars import partition_series, read_bars, read_instruments, read_requests, series_bars, table_path
+from tickwise.sources.continuous import continuous_bars
+from tickwise.sources.ingest import store_merge
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,14 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of every download."""
     return feature_table(series(spark, data_dir))
+
+
+def merged_features(bars: DataFrame) -> DataFrame:
+    """The features of every symbol over the merged store of all its downloads."""
+    return store_features(store_merge(bars))
+
+
+def continuous_features(bars: DataFrame) -> DataFrame:
+    """The features of every symbol over its merged bars at one price level."""
+    series = partition_series(continuous_bars(bars), ["symbol"])
+    return add_features(series.select("symbol", "ts", *BAR_COLUMNS), ["symbol"])

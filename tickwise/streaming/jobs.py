@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tickwise.operators.features import store_features
 from tickwise.operators.requests import validate_requests
+from tickwise.operators.saved_forests import CUTOFF, SCORE_SCHEMA, forest_scores
+from tickwise.sources.bucketed import read_buckets, write_buckets
 from tickwise.sources.ingest import (
     BAR_COLUMNS,
     clean_bars,
+    merge_into_store,
     quarantined_bars,
-    store_batch_summary,
-    upsert_store,
+    read_store,
     validate_bars,
 )
 from tickwise.sources.schemas import BAR_SCHEMA, REQUEST_SCHEMA
@@ -104,22 +107,47 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
 
 def start_store_merge(spark: SparkSession, landed: str, store_root: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True):
-    """Upsert landed bars into the per-symbol store, one new store version per batch.
+    """Upsert landed bars into the per-symbol store (read it with ``read_store``).
 
-    The newest received row wins whatever the arrival order, and each
-    download counts once towards ``versions`` because repeats never reach a
-    batch twice.
+    The newest received row wins whatever the arrival order.  Repeats are
+    recognized by the downloads that a store row lists, so the stream keeps no
+    keys of its own, and a batch writes only the buckets of its symbols.
     """
-    rows = drop_repeats(landed_stream(spark, landed, BAR_SCHEMA, max_files), ["request_id", "ts"])
+    rows = landed_stream(spark, landed, BAR_SCHEMA, max_files)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        old = read_latest_before(spark, store_root, batch_id)
-        merged = upsert_store(old, store_batch_summary(batch))
-        write_version(merged, store_root, batch_id)
+    def write(batch: DataFrame, number: int) -> None:
+        merge_into_store(batch.persist(), store_root, number)
+        batch.unpersist()
+
+    return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+# --- scores of saved forests -----------------------------------------------------
+
+def start_forest_scores(spark: SparkSession, landed: str, forests: DataFrame, store_root: str, scores_root: str, checkpoint: str,
+                        cutoff: str = CUTOFF, max_files: int | None = None, available_now: bool = True):
+    """Keep the scores of every symbol's bars from ``cutoff`` on current as bars land.
+
+    A batch is merged into the bar store first.  A late or revised bar changes
+    the inputs of many later ones, so all bars of the touched buckets are scored
+    again from the store: the result never depends on the order of arrival.  The
+    saved ``forests`` stay as they are.
+    """
+    rows = landed_stream(spark, landed, BAR_SCHEMA, max_files)
+
+    def write(batch: DataFrame, number: int) -> None:
+        touched = merge_into_store(batch.persist(), store_root, number)
+        feats = store_features(read_store(spark, store_root, touched, below=number + 1))
+        write_buckets(forest_scores(feats, forests, cutoff), scores_root, number, "symbol", touched)
+        batch.unpersist()
 
     return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def read_scores(spark: SparkSession, scores_root: str) -> DataFrame:
+    return read_buckets(spark, scores_root, SCORE_SCHEMA)
+
+
 # --- latest indicators ---------------------------------------------------------
 
 KEEP_BARS = 20   # the widest window the latest-bar indicators reach back over
