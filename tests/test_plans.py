@@ -16,6 +16,18 @@ def test_feature_table_shuffles_copies_then_series_and_stays_in_the_jvm(spark, s
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_work_on_single_bars_shuffles_once(spark, small_dir):
+    for query in (fq.high_low_range, fq.calendar_features):
+        plan = plan_text(query(spark, small_dir))
+        assert plan.count("Exchange") == 1 and "Window" not in plan, plan
+    assert "REPARTITION" not in plan_text(bq.price_lookup(spark, small_dir))
+
+
+def test_copies_collapse_by_hash_and_the_leaderboard_scans_once(spark, small_dir):
+    assert "SortAggregate" not in plan_text(fq.feature_table(spark, small_dir))
+    assert plan_text(sq.strategy_leaderboard(spark, small_dir)).count("FileScan") == 1
+
+
 def test_strategy_table_reuses_the_series_shuffle(spark, small_dir):
     plan = plan_text(sq.strategy_table(spark, small_dir))
     assert plan.count("Exchange") == 2, plan

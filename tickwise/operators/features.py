@@ -78,6 +78,16 @@ def true_range(high: str, low: str, close: str, w) -> F.Column:
                       F.abs(F.col(low) - prev))
 
 
+def bar_range() -> F.Column:
+    """High minus low, relative to close."""
+    return div(F.col("high") - F.col("low"), "close")
+
+
+def calendar(ts: str = "ts") -> dict[str, F.Column]:
+    """Day of week (Monday 0), month and quarter."""
+    return {"day_of_week": F.weekday(ts).cast("int"), "month": F.month(ts).cast("int"), "quarter": F.quarter(ts).cast("int")}
+
+
 def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts",
                  keep_position: bool = False) -> DataFrame:
     """Append the 40 feature and label columns to clean, de-duplicated series.
@@ -132,7 +142,7 @@ def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     bb_width = F.lit(BOLLINGER_WIDTH) * F.col("_bb_sd")
     mid = F.col(f"ma_{BOLLINGER_WINDOW}")
     rowwise = {f"volume_ratio_{n}d": div(volume, f"volume_ma{n}") for n in VOLUME_WINDOWS}
-    rowwise["high_low_range"] = div(F.col("high") - F.col("low"), close)
+    rowwise["high_low_range"] = bar_range()
     rowwise[f"rsi_{RSI_WINDOW}"] = F.lit(100.0) * div("_gain", F.col("_gain") + F.col("_loss"))
     rowwise.update({f"price_to_ma{n}": div(close, f"ma_{n}") for n in MA_WINDOWS})
     rowwise["ma5_ma20_cross"] = above("ma_5", "ma_20")
@@ -141,9 +151,7 @@ def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     rowwise["bb_upper"] = mid + bb_width
     rowwise["bb_lower"] = mid - bb_width
     rowwise["bb_position"] = div(close - (mid - bb_width), (mid + bb_width) - (mid - bb_width))
-    rowwise["day_of_week"] = F.weekday(ts).cast("int")
-    rowwise["month"] = F.month(ts).cast("int")
-    rowwise["quarter"] = F.quarter(ts).cast("int")
+    rowwise.update(calendar(ts))
     rowwise["target"] = F.when(F.col("future_return") > 0, 1).otherwise(0)
     df = df.withColumns(rowwise)
 

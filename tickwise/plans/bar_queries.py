@@ -44,7 +44,7 @@ def store_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each downloaded bar's close beside the store's close for its symbol and date."""
-    s = tables.series(spark, data_dir).select("request_id", "symbol", "ts", "close")
+    s = tables.bar_rows(spark, data_dir, "symbol", "close")
     store = store_merge(tables.bars(spark, data_dir)).select(
         "symbol", "ts", F.col("close").alias("store_close"), F.col("source_request_id").alias("store_request_id"))
     return s.join(store, ["symbol", "ts"], "left").select("request_id", "ts", "close", "store_close", "store_request_id")

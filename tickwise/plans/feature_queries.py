@@ -22,7 +22,7 @@ from tickwise.functions.windows import (
     rolling_sum,
     series_window,
 )
-from tickwise.operators.features import true_range
+from tickwise.operators.features import bar_range, calendar, true_range
 from tickwise.plans import tables
 from tickwise.plans.feature_sql import SERIES_SQL, from_features
 
@@ -35,7 +35,7 @@ def _select_features(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded bar with its 38 features, forward return and label."""
-    return tables.features(spark, data_dir)
+    return tables.features(spark, data_dir, constant=["symbol"])
 
 
 def lagged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_low_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar range relative to close; swapped bars stay negative."""
-    return _select_features(spark, data_dir, "high_low_range")
+    return tables.bar_rows(spark, data_dir, "high", "low", "close").select(*KEY, bar_range().alias("high_low_range"))
 
 
 def true_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def bollinger_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of week (Monday 0), month and quarter of each bar date."""
-    return _select_features(spark, data_dir, "day_of_week", "month", "quarter")
+    return tables.bar_rows(spark, data_dir).select(*KEY, *[c.alias(name) for name, c in calendar().items()])
 
 
 def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:

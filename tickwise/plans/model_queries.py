@@ -90,8 +90,7 @@ def importance_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_forest_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One MLlib forest on the early dates of all series, scored per series on the later dates."""
-    rows = dataset.training_rows(tables.features(spark, data_dir))
-    split = materialize(dataset.pooled_split(rows))
+    split = dataset.pooled_split(materialize(dataset.training_rows(tables.features(spark, data_dir))))
     fitted = model.fit_pooled_forest(split.where(F.col("split") == "train"))
     scored = materialize(model.score_pooled(fitted, split.where(F.col("split") == "test")))
     ev = evaluate(scored)
@@ -158,7 +157,7 @@ def prediction_run(requests: DataFrame, instruments: DataFrame, bars: DataFrame,
     accepted = validated.where(F.col("status") == "accepted").select(
         "request_id", "test_size", "n_estimators", "max_depth", "initial_capital")
     series = series_bars(bars.select("request_id", "symbol", "ts", "open", "high", "low", "close", "volume")
-                         .join(accepted.select("request_id"), "request_id", "left_semi"))
+                         .join(accepted.select("request_id"), "request_id", "left_semi"), constant=["symbol"])
     feats = materialize(feature_table(series))
     out = series_run(feats.join(accepted, "request_id"), with_cv=with_cv, min_train_rows=dataset.DEFAULT_FOLDS + 1,
                      partitions=model.training_partitions(feats))
@@ -251,8 +250,7 @@ def pooled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     The forest is the one ``pooled_forest_evaluate`` trains on the early
     dates of all series; its importance vector has one entry per input.
     """
-    rows = dataset.training_rows(tables.features(spark, data_dir))
-    split = materialize(dataset.pooled_split(rows))
+    split = dataset.pooled_split(materialize(dataset.training_rows(tables.features(spark, data_dir))))
     fitted = model.fit_pooled_forest(split.where(F.col("split") == "train"))
     pairs = model.pooled_importances(fitted)
     ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))

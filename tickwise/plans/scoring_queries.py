@@ -120,10 +120,7 @@ def trade_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten series where the strategy beat buy-and-hold by most."""
-    bt = _backtest(spark, data_dir)
-    summary = strategy.strategy_summary(bt)
-    symbols = bt.groupBy("request_id").agg(F.first("symbol").alias("symbol"))
-    top = strategy.leaderboard(summary.join(symbols, "request_id"))
+    top = strategy.leaderboard(strategy.strategy_summary(_backtest(spark, data_dir), ["request_id", "symbol"]))
     return top.select("rank", "request_id", "symbol", "strategy_return_pct", "buy_hold_return_pct", "difference")
 
 

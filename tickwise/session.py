@@ -9,16 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-INITIAL_PARTITIONS = 8192    # of a shuffle on a cluster; adaptive execution merges small ones
+INITIAL_PARTITIONS = 8192    # of a shuffle on a cluster at least; adaptive execution merges small ones
+SHUFFLED_BYTES = 256 * 1024 * 1024     # of input for each of them
 
 
 def build_session(master: str | None = None, app: str = "tickwise",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, input_bytes: int = 0, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
     AQE stays on so that shuffle partitions coalesce at runtime and skewed
     join partitions are split; the session clock is UTC so that instants in
-    ``received_at`` render the same everywhere; the web UI is off.
+    ``received_at`` render the same everywhere; the web UI is off.  On a
+    cluster, shuffles start with more partitions the larger ``input_bytes`` is.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -38,7 +40,8 @@ def build_session(master: str | None = None, app: str = "tickwise",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if not shuffle_partitions and not spark.sparkContext.master.startswith("local"):
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(INITIAL_PARTITIONS))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                       str(max(INITIAL_PARTITIONS, -(-input_bytes // SHUFFLED_BYTES))))
     return spark
 
 

@@ -124,15 +124,17 @@ def partition_series(df: DataFrame, by: Sequence[str] = ("request_id",), partiti
 
 
 def dedupe_series(df: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, constant: Sequence[str] = ()) -> DataFrame:
     """Keep one row per ``(by, ts)`` when repeats are exact copies, partitioned by ``by``.
 
     Copies collapse map-side first (``collapse_copies``), so no group of
     copies, however large, reaches one task; a series then holds one row
-    per timestamp, bounded by its calendar span.
+    per timestamp, bounded by its calendar span.  Name text columns that are
+    the same in a whole series, and needed, as ``constant``: as grouping
+    columns they keep the aggregate a hash aggregate.
     """
     n = partitions or series_partitions(df)
-    return partition_series(collapse_copies(df, [*by, ts]), by, n)
+    return partition_series(collapse_copies(df, [*by, ts, *constant]), by, n)
 
 
 def key_conflicts(df: DataFrame, keys: Sequence[str] = ("request_id", "ts")) -> DataFrame:
@@ -149,9 +151,9 @@ def key_conflicts(df: DataFrame, keys: Sequence[str] = ("request_id", "ts")) ->
             .where(F.col("variants") > 1))
 
 
-def series_bars(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts") -> DataFrame:
-    """Clean bars as series: NaN prices as NULL, one row per key and timestamp."""
-    return dedupe_series(clean_prices(bars), by, ts)
+def series_bars(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str = "ts", constant: Sequence[str] = ()) -> DataFrame:
+    """Clean bars as series: NaN prices as NULL, one row per key and timestamp (see ``dedupe_series``)."""
+    return dedupe_series(clean_prices(bars), by, ts, constant=constant)
 
 
 def lookback_bars(bars: DataFrame, symbols: Sequence[str] | None = None, months: int | None = None,
