@@ -258,3 +258,15 @@ def test_every_part_of_a_long_text_is_learned_from(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
     found = maxent_lm.score_documents(docs, "train").where("doc_id > 0").collect()
     assert all(r["score"] > 0.7 * r["base_score"] for r in found), [r["score"] / r["base_score"] for r in found]
+
+
+def test_language_stage_labels_documents_and_needs_no_labels(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(1, "the river and the stone", "en"), (2, "der Fluss und der Stein", "de"), (3, "the stone and the river", None),
+            (4, "12 !", "en"), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 3: "en"}
+    bare = docs.withColumn("lang", docs.lang.substr(1, 0)).replace("", None, ["lang"])
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, bare, str(tmp_path)).collect()} == {1, 2, 3}

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tickwise.llm import hyper_minhash, prefix_trie, ranked_search
+from tickwise.llm import hyper_minhash, linked_groups, ngram_join, prefix_trie, ranked_search
 from tickwise.session import ship_package
 
 SPACE = " \t\n\x0b\f\r"
@@ -108,15 +108,23 @@ def components_of(texts, size, percent):
     return {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("block", [5, hyper_minhash.BLOCK_SETS])
+@pytest.mark.parametrize("block", [5, linked_groups.BLOCK_SETS])
 def test_near_copies_equal_brute_force(spark, copies, block, monkeypatch):
-    monkeypatch.setattr(hyper_minhash, "BLOCK_SETS", block)
+    monkeypatch.setattr(linked_groups, "BLOCK_SETS", block)
     ship_package(spark)
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(copies)], "doc_id long, text string, `set` string").repartition(4)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in hyper_minhash.group_near_copies(df).collect()}
     assert found == components_of(copies, 5, 85)
 
 
+@pytest.mark.parametrize("block", [5, linked_groups.BLOCK_SETS])
+def test_ngram_groups_equal_brute_force(spark, copies, block, monkeypatch):
+    monkeypatch.setattr(linked_groups, "BLOCK_SETS", block)
+    df = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.group_similar(df).collect()}
+    assert found == components_of(copies, 4, 85)
+
+
 def test_near_copies_of_odd_tables(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f"), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")

@@ -5,10 +5,6 @@ only the leading zeros and the first bits after them of its smallest hash: two
 bytes instead of eight.  Documents that agree in one band of registers meet.
 Where a Jaccard estimate from all registers, corrected for registers that agree
 by chance, leaves a link possible, the whole texts are compared.
-
-Links are looked for inside groups that meet the same leading document.  A group
-passes on only links that connect it further, never all its pairs, and a large
-one is split into blocks that are compared two by two.
 """
 
 from __future__ import annotations
@@ -21,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.arrow_text import mix64, prepare, text_slices
-from tickwise.llm.components import connected_components
+from tickwise.llm.linked_groups import connect_similar, set_digest
 from tickwise.llm.ngram_join import Shingler
-from tickwise.llm.set_links import _whole_entries
 
 SHINGLE = 5
 PERCENT = 85             # least similarity that links, in hundredths
@@ -31,17 +26,10 @@ BUCKETS = 128            # registers of a sketch, a power of two
 MANTISSA_BITS = 10
 BAND = 5                 # registers of a band: at 0.85, all 25 bands differ for 4 pairs in 10 million
 DEVIATIONS = 5           # standard deviations by which an estimate may fall short of a link
-BLOCK_SHINGLES = 4_000_000   # of the documents compared with each other in one task
-BLOCK_SETS = 4096
 EMPTY = np.uint16(0xFFFF)
 _FILL = np.argsort(np.random.default_rng(1).random((BUCKETS, BUCKETS)), axis=1)
 
 
-def set_digest(hashes: np.ndarray, seed: int) -> int:
-    """A 64-bit digest of a whole set."""
-    return int(mix64(hashes + np.uint64(seed)).sum().view(np.int64))
-
-
 def registers(sets: list[np.ndarray]) -> np.ndarray:
     """The sketch of each sorted set of 64-bit hashes, one row per set.
 
@@ -102,30 +90,6 @@ def may_link(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarra
     return (estimate >= share - DEVIATIONS * spread) & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes))
 
 
-def connecting_links(sets: list[np.ndarray], possible: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets that the possible links connect, without those that close a circle.
-
-    Sets with many possible partners come first, as most others hang on them.
-    """
-    size = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(size)[:-1]])
-    token = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    group, open_, links = np.arange(len(sets)), np.ones(len(sets), bool), []
-    for i in np.argsort(-possible.sum(axis=1), kind="stable").tolist():
-        open_[i] = False
-        ask = possible[i] & open_ & (group != group[i])
-        if not ask.any():
-            continue
-        held = np.zeros(int(token.max()) + 1, np.int64)
-        held[token[starts[i]:starts[i] + size[i]]] = 1
-        both = np.add.reduceat(held[token], starts)
-        for j in np.flatnonzero(ask & (100 * both >= percent * (size[i] + size - both))).tolist():
-            if group[j] != group[i]:
-                links.append((i, j))
-                group[group == group[j]] = group[i]
-    return links
-
-
 def _sketched(df: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """One row per document: set size, two digests of the set, its bands and registers."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,27 +107,6 @@ def _sketched(df: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return df.select(F.col(key).cast("long"), text).mapInArrow(sketch, "key long, n long, a long, b long, bands array<long>, registers binary")
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """``entry`` and ``set``: sets that share a band meet under the smallest set of that band, in blocks of bounded size."""
-    entries = sets.select(F.explode("bands").alias("band"), "set", "n")
-    # The join key differs from the grouping column, so a band that many sets share can be split.
-    leads = (entries.groupBy("band").agg(F.min("set").alias("lead"), F.count(F.lit(1)).alias("many")).where("many > 1")
-             .select(F.bitwise_not("band").alias("key"), "lead"))
-    met = entries.withColumn("key", F.bitwise_not("band")).join(leads, "key").select("lead", "set", "n").distinct().checkpoint()
-    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).cast("long")
-    large = met.groupBy("lead").agg(blocks.alias("blocks")).where("blocks > 1").select(F.bitwise_not("lead").alias("key"), "blocks")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks"))
-    shared = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                         lambda k: F.xxhash64("lead", F.least(own, k), F.greatest(own, k)))
-    return (met.withColumn("key", F.bitwise_not("lead")).join(large, "key", "left")
-            .select(F.explode(F.when(F.col("blocks").isNull(), F.array("lead")).otherwise(shared)).alias("entry"), "set"))
-
-
-def _sketches_of(table: pa.Table, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = table["registers"].slice(a, b - a).to_pylist()
-    return np.frombuffer(b"".join(rows), np.uint16).reshape(len(rows), BUCKETS), table["n"].slice(a, b - a).to_numpy()
-
-
 def group_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Each document's number of distinct word shingles and the smallest key that links lead to.
 
@@ -179,49 +122,10 @@ def group_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", si
     alike = ["n", "a", "b"]
     sketches = _sketched(df, key, text, size).checkpoint()
     sets = (sketches.where("n > 0 and key is not null").groupBy(*alike)
-            .agg(F.min("key").alias("set"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")).checkpoint())
-    short = sets.select("set", "n", "a", "registers")
-
-    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sets of each entry that may link with another one there."""
-        for table, starts in _whole_entries(batches):
-            keep = np.zeros(table.num_rows, bool)
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                held, n = _sketches_of(table, a, b)
-                for i in range(b - a - 1):
-                    partners = may_link(held[i], int(n[i]), held[i + 1:], n[i + 1:], percent)
-                    keep[a + i] |= partners.any()
-                    keep[a + i + 1:b] |= partners
-            yield from table.select(["entry", "set"]).filter(pa.array(keep)).to_batches()
-
-    kept = (_meetings(sets).join(short, "set").repartition("entry").sortWithinPartitions("entry")
-            .select("entry", "set", "n", "registers").mapInArrow(promising, "entry long, set long").checkpoint())
-
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between the sets of each entry, compared on their whole texts."""
-        shingler = Shingler(size)
-        for table, starts in _whole_entries(batches):
-            links = [np.zeros((0, 2), np.int64)]
-            names = table["set"].to_numpy()
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                held, n = _sketches_of(table, a, b)
-                texts = table["text"].slice(a, b - a).combine_chunks()
-                sets = [s for c, d in text_slices(texts) for s in shingler(texts.slice(c, d - c))]
-                # a key that repeats brings other texts along: only those that were sketched take part
-                own = np.flatnonzero([set_digest(s, 1) == mark for s, mark in zip(sets, table["a"].slice(a, b - a).to_pylist())])
-                if len(own) > 1:
-                    held, n = held[own], n[own]
-                    possible = np.array([may_link(held[i], int(n[i]), held, n, percent) for i in range(len(own))])
-                    links += [names[[a + own[i], a + own[j]]][None] for i, j in connecting_links([sets[i] for i in own], possible, percent)]
-            found = np.concatenate(links)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
+            .agg(F.min("key").alias("set"), F.any_value("bands").alias("entries"), F.any_value("registers").alias("sketch")).checkpoint())
     texts = df.select(F.col(key).cast("long").alias("set"), F.col(text).alias("text"))
-    wanted = kept.select("set").distinct()
-    texts = texts.join(wanted, "set", "left_semi")
-    links = (kept.join(short, "set").join(texts, "set").repartition("entry").sortWithinPartitions("entry")
-             .select("entry", "set", "n", "a", "registers", "text").mapInArrow(verified, "a long, b long"))
-    groups = connected_components(links).withColumnRenamed("node", "set")
+    groups = connect_similar(sets, texts, lambda: Shingler(size), lambda *pair: may_link(*pair, percent), np.uint16, percent)
+    groups = groups.withColumnRenamed("node", "set")
     found = sets.select(*alike, "set").join(groups, "set", "left").select(
         *alike, F.xxhash64(*alike).alias("mark"), F.coalesce("component", "set").alias("component"))
     return (sketches.select("key", *alike, F.xxhash64(*alike).alias("mark")).join(found, ["mark", *alike], "left")

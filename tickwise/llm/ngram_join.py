@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.arrow_text import WordHasher, mix64, prepare, sorted_distinct, text_slices, window_hashes
-from tickwise.llm.set_links import connect_sets, parity_bitmap, similar_enough
+from tickwise.llm.linked_groups import connect_similar, set_digest
+from tickwise.llm.set_links import parity_bitmap
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
 SHINGLE = 4
 PERCENT = 85             # least similarity that links, in hundredths
 FREQUENT_SHARE = 0.1     # tokens in more documents than this are indexed in pairs
 RANKED_TOKENS = 2_000_000    # most frequent tokens whose frequency orders the prefixes
-BROADCAST_KEYS = 2_000_000
 
 
 class Shingler:
@@ -110,7 +110,7 @@ def _sketches(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
                 sets = shingler(batch.column(1).slice(a, b - a))
-                digest = [[int(mix64(s + np.uint64(k)).sum().view(np.int64)) for s in sets] for k in (1, 2)]
+                digest = [[set_digest(s, k) for s in sets] for k in (1, 2)]
                 entries, bitmaps = [], []
                 for s in sets:
                     step = np.zeros(len(s), np.uint8)
@@ -127,26 +127,15 @@ def _sketches(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
     return df.select(F.col(key).cast("long"), text).mapInArrow(sketch, schema)
 
 
-def _verified(df: DataFrame, pairs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    # texts travel, not their n-grams: hashes take more room and do not compress
-    texts = (df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
-             .dropDuplicates(["key"]))
+def may_link(bitmap: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the other sets may be similar enough, by size and parity bitmap; no true link is lost.
 
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        shingler, found = Shingler(size), []
-        for a, b in text_slices(left):
-            for c, d in text_slices(right.slice(a, b - a)):
-                found += [similar_enough(x, y, percent) for x, y in zip(shingler(left.slice(a + c, d - c)), shingler(right.slice(a + c, d - c)))]
-        return pa.array(found, pa.bool_())
-
-    one, two = texts.toDF("a", "one"), texts.toDF("b", "two")
-    return pairs.join(one, "a").join(two, "b").where(similar("one", "two")).select("a", "b").checkpoint()
+    Differing parity bits are at most the tokens that only one set has, and a
+    link allows (100 - percent) / (100 + percent) of both sizes for those.
+    """
+    differ = np.bitwise_count(bitmap ^ others).sum(axis=1, dtype=np.int64)
+    return ((100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes))
+            & ((100 + percent) * differ <= (100 - percent) * (size + sizes)))
 
 
 def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE,
@@ -166,9 +155,10 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size:
     sketches = _sketches(df, key, text, size, percent).checkpoint()
     alike = ["n", "a", "b"]
     sets = (sketches.where("n > 0 and key is not null").groupBy(*alike)
-            .agg(F.min("key").alias("set"), F.any_value("entries").alias("entries"), F.any_value("bitmap").alias("bitmap")))
+            .agg(F.min("key").alias("set"), F.any_value("entries").alias("entries"), F.any_value("bitmap").alias("sketch")))
     sets = sets.checkpoint()
-    groups = connect_sets(sets, lambda pairs: _verified(df, pairs, key, text, size, percent), percent)
+    texts = df.select(F.col(key).cast("long").alias("set"), F.col(text).alias("text"))
+    groups = connect_similar(sets, texts, lambda: Shingler(size), lambda *pair: may_link(*pair, percent), np.uint64, percent)
     found = sets.select(*alike, "set").join(groups.withColumnRenamed("node", "set"), "set", "left").select(*alike, F.coalesce("component", "set").alias("component"))
     return (sketches.select("key", *alike).join(found, alike, "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")))
