@@ -46,10 +46,19 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language (no text, or no letter in it) and numbers the others."""
+    """Drops documents without a recognisable language and numbers the others.
+
+    That are texts without a letter, and nulls.  Documents without a language
+    label get the language found.  Where no document has a label there is
+    nothing to learn from, so every text with a letter stays as it is.
+    """
     samples = language_id.sample_languages(docs)
-    found = docs.withColumn("_found", language_id.identify_language(docs, samples))
-    return found.where(F.col("_found.lang") != language_id.UNKNOWN).drop("_found").withColumn(ROW, F.monotonically_increasing_id())
+    if not samples:
+        found = docs.where(F.col("text").rlike(r"\p{L}"))
+    else:
+        found = docs.withColumn("_found", language_id.identify_language(docs, samples)["lang"]).where(F.col("_found") != language_id.UNKNOWN)
+        found = found.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    return found.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
