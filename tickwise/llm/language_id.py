@@ -8,7 +8,6 @@ text is to that language.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -190,9 +189,15 @@ class CrossParser:
         return names, np.concatenate([np.zeros(0), *scores])
 
 
-@lru_cache(maxsize=1)
+_PARSER: dict[tuple, CrossParser] = {}
+
+
 def _parser(texts: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(texts))
+    """The parser of these samples, made once in a worker; the one before goes first, so that there are never two."""
+    if texts not in _PARSER:
+        _PARSER.clear()
+        _PARSER[texts] = CrossParser(dict(texts))
+    return _PARSER[texts]
 
 
 def identify_language(df: DataFrame, samples: dict[str, str], text: str = "text") -> Column:

@@ -24,6 +24,7 @@ WHITE_SPACE = b" \t\n\x0b\f\r"
 SHINGLE = 4
 PERCENT = 85             # least similarity that links, in hundredths
 FREQUENT_SHARE = 0.1     # tokens in more documents than this are indexed in pairs
+COUNTED_TOKENS = 1_000_000    # tokens that a task counts at once
 RANKED_TOKENS = 2_000_000    # most frequent tokens whose frequency orders the prefixes
 
 
