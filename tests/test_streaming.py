@@ -14,7 +14,6 @@ from tickwise.operators.saved_forests import forest_scores, forests_before
 from tickwise.sources.bars import table_path
 from tickwise.sources.bucketed import bucket_folders
 from tickwise.sources.ingest import ingest_bars, merge_into_store, read_store
-from tickwise.sources.versioned import read_latest
 from tickwise.streaming import jobs
 
 
@@ -74,7 +73,7 @@ def test_latest_indicators_stream_matches_batch(spark, odd_dir, landing):
     inbox = os.path.join(run, "inbox")
     _land(folders, len(folders), inbox)
     jobs.start_latest_indicators(spark, inbox, f"{run}/latest", f"{run}/ckpt", max_files=1).awaitTermination()
-    got = read_latest(spark, f"{run}/latest", jobs.INDICATOR_SCHEMA).toPandas()
+    got = jobs.read_latest_indicators(spark, f"{run}/latest").toPandas()
     assert_frames_match(got, fq.latest_indicators(spark, odd_dir).toPandas(), ["request_id"], rel=1e-9, abs_tol=1e-9)
 
 
@@ -111,7 +110,7 @@ def test_latest_indicators_stream_restart_keeps_state(spark, odd_dir, landing):
     jobs.start_latest_indicators(spark, *args, max_files=1).awaitTermination()
     _land(folders, len(folders), inbox)
     jobs.start_latest_indicators(spark, *args, max_files=1).awaitTermination()
-    got = read_latest(spark, f"{run}/latest", jobs.INDICATOR_SCHEMA).toPandas()
+    got = jobs.read_latest_indicators(spark, f"{run}/latest").toPandas()
     assert_frames_match(got, fq.latest_indicators(spark, odd_dir).toPandas(), ["request_id"], rel=1e-9, abs_tol=1e-9)
 
 

@@ -173,3 +173,17 @@ def store_features(store: DataFrame) -> DataFrame:
     """
     series = partition_series(store.select("symbol", "ts", *BAR_COLUMNS), ["symbol"])
     return add_features(series.withColumn("next_ts", F.lead("ts").over(series_window(["symbol"]))), ["symbol"])
+
+
+INDICATORS = ["ts", "close", "return_1d", "ma_20", "ma5_ma20_cross", "rsi_14"]
+
+
+def latest_indicators(features: DataFrame, by: Sequence[str] = ("request_id",), keep: Sequence[str] = ()) -> DataFrame:
+    """The last bar of every series with its return, 20-row mean, trend flag and RSI.
+
+    ``max_by`` over the series picks the last row in a grouped aggregate on
+    the series key, which reuses the feature windows' partitioning.
+    """
+    columns = [*keep, *INDICATORS]
+    last = F.max_by(F.struct(*columns), "ts").alias("last")
+    return features.groupBy(*by).agg(last).select(*by, *[F.col(f"last.{c}").alias(c) for c in columns])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import quality, requests as req
-from tickwise.operators.features import feature_table
+from tickwise.operators.features import feature_table, latest_indicators
 from tickwise.plans import tables
 from tickwise.plans.feature_sql import SERIES_SQL, feature_sql_body
 from tickwise.sources.bars import dedupe_series, key_conflicts
@@ -36,10 +36,7 @@ def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest store bar with its one-day return, 20-row mean, trend flag and RSI."""
-    cols = ["ts", "close", "return_1d", "ma_20", "ma5_ma20_cross", "rsi_14"]
-    f = store_feature_table(spark, data_dir)
-    last = F.max_by(F.struct(*cols), "ts").alias("last")
-    return f.groupBy("symbol").agg(last).select("symbol", *[F.col(f"last.{c}").alias(c) for c in cols])
+    return latest_indicators(store_feature_table(spark, data_dir), ["symbol"])
 
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tickwise.functions.windows import (
     rolling_sum,
     series_window,
 )
+from tickwise.operators import features
 from tickwise.operators.features import bar_range, calendar, true_range
 from tickwise.plans import tables
 from tickwise.plans.feature_sql import SERIES_SQL, from_features
@@ -136,15 +137,8 @@ def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each download, the last bar's return, 20-row mean, trend flag and RSI.
-
-    ``max_by`` over the series picks the last row in a grouped aggregate on
-    the series key, which reuses the feature windows' partitioning.
-    """
-    cols = ["symbol", "ts", "close", "return_1d", "ma_20", "ma5_ma20_cross", "rsi_14"]
-    f = tables.features(spark, data_dir)
-    last = F.max_by(F.struct(*cols), "ts").alias("last")
-    return f.groupBy("request_id").agg(last).select("request_id", *[F.col(f"last.{c}").alias(c) for c in cols])
+    """For each download, the last bar's return, 20-row mean, trend flag and RSI."""
+    return features.latest_indicators(tables.features(spark, data_dir), keep=["symbol"])
 
 
 # --- generic window primitives on close and volume --------------------------

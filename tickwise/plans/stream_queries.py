@@ -45,12 +45,12 @@ def stream_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-bar indicators per download kept by a stateful stream."""
+    """Latest-bar indicators per download kept current by a stream."""
     run = fresh_folder(spark, "stream-latest")
     q = jobs.start_latest_indicators(spark, table_path(data_dir, "price_bars"), f"{run}/latest",
                                      f"{run}/checkpoint")
     q.awaitTermination()
-    return read_latest(spark, f"{run}/latest", jobs.INDICATOR_SCHEMA)
+    return jobs.read_latest_indicators(spark, f"{run}/latest")
 
 
 def stream_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,30 @@
 """Structured Streaming jobs: bar ingest, store upserts, latest indicators, request intake.
 
-Every job reads landed files with a declared schema, drops repeats with
-streaming ``dropDuplicates`` (keyed state in the checkpoint, so a repeat
-arriving in any later batch adds nothing), and writes through
-``foreachBatch`` into versioned tables numbered by batch id.  A restart
-replays the last unfinished batch from the checkpoint; because that batch
-writes the same version number again (an unfinished folder is skipped by
-readers), nothing is lost or doubled.
-
-Keyed state grows with the number of distinct keys; on a cluster choose the
-RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
+Every job reads landed files with a declared schema and writes through
+``foreachBatch`` into versioned tables numbered by batch id.  A restart replays
+the last unfinished batch from the checkpoint; because that batch writes the
+same version number again (an unfinished folder is skipped by readers), nothing
+is lost or doubled.
+
+Stores, scores and indicators lie in buckets, of which a batch writes only those
+of its own symbols or downloads, and repeats are recognized there.  Ingest and
+request intake only ever add rows, so they drop repeats with streaming
+``dropDuplicates``: its keyed state grows with the number of distinct keys; on a
+cluster choose the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickwise.operators.features import store_features
+from tickwise.operators.features import add_features, latest_indicators, store_features
 from tickwise.operators.requests import validate_requests
 from tickwise.operators.saved_forests import CUTOFF, SCORE_SCHEMA, forest_scores
-from tickwise.sources.bucketed import read_buckets, write_buckets
+from tickwise.sources.bars import clean_prices, collapse_copies, partition_series
+from tickwise.sources.bucketed import buckets_of, read_buckets, write_buckets
 from tickwise.sources.ingest import (
     BAR_COLUMNS,
     clean_bars,
@@ -38,10 +37,8 @@ from tickwise.sources.schemas import BAR_SCHEMA, REQUEST_SCHEMA
 from tickwise.sources.versioned import (
     is_directory,
     read_all_versions,
-    read_latest_before,
     write_version,
 )
-from tickwise.session import ship_package
 
 
 def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -150,97 +147,44 @@ def read_scores(spark: SparkSession, scores_root: str) -> DataFrame:
 
 # --- latest indicators ---------------------------------------------------------
 
-KEEP_BARS = 20   # the widest window the latest-bar indicators reach back over
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("ts_micros", T.ArrayType(T.LongType())),
-    T.StructField("close", T.ArrayType(T.DoubleType())),
-])
-
-INDICATOR_SCHEMA = T.StructType([
+CLOSE_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("symbol", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()), T.StructField("close", T.DoubleType()),
-    T.StructField("return_1d", T.DoubleType()), T.StructField("ma_20", T.DoubleType()),
+])
+INDICATOR_SCHEMA = T.StructType([
+    *CLOSE_SCHEMA, T.StructField("return_1d", T.DoubleType()), T.StructField("ma_20", T.DoubleType()),
     T.StructField("ma5_ma20_cross", T.IntegerType()), T.StructField("rsi_14", T.DoubleType()),
 ])
 
 
-def _mean_full(values: list) -> float | None:
-    if any(v is None for v in values):
-        return None
-    return float(sum(values) / len(values))
-
-
-def latest_from_tail(n: int, closes: list) -> tuple:
-    """Indicators of the last row from the newest closes (oldest first) and the row count."""
-    last = closes[-1]
-    ret = None
-    if n >= 2 and closes[-2] is not None and last is not None and closes[-2] != 0:
-        ret = last / closes[-2] - 1.0
-    ma20 = _mean_full(closes[-20:]) if n >= 20 else None
-    ma5 = _mean_full(closes[-5:]) if n >= 5 else None
-    cross = 1 if (ma5 is not None and ma20 is not None and ma5 - ma20 > 1e-12 * abs(ma20)) else 0
-    rsi = None
-    if n >= 14:
-        deltas = []
-        for i in range(len(closes) - 14, len(closes)):
-            row = n - len(closes) + i
-            if row == 0 or closes[i] is None or closes[i - 1] is None:
-                deltas.append(0.0)
-            else:
-                deltas.append(closes[i] - closes[i - 1])
-        gain = sum(max(d, 0.0) for d in deltas) / 14.0
-        loss = sum(max(-d, 0.0) for d in deltas) / 14.0
-        rsi = 100.0 * gain / (gain + loss) if gain + loss != 0 else None
-    return last, ret, ma20, cross, rsi
-
-
-def _update_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rid = int(key[0])
-    if state.exists:
-        symbol, n, ts, close = state.get
-        kept = list(zip(ts, close))
-    else:
-        symbol, n, kept = None, 0, []
-    for pdf in batches:
-        symbol = symbol or str(pdf["symbol"].iloc[0])
-        n += len(pdf)
-        micros = [int(pd.Timestamp(t).value // 1000) for t in pdf["ts"]]
-        closes_in = [None if pd.isna(c) else float(c) for c in pdf["close"]]
-        kept.extend(zip(micros, closes_in))
-    kept.sort(key=lambda item: item[0])
-    kept = kept[-(KEEP_BARS + 1):]
-    closes = [None if c is None or c != c else float(c) for _, c in kept]
-    state.update((symbol, n, [int(t) for t, _ in kept], closes))
-    last, ret, ma20, cross, rsi = latest_from_tail(n, closes)
-    yield pd.DataFrame([{"request_id": rid, "symbol": symbol, "ts": pd.Timestamp(int(kept[-1][0]) * 1000),
-                         "close": last, "return_1d": ret, "ma_20": ma20, "ma5_ma20_cross": cross,
-                         "rsi_14": rsi}])
-
-
 def start_latest_indicators(spark: SparkSession, landed: str, result_root: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True):
-    """Keep each download's latest-bar indicators current as its bars land.
+    """Keep each download's latest-bar indicators current as its bars land (read them with ``read_latest_indicators``).
 
-    State per download is its row count and its newest ``KEEP_BARS + 1``
-    bars, which is all the latest row's windows can reach; a late earlier
-    bar that falls among them changes the result, an older one only the count.
+    The closes of all downloads are kept in buckets.  A batch adds its bars to
+    the buckets of its downloads, repeats only once, and works their indicators
+    out again with the same window operators as a batch job, so late bars count
+    wherever they belong.
     """
-    ship_package(spark)
-    rows = (landed_stream(spark, landed, BAR_SCHEMA, max_files)
-            .dropDuplicates(["request_id", "ts"])
-            .select("request_id", "symbol", "ts", F.nanvl("close", F.lit(None).cast("double")).alias("close")))
-    latest = rows.groupBy("request_id").applyInPandasWithState(
-        _update_latest, INDICATOR_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    rows = landed_stream(spark, landed, BAR_SCHEMA, max_files)
+    closes_root, latest_root = f"{result_root}/closes", f"{result_root}/latest"
+
+    def write(batch: DataFrame, number: int) -> None:
+        new = clean_prices(batch.select(*CLOSE_SCHEMA.names)).persist()
+        touched = buckets_of(new, "request_id")
+        known = read_buckets(spark, closes_root, CLOSE_SCHEMA, touched, below=number)
+        write_buckets(collapse_copies(known.unionByName(new), ["request_id", "ts", "symbol"]), closes_root, number, "request_id", touched)
+        new.unpersist()
+        closes = partition_series(read_buckets(spark, closes_root, CLOSE_SCHEMA, touched, below=number + 1))
+        unused = {c: F.lit(None).cast("double") for c in ("open", "high", "low", "volume")}     # no indicator here looks at them
+        found = latest_indicators(add_features(closes.withColumns(unused)), keep=["symbol"])
+        write_buckets(found, latest_root, number, "request_id", touched)
+
+    return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        old = read_latest_before(spark, result_root, batch_id, INDICATOR_SCHEMA)
-        merged = batch if old is None else old.join(batch.select("request_id"), "request_id", "left_anti").unionByName(batch)
-        write_version(merged, result_root, batch_id)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+def read_latest_indicators(spark: SparkSession, result_root: str) -> DataFrame:
+    return read_buckets(spark, f"{result_root}/latest", INDICATOR_SCHEMA)
 
 
 # --- request intake ------------------------------------------------------------
