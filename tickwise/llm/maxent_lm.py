@@ -1,20 +1,24 @@
 """A hashed maximum-entropy language model, and how well it predicts each document.
 
-Word counts cover the whole corpus.  The most frequent words form classes of
-their own; all others share one class, inside which a smoothed count decides.
-The class, and the word inside it, are drawn from two softmaxes over hashed
-n-gram and skip features.  Their weights are learned by local gradient steps
-over all training tokens, a part of each chunk in each round, and averaged
-after the round.
+Every training word has a place in a tree of classes.  The most frequent words
+hang near its root, in classes of falling frequency; all others are spread
+evenly over its leaves by their hash.  At each node a softmax picks the next
+branch: it starts from the corpus-wide counts below each branch and is tilted
+by hashed n-gram and skip features of the words before.  The weights of these
+features are learned by local gradient steps over all training tokens, a part
+of each chunk in each round, and averaged after the round.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from copy import copy
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +27,13 @@ from tickwise.session import fresh_folder
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
 END = np.uint64(0x7FB5D329728EA185)     # stands for the end of a text among the word hashes
-WIDTH = 32               # classes, and words in each class
-ROWS = 4096              # hashed features of the class model
-WORD_ROWS = 8192         # hashed features of the word model
+UNKNOWN = np.uint64(0)   # stands for every word that the training texts lack
+WIDTH = 32               # branches of a node
+SINGLES, CLASSES = 8, 20     # branches of the root that are single words, and classes of WIDTH words
+REST_BITS = 2            # the other branches of the root lead to all other words
+FREQUENT = SINGLES + CLASSES * WIDTH
+LEAF_BITS = REST_BITS + 15   # of the deepest tree
+FEATURES = 4
 ROUNDS = 3
 STRETCH = 1 << 15        # tokens whose features are held at once
 RANGE_ROWS = 500_000     # word counts looked up in one group
@@ -77,7 +85,7 @@ def count_words(chunks: DataFrame) -> DataFrame:
     The hash range is cut into parts of bounded size; each part adds up its
     words over all chunks and answers every chunk.  One row for each chunk and
     part with the counts in order, and one row without chunk for each part
-    with its totals and most frequent words.
+    with its totals, its most frequent words and the totals of its leaves.
     """
     entries = chunks.agg(F.sum(F.length("vocabulary") / 8)).head()[0] or 0
     bits = max(4, int(np.ceil(np.log2(entries / RANGE_ROWS + 1))))
@@ -100,133 +108,179 @@ def count_words(chunks: DataFrame) -> DataFrame:
         total = np.bincount(place, seen, len(distinct)).astype(np.int64)
         ends = np.cumsum([len(w) for w in words])
         counts = [c.tobytes() for c in np.split(total[place], ends[:-1])]
-        top = np.lexsort((distinct, -total))[:WIDTH * (WIDTH - 1)]
+        top = np.lexsort((distinct, -total))[:FREQUENT]
+        leaf, first = np.unique((distinct >> np.uint64(64 - LEAF_BITS)).astype(np.int64), return_index=True)
+        leaves = np.stack([leaf, np.add.reduceat(total, first), np.add.reduceat((total > 0).astype(np.int64), first)])
         part = table["part"][0].as_py()
         return pa.table({
             "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
             "part": pa.array([part] * (len(words) + 1), pa.int64()),
             "counts": pa.array([*counts, total[top].tobytes()], pa.binary()),
             "top": pa.array([None] * len(words) + [distinct[top].tobytes()], pa.binary()),
-            "tokens": pa.array([None] * len(words) + [int(total.sum())], pa.int64()),
-            "words": pa.array([None] * len(words) + [int((total > 0).sum())], pa.int64())})
+            "leaves": pa.array([None] * len(words) + [leaves.tobytes()], pa.binary())})
 
     parts = chunks.select("chunk", "vocabulary", "seen").mapInArrow(cut, "part long, chunk long, words binary, seen binary")
     return parts.groupBy("part").applyInArrow(
-        add_up, "chunk long, part long, counts binary, top binary, tokens long, words long").checkpoint()
+        add_up, "chunk long, part long, counts binary, top binary, leaves binary").checkpoint()
 
 
 class Model:
-    """Class and word softmaxes over hashed features of the words before."""
+    """Softmaxes over the branches of a tree of words, given hashed features of the words before."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, leaf_tokens: np.ndarray, leaf_words: np.ndarray):
+        """From the most frequent words, and the training tokens and distinct words of every leaf."""
+        self.total, self.distinct = int(leaf_tokens.sum()), int(leaf_words.sum())
         order = np.argsort(words)
         self.words, self.number = words[order], order
-        self.total, self.distinct = tokens, distinct
-        self.rest_tokens, self.rest_words = tokens - int(counts.sum()), distinct - len(words)
-        # The features that always hold start at the plain frequencies of classes and of words in them.
-        self.weights = np.zeros((ROWS + WORD_ROWS, WIDTH), np.float32)
-        often = np.zeros(WIDTH * WIDTH)
-        often[:len(counts)] = counts
-        often = often.reshape(WIDTH, WIDTH)
-        always = self.features(np.zeros(1, np.int64), np.ones(1, bool))[:1]
-        for kind in range(WIDTH - 1):
-            self.weights[self.rows(always, np.array([kind]))[0]] = np.log(often[kind] + SMOOTHING)
-        often[WIDTH - 1, 0] = self.rest_tokens
-        self.weights[self.rows(always)[0]] = np.log(often.sum(axis=1) + SMOOTHING)
+        self.depth = next((d for d in (1, 2) if 1 << REST_BITS + 5 * d >= self.distinct), 3)
+        leaf = (words >> np.uint64(64 - LEAF_BITS)).astype(np.int64)
+        mass = leaf_tokens + SMOOTHING * leaf_words
+        np.subtract.at(mass, leaf, counts + SMOOTHING)
+        mass[0] += SMOOTHING         # the leaf of unknown words
+        mass = np.maximum(mass, 0)
+        levels = [mass.reshape(-1, 1 << LEAF_BITS - REST_BITS - 5 * d).sum(axis=1) for d in range(self.depth + 1)]
+        often = np.zeros(FREQUENT)
+        often[:len(counts)] = counts + SMOOTHING
+        classes = often[SINGLES:].reshape(CLASSES, WIDTH)
+        root = np.concatenate([often[:SINGLES], classes.sum(axis=1), levels[0]])
+        self.start = np.log(np.maximum(np.concatenate(
+            [root[None], classes, *(x.reshape(-1, WIDTH) for x in levels[1:])]), 1e-20)).astype(np.float32)
+        self.leaf_mass = levels[-1]
+        # The tables of weights grow with the vocabulary, up to 8 MB.
+        self.row_bits = min(max(self.distinct.bit_length(), 13), 16)
+        self.weights = np.zeros((1 << self.row_bits, WIDTH), np.float32)
 
     def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """Rank of each frequent word; all others share the number after the last possible one."""
+        """Rank of each frequent word, -1 for all others."""
         if not len(self.words):
-            return np.full(len(tokens), WIDTH * (WIDTH - 1))
+            return np.full(len(tokens), -1)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, self.number[at], WIDTH * (WIDTH - 1))
-
-    def features(self, number: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Hashed context of each token: nothing, the word before, the one before that, both, and the last frequent word.
+        return np.where(self.words[at] == tokens, self.number[at], -1)
+
+    def choices(self, tokens: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The way from the root to each word: places of the words, nodes passed, and branches taken there."""
+        place = np.arange(len(tokens))
+        rest, grouped = place[number < 0], place[number >= SINGLES]
+        group, member = np.divmod(number[grouped] - SINGLES, WIDTH)
+        root = number.copy()
+        root[grouped] = SINGLES + group
+        path = (tokens[rest] >> np.uint64(64 - LEAF_BITS)).astype(np.int64)
+        root[rest] = SINGLES + CLASSES + (path >> LEAF_BITS - REST_BITS)
+        places, nodes, branches = [place, grouped], [np.zeros_like(place), 1 + group], [root, member]
+        base = 1 + CLASSES
+        for level in range(self.depth):
+            above = path >> LEAF_BITS - REST_BITS - 5 * level
+            places.append(rest)
+            nodes.append(base + above)
+            branches.append((path >> LEAF_BITS - REST_BITS - 5 * (level + 1)) % WIDTH)
+            base += 1 << REST_BITS + 5 * level
+        return np.concatenate(places), np.concatenate(nodes), np.concatenate(branches)
+
+    def features(self, tokens: np.ndarray, number: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Hashed context of each token: the word before, the one before that, both, and the last frequent word.
 
         ``first`` marks the tokens that start a text, which have no context.
         """
-        n, none = len(number), WIDTH * WIDTH
-        place = np.arange(n)
+        place = np.arange(len(tokens))
         begin = np.maximum.accumulate(np.where(first, place, 0))
-        one = np.where(place - 1 >= begin, np.roll(number, 1), none)
-        two = np.where(place - 2 >= begin, np.roll(number, 2), none)
-        known = np.maximum.accumulate(np.where(number < WIDTH * (WIDTH - 1), place, -1))
-        known = np.concatenate([[-1], known[:-1]])
-        last = np.where(known >= begin, number[known], none)
-        context = np.stack([np.zeros(n, np.int64), one, two, one * (none + 1) + two, last]).astype(np.uint64)
-        return mix64(context + (np.arange(1, 6, dtype=np.uint64) << np.uint64(40))[:, None])
-
-    def rows(self, features: np.ndarray, kind: np.ndarray | None = None) -> np.ndarray:
-        if kind is None:
-            return (features % np.uint64(ROWS)).astype(np.int64)
-        return ROWS + (mix64(features + kind.astype(np.uint64) + np.uint64(1)) % np.uint64(WORD_ROWS)).astype(np.int64)
-
-    def log_softmax(self, rows: np.ndarray) -> np.ndarray:
-        score = self.weights[rows[0]]
-        for r in rows[1:]:
+        one = np.where(place - 1 >= begin, np.roll(tokens, 1), END)
+        two = np.where(place - 2 >= begin, np.roll(tokens, 2), END)
+        known = np.concatenate([[-1], np.maximum.accumulate(np.where(number >= 0, place, -1))[:-1]])
+        last = np.where(known >= begin, tokens[known], END)
+        context = np.stack([one, two, mix64(one) + two, last])
+        return mix64(context + np.arange(1, FEATURES + 1, dtype=np.uint64)[:, None])
+
+    def rows(self, features: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The row of weights for each feature at a node."""
+        mixed = (features ^ (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed >> np.uint64(64 - self.row_bits)).astype(np.uint16)
+
+    def log_softmax(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        score = self.start[node]
+        for r in rows:
             score += self.weights[r]
         score -= score.max(axis=1, keepdims=True)
         return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
 
-    def learn(self, number: np.ndarray, first: np.ndarray, size: np.ndarray, batch: int = 1024) -> None:
+    def learn(self, tokens: np.ndarray, first: np.ndarray, size: np.ndarray, batch: int = 2048) -> None:
         """Gradient steps over all of the tokens; ``size`` gathers each row's squared gradients."""
-        for a in range(0, len(number), STRETCH):
-            low = max(a - batch, 0)      # context reaches back over the cut
-            features = self.features(number[low:a + STRETCH], first[low:a + STRETCH])[:, a - low:]
-            self._learn(features, number[a:a + STRETCH], size, batch)
-
-    def _learn(self, features: np.ndarray, number: np.ndarray, size: np.ndarray, batch: int) -> None:
-        kind, word = number // WIDTH, number % WIDTH
-        for a in range(0, len(number), batch):
-            part = slice(a, a + batch)
-            self._step(self.rows(features[:, part]), kind[part], size)
-            often = np.flatnonzero(kind[part] < WIDTH - 1) + a
-            if len(often):
-                self._step(self.rows(features[:, often], kind[often]), word[often], size)
-
-    def _step(self, rows: np.ndarray, target: np.ndarray, size: np.ndarray) -> None:
-        slope = np.exp(self.log_softmax(rows))
-        slope[np.arange(len(target)), target] -= 1
+        number = self.numbers(tokens)
+        for a in range(0, len(tokens), STRETCH):
+            low = max(a - STRETCH, 0)      # context reaches back over the cut
+            part = slice(low, a + STRETCH)
+            features = self.features(tokens[part], number[part], first[part])[:, a - low:]
+            place, node, branch = self.choices(tokens[a:a + STRETCH], number[a:a + STRETCH])
+            for i in range(0, len(place), batch):
+                step = slice(i, i + batch)
+                self._step(self.rows(features[:, place[step]], node[step]), node[step], branch[step], size)
+
+    def _step(self, rows: np.ndarray, node: np.ndarray, branch: np.ndarray, size: np.ndarray) -> None:
+        slope = np.exp(self.log_softmax(rows, node))
+        slope[np.arange(len(branch)), branch] -= 1
         flat = rows.ravel()
         order = np.argsort(flat, kind="stable")
-        start = np.flatnonzero(np.concatenate([[True], np.diff(flat[order]) != 0]))
-        total = np.add.reduceat(slope[order % len(target)], start, axis=0)
-        touched = flat[order][start]
+        ranked = flat[order]
+        start = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        total = np.add.reduceat(slope[order % len(branch)], start, axis=0)
+        touched = ranked[start]
         size[touched] += (total * total).mean(axis=1)
         self.weights[touched] -= STEP * total / np.sqrt(size[touched] + 1)[:, None]
 
-    def log10(self, tokens: np.ndarray, counts: np.ndarray, first: np.ndarray, batch: int = 1 << 15) -> np.ndarray:
-        """Log10 probability of each token after those before it."""
+    def log10(self, tokens: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token after those before it; ``counts`` are those of the training texts."""
+        tokens = np.where(counts > 0, tokens, UNKNOWN)
         number = self.numbers(tokens)
         out = np.zeros(len(tokens))
-        for a in range(0, len(tokens), batch):
-            low = max(a - batch, 0)      # context reaches back over the cut
-            features = self.features(number[low:a + batch], first[low:a + batch])[:, a - low:]
-            own = number[a:a + batch]
-            kind = own // WIDTH
-            value = self.log_softmax(self.rows(features))[np.arange(len(own)), kind].astype(np.float64)
-            often = np.flatnonzero(kind < WIDTH - 1)
-            if len(often):
-                value[often] += self.log_softmax(self.rows(features[:, often], kind[often]))[np.arange(len(often)), own[often] % WIDTH]
-            rare = np.flatnonzero(kind == WIDTH - 1)
-            value[rare] += np.log((counts[a:a + batch][rare] + SMOOTHING) / (self.rest_tokens + SMOOTHING * (self.rest_words + 1)))
-            out[a:a + batch] = value
+        for a in range(0, len(tokens), STRETCH):
+            low = max(a - STRETCH, 0)      # context reaches back over the cut
+            part, own = slice(low, a + STRETCH), slice(a, a + STRETCH)
+            features = self.features(tokens[part], number[part], first[part])[:, a - low:]
+            place, node, branch = self.choices(tokens[own], number[own])
+            for i in range(0, len(place), 1 << 13):
+                step = slice(i, i + (1 << 13))
+                value = self.log_softmax(self.rows(features[:, place[step]], node[step]), node[step])
+                np.add.at(out, a + place[step], value[np.arange(len(value)), branch[step]])
+        rest = np.flatnonzero(number < 0)
+        leaf = (tokens[rest] >> np.uint64(64 - REST_BITS - 5 * self.depth)).astype(np.int64)
+        out[rest] += np.log((counts[rest] + SMOOTHING) / self.leaf_mass[leaf])
         return out / np.log(10)
 
 
+def _start(counted: DataFrame) -> Model:
+    """The model before it has learned: corpus counts alone."""
+    parts = counted.where("chunk is null")
+    top = (parts.select("top", "counts").mapInArrow(_unpacked, "word long, n long")
+           .orderBy(F.desc("n"), "word").where("n > 0").limit(FREQUENT).toArrow())
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.frombuffer(part.as_py(), np.int64).reshape(3, -1)],
+                                                 ["leaf", "tokens", "words"])
+
+    # One row for each leaf of the deepest tree, so at most 1 << LEAF_BITS.
+    found = (parts.select("leaves").mapInArrow(leaves, "leaf long, tokens long, words long")
+             .groupBy("leaf").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).toArrow())
+    totals = np.zeros((2, 1 << LEAF_BITS), np.int64)
+    totals[:, found["leaf"].to_numpy()] = found["tokens"].to_numpy(), found["words"].to_numpy()
+    return Model(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), *totals)
+
+
 def train_model(chunks: DataFrame, counted: DataFrame) -> Model:
-    """Learn the weights from every training token once: local steps in each task, then the average."""
-    spark = chunks.sparkSession
-    totals = counted.where("chunk is null").agg(F.sum("tokens"), F.sum("words")).head()
-    top = (counted.where("chunk is null").select("top", "counts").mapInArrow(_unpacked, "word long, n long")
-           .orderBy(F.desc("n"), "word").where("n > 0").limit(WIDTH * (WIDTH - 1)).toArrow())
-    model = Model(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), totals[0] or 0, totals[1] or 0)
+    """Learn the weights from every training token once: local steps in each task, then the average.
+
+    Each row of weights is averaged over the tasks in proportion to what they
+    learned about it.
+    """
+    model = _start(counted)
+    height = 1024            # rows of weights sent together
     for turn in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
+        shared = chunks.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
-            local, size, steps = None, np.zeros(ROWS + WORD_ROWS, np.float32), 0
+            local = copy(shared.value)
+            local.weights = local.weights.copy()
+            size = np.zeros(len(local.weights), np.float32)
             for batch in batches:
                 for i in range(batch.num_rows):
                     rows, vocabulary, index, taught = (np.frombuffer(batch.column(k)[i].as_py(), kind)
@@ -234,32 +288,34 @@ def train_model(chunks: DataFrame, counted: DataFrame) -> Model:
                     index = index[np.repeat(taught, np.diff(rows))]
                     part = slice(len(index) * turn // ROUNDS, len(index) * (turn + 1) // ROUNDS)
                     if part.stop > part.start:
-                        if local is None:
-                            local = Model.__new__(Model)
-                            local.__dict__.update(shared.value.__dict__, weights=shared.value.weights.copy())
                         tokens = vocabulary[index[part]]
-                        first = np.concatenate([[True], tokens[:-1] == END])
-                        local.learn(local.numbers(tokens), first, size)
-                        steps += len(tokens)
-            if steps:
-                salt = uuid.uuid4().int % 64
-                for block in range(0, ROWS + WORD_ROWS, 1024):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), pa.array([salt]), pa.array([float(steps)]),
-                         *_bytes(local.weights[block:block + 1024] * np.float32(steps))], ["block", "salt", "steps", "total"])
+                        local.learn(tokens, np.concatenate([[True], tokens[:-1] == END]), size)
+            # Groups of tasks grow with the square root of their number, and so does what a group adds up.
+            group = isqrt(TaskContext.get().partitionId())
+            for block in range(0, len(size) if size.any() else 0, height):
+                part = slice(block, block + height)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([group]), *_bytes(size[part], local.weights[part] * size[part, None])],
+                    ["block", "tasks", "size", "total"])
 
         def add(table: pa.Table) -> pa.Table:
-            total = np.zeros((1024, WIDTH), np.float32)
-            for part in table["total"]:
+            size, total = np.zeros(height), np.zeros((height, WIDTH))
+            for one, part in zip(table["size"], table["total"]):
+                size += np.frombuffer(one.as_py(), np.float32)
                 total += np.frombuffer(part.as_py(), np.float32).reshape(total.shape)
-            return pa.table({"block": table["block"][:1], "salt": table["salt"][:1],
-                             "steps": pa.array([sum(table["steps"].to_pylist())]), "total": _bytes(total)[0]})
+            return pa.table([table["block"][:1], table["tasks"][:1], *_bytes(size.astype(np.float32), total.astype(np.float32))],
+                            names=table.column_names)
 
-        schema = "block long, salt long, steps double, total binary"
-        summed = chunks.select("rows", "vocabulary", "tokens", "learn").mapInArrow(learn, schema).groupBy("block", "salt").applyInArrow(add, schema)
+        schema = "block long, tasks long, size binary, total binary"
+        summed = (chunks.select("rows", "vocabulary", "tokens", "learn").mapInArrow(learn, schema)
+                  .groupBy("block", "tasks").applyInArrow(add, schema))
         weights = model.weights.copy()
-        for row in summed.groupBy("block").applyInArrow(add, schema).collect():
-            weights[row["block"]:row["block"] + 1024] = np.frombuffer(row["total"], np.float32).reshape(1024, WIDTH) / row["steps"]
+        for row in summed.groupBy("block").applyInArrow(add, schema).toLocalIterator():
+            size = np.frombuffer(row["size"], np.float32)
+            total = np.frombuffer(row["total"], np.float32).reshape(height, WIDTH)
+            known = np.flatnonzero(size)
+            weights[row["block"] + known] = total[known] / size[known, None]
+        model = copy(model)
         model.weights = weights
     return model
 
