@@ -18,6 +18,37 @@ def test_unmarked_text_lies_between_surge_and_dive():
     assert html_text.main_text(page) == f"{LONG}\nShort.\n{LONG}"
 
 
+def test_class_words_do_not_delete_the_article():
+    assert html_text.main_text('<p class="a"">Hello "world" again</p>') == 'Hello "world" again'
+    for names in ("content with-sidebar", "sidebar-left", "ad"):
+        assert html_text.main_text(f'<div class="{names}"><article><p>Whole text.</p></article></div>') == "Whole text."
+    assert html_text.main_text('<article><p>One.</p><section class="social science"><p>Two.</p></section>'
+                               '<div class="social">Follow us</div></article>') == "One.\nTwo."
+    assert html_text.main_text(f"<form id=form1><div class=menu>Home</div><h1>Head</h1><p>{LONG}</p></form>") == f"Head\n{LONG}"
+
+
+def test_a_page_without_an_article_element_gives_the_same_text():
+    inner = f"<h1>Head</h1><p>Short.</p><p>Also short.</p><p>{LONG}</p><p>{LONG}</p><p>End.</p>"
+    page = f"<body><nav><a href=a>Menu</a></nav><div class='ad'>{LONG}</div><article>{inner}</article><footer>{LONG}</footer></body>"
+    expected = f"Head\nShort.\nAlso short.\n{LONG}\n{LONG}\nEnd."
+    assert html_text.main_text(page) == html_text.main_text(page.replace("article>", "div>")) == expected
+
+
+def test_long_text_outside_the_marked_element_counts():
+    page = f"<article><p>A teaser.</p></article><div><p>{LONG * 12}</p></div><div>Small print.</div>"
+    assert html_text.main_text(page).split("\n")[:2] == ["A teaser.", LONG * 12]
+
+
+def test_a_column_of_pages(spark):
+    """Null and repeated pages, an empty table and other columns."""
+    ship_package(spark)
+    rows = [(1, None, "x"), (2, "", "x"), (3, "<p>Same</p>", "y"), (3, "<p>Same</p>", "y"), (None, "<b>", None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = pages.withColumn("main", html_text.extract_text("html"))
+    assert [r["main"] for r in found.collect()] == ["", "", "Same", "Same", ""]
+    assert found.limit(0).count() == 0
+
+
 def test_odd_pages():
     assert [html_text.main_text(p) for p in (None, "", "<", "<p", "<!-- x", "plain &lt;b&gt;", "<article><p>cut o")] == \
         ["", "", "<", "", "", "plain <b>", "cut o"]

@@ -1,14 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block element gives one line.  Text lengths
-are summed over a sliding window of lines; the main text begins where the sum
-surges and ends where it dives.
+are summed over a sliding window of lines; a stretch of main text begins where
+the sum surges and ends where it dives.  Elements and class words only change
+how much a line weighs.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3               # lines summed
-SURGE = 120              # characters in a window that start the main text, where no element marks it
+SURGE = 120              # characters in a window that start the main text
+OUTSIDE = 8              # how much less a line weighs outside the elements that mark the main text
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 #: Elements whose content is not text.
 HIDDEN = frozenset("script style noscript template head title iframe object svg math canvas textarea select".split())
 #: Elements around the text of a page.
@@ -28,109 +32,161 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 #: Words in class, id or role that mark such a part.
-HINTS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-                  "cookie cookies footer form gdpr menu modal nav navbar navigation newsletter notice popup promo related search "
-                  "share sharing sidebar social sponsor sponsored subscribe widget".split())
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+HINTS = frozenset("ads advert advertisement advertising breadcrumb breadcrumbs comment comments complementary cookie cookies footer gdpr "
+                  "nav navbar navigation newsletter popup sidebar sponsor sponsored subscribe".split())
+#: These do so only where no other name stands beside them, since they name subjects too.
+SUBJECTS = frozenset("ad banner consent form menu modal notice promo related search share sharing social widget".split())
+#: A name that starts with one of these describes the layout around a part, not the part.
+LAYOUT = frozenset("has no with without".split())
+MARKS = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 def _marked(attributes: str) -> bool:
-    return any(word in HINTS for value in MARKS.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
+    """Whether the names of an element say that it is not main text."""
+    for value in MARKS.findall(attributes):
+        names = [re.findall("[a-z]+", name) for name in value.strip("\"'").lower().split()]
+        names = [name for name in names if name and name[0] not in LAYOUT]
+        if any(HINTS.intersection(name) for name in names) or names and all(SUBJECTS.intersection(name) for name in names):
+            return True
+    return False
 
 
-def page_lines(page: str) -> tuple[list[str], list[int], bool]:
-    """The lines of a page outside menus and the like, the weight of each, and whether an element marks the main text.
+def _walk(page: str) -> Iterator[tuple[str, str, str, int]]:
+    """What a page consists of, in order: ``(kind, name or text, attributes, place)``.
 
-    The weight is the text length without links; lines outside the marked
-    main text weigh nothing.
+    The kinds are ``text``, ``open``, ``close`` (of the innermost open
+    element) and ``tag`` (every tag, before what it opens or closes).
     """
-    lines, weights, inside = [], [], []
-    parts: list[str] = []
-    linked = 0
-    open_tags: list[tuple[str, bool]] = []     # name, and whether its content is dropped
-    dropped = main = link = 0
-    any_main = False
+    open_names: list[str] = []
+    many: Counter[str] = Counter()
 
-    def end_line() -> None:
-        nonlocal parts, linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            lines.append(text)
-            weights.append(max(len(text) - linked, 0))
-            inside.append(main > 0)
-        parts, linked = [], 0
+    def close() -> tuple[str, str, str, int]:
+        many[name := open_names.pop()] -= 1
+        return "close", name, "", at
 
     at = 0
     while at < len(page):
         token = TOKEN.search(page, at)
         end = token.start() if token else len(page)
-        if end > at and not dropped:
-            parts.append(page[at:end])
-            linked += (end - at) * (link > 0)
+        if end > at:
+            yield "text", page[at:end], "", at
         if not token:
             break
         at = token.end()
         name = (token[2] or "").lower()
         if not name:
             continue
-        if name not in INLINE:
-            end_line()
-        elif name == "br":
-            parts.append(" ")
+        yield "tag", name, "", at
         if token[1]:
-            place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if place is not None:
-                for closed, drops in open_tags[place:]:
-                    dropped -= drops
-                    main -= closed in MAIN
-                    link -= closed == "a"
-                del open_tags[place:]
+            if many[name]:
+                while open_names[-1] != name:
+                    yield close()
+                yield close()
         elif name not in VOID and not token[3].endswith("/"):
             if name in HIDDEN:
-                close = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-                at = close.end() if close else len(page)
+                end_tag = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+                at = end_tag.end() if end_tag else len(page)
                 continue
-            if name == "p" or name == "li":     # these end where the next one starts
-                while open_tags and open_tags[-1][0] in (name, *INLINE):
-                    closed, drops = open_tags.pop()
-                    dropped -= drops
-                    link -= closed == "a"
-            drops = (name in AROUND and not (name == "header" and main)) or (name not in MAIN and name != "body" and _marked(token[3]))
-            open_tags.append((name, drops))
-            dropped += drops
+            if name in ("p", "li"):     # these end where the next one starts
+                while open_names and open_names[-1] in (name, *INLINE):
+                    yield close()
+            open_names.append(name)
+            many[name] += 1
+            yield "open", name, token[3], at
+
+
+def _wrappers(page: str) -> frozenset[int]:
+    """Places of the elements around the first article or, without one, around the first main heading.
+
+    Whatever their names say, they hold the main text.
+    """
+    places: list[int] = []
+    apart = 0                # open elements that never hold the main text
+    heading: frozenset[int] = frozenset()
+    for kind, name, _, place in _walk(page):
+        if kind == "open":
+            if not apart and name in MAIN:
+                return frozenset(places)
+            if not apart and name == "h1" and not heading:
+                heading = frozenset(places)
+            places.append(place)
+            apart += name in AROUND and name != "form"
+        elif kind == "close":
+            places.pop()
+            apart -= name in AROUND and name != "form"
+    return heading
+
+
+def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The lines of a page outside menus and the like, their text lengths without links, and which an element marks as main text."""
+    lines, weights, inside = [], [], []
+    parts: list[str] = []
+    linked = dropped = main = link = 0
+    wrappers = _wrappers(page)
+    drops: list[bool] = []   # for each open element, whether its content is dropped
+
+    def end_line() -> None:
+        nonlocal parts, linked
+        text = " ".join(html.unescape("".join(parts)).split())
+        if text:
+            lines.append(text)
+            weights.append(len(text) if main else max(len(text) - linked, 0))
+            inside.append(main > 0)
+        parts, linked = [], 0
+
+    for kind, name, attributes, place in _walk(page):
+        if kind == "text":
+            if not dropped:
+                parts.append(name)
+                linked += len(name) * (link > 0)
+        elif kind == "tag":
+            if name not in INLINE:
+                end_line()
+            elif name == "br":
+                parts.append(" ")
+        elif kind == "open":
+            around = name in AROUND and not (name == "header" and main)
+            drops.append(place not in wrappers and name not in ("body", *MAIN) and (around or _marked(attributes)))
+            dropped += drops[-1]
             main += name in MAIN
             link += name == "a"
-            any_main |= name in MAIN and not dropped
+        else:
+            dropped -= drops.pop()
+            main -= name in MAIN
+            link -= name == "a"
     end_line()
-    if any_main:
-        weights = [len(t) if i else 0 for t, i in zip(lines, inside)]
-    return lines, weights, any_main
+    return lines, np.array(weights, np.int64), np.array(inside, bool)
+
+
+def _stretches(weight: np.ndarray) -> np.ndarray:
+    """Which lines lie in a stretch whose window sums surge before they dive to nothing."""
+    sums = np.convolve(weight, np.ones(WINDOW, np.int64))[WINDOW - 1:]    # of each line and those after it
+    surge = min(SURGE, max(int(sums.max()), 1))
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
+    kept = np.zeros(len(weight), bool)
+    for start, end in edges.reshape(-1, 2).tolist():
+        if sums[start:end].max() >= surge:
+            kept[start + int(np.argmax(weight[start:end] > 0)):end] = True
+    return kept
 
 
 def main_text(page: str | None) -> str:
-    """The main text of one page, one line per block; empty if there is none."""
-    lines, weights, marked = page_lines(page or "")
+    """The main text of one page, one line per block; empty if there is none.
+
+    Where an element marks the main text, other lines need ``OUTSIDE`` times
+    as much text to count.
+    """
+    lines, weight, inside = page_lines(page or "")
     if not lines:
         return ""
-    weight = np.array(weights)
-    sums = np.convolve(weight, np.ones(WINDOW, np.int64))[WINDOW - 1:]    # of each line and those after it
-    surge = 1 if marked else min(SURGE, max(int(sums.max()), 1))
-    kept, best = (0, 0), 0
-    at = 0
-    while at < len(lines):
-        if sums[at] < surge or not weight[at]:
-            at += 1
-            continue
-        end = at
-        while end < len(lines) and sums[end]:
-            end += 1
-        if marked:
-            kept = (kept[0] if best else at, end)
-            best = 1
-        elif (total := int(weight[at:end].sum())) > best:
-            kept, best = (at, end), total
-        at = end
-    return "\n".join(line for line, w in zip(lines[kept[0]:kept[1]], weights[kept[0]:kept[1]]) if w or not marked)
+    if inside.any():
+        kept = _stretches(weight * inside) & inside
+        beyond = weight * ~inside // OUTSIDE
+        if np.convolve(beyond, np.ones(WINDOW, np.int64)).max() >= SURGE:
+            kept |= _stretches(beyond) & ~inside
+    else:
+        kept = _stretches(weight)
+    return "\n".join(line for line, k in zip(lines, kept.tolist()) if k)
 
 
 def extract_text(page: str | Column) -> Column:
