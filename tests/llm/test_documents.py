@@ -186,6 +186,27 @@ def test_repeated_lines_stay_once(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_similar_lines_are_found_as_by_brute_force(spark):
+    """Made-up lines, some with one to four changed words: the lines that stay are one of each linked group."""
+    rng = random.Random(11)
+    lines = [prose(rng, rng.randrange(3, 40)) for _ in range(80)]
+    for line in lines[:60]:
+        words = line.split(" ")
+        for _ in range(rng.randrange(1, 5)):
+            words[rng.randrange(len(words))] = rng.choice(WORDS)
+        lines.append(" ".join(words))
+    sets = [{x[i:i + 5] for i in range(max(len(x) - 4, 1))} for x in lines]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    left = {r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).collect() if r["text"]}
+    assert left == set(group) and 80 < len(left) < len(lines)
+
+
 def test_short_lines_that_repeat_stay_once_and_blank_ones_always(spark):
     rows = [(1, "All rights reserved.\n\n第一章　総則\n}"), (2, "own\n \n第一章　総則\n\nAll rights reserved."), (3, "}\n\u3000\nlast")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.session import ship_package, work_root
 
@@ -24,6 +24,14 @@ SLICE_CHARS = 1 << 19
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A column name that the table does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def prepare(spark: SparkSession) -> None:
     """Set a session up for the text operators.
 

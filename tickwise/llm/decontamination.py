@@ -24,6 +24,7 @@ from tickwise.llm.arrow_text import WordHasher, prepare, text_slices
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 WINDOW = 10              # words of a test phrase
 SLOP = 5                 # further words that may lie between those of a proximity match
+CANDIDATES = 1 << 20     # places of rarest terms that are followed up at once
 PHRASE_BLOCK = 2_000_000     # test words searched for in one pass over the index
 
 
@@ -68,7 +69,8 @@ class Phrases:
             each = count[owners] - size + 1
             owner = np.repeat(owners, each)
             first = rows[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(each) - each, each)
-            self.groups.append((owner, words[first[:, None] + np.arange(size)]))
+            windows = np.unique(np.column_stack([owner.astype(np.uint64), words[first[:, None] + np.arange(size)]]), axis=0)
+            self.groups.append((windows[:, 0].astype(np.int64), windows[:, 1:]))
 
 
 class Shard:
@@ -88,21 +90,26 @@ class Shard:
         found = self.postings[np.minimum(at, len(self.postings) - 1)]
         return np.where((at < len(self.postings)) & (found >> 32 == term), found & 0xFFFFFFFF, -1)
 
-    def search(self, owner: np.ndarray, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
-        """Exact matches (item, first word) and proximity matches (item, word near them)."""
-        none = np.zeros(0, np.int64)
-        size = phrases.shape[1]
+    def search(self, owner: np.ndarray, phrases: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Exact matches (item, first word) and proximity matches (item, word near them), in parts of bounded size."""
         term = np.minimum(np.searchsorted(self.terms, phrases), max(len(self.terms) - 1, 0))
         if not len(self.terms):
-            return none, none, none, none
+            return
         there = (self.terms[term] == phrases).all(axis=1)
         term, owner = term[there], owner[there]
-        if not len(term):
-            return none, none, none, none
         postings = self.start[term + 1] - self.start[term]
         rarity = np.argsort(postings, axis=1, kind="stable")
         term = np.take_along_axis(term, rarity, axis=1)
         many = np.take_along_axis(postings, rarity, axis=1)[:, 0]
+        held, first = np.concatenate([[0], np.cumsum(many)]), 0
+        while first < len(term):
+            end = max(int(np.searchsorted(held, held[first] + CANDIDATES, side="right")) - 1, first + 1)
+            yield self._follow(owner[first:end], term[first:end], rarity[first:end], many[first:end], slop)
+            first = end
+
+    def _follow(self, owner: np.ndarray, term: np.ndarray, rarity: np.ndarray, many: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
+        """Matches of phrases whose terms are given from the rarest, which has ``many`` postings, to the most frequent."""
+        size = term.shape[1]
         phrase = np.repeat(np.arange(len(term)), many)
         at = self.positions[self.start[term[phrase, 0]] + np.arange(len(phrase)) - np.repeat(np.cumsum(many) - many, many)]
         doc = np.searchsorted(self.doc_words, at, side="right") - 1
@@ -113,12 +120,23 @@ class Shard:
         for k in range(1, size):
             place = begin[keep] + rarity[phrase[keep], k]
             keep = keep[self.next_posting(term[phrase[keep], k], place) == place]
-        # Near: every further term stands within reach of the rarest one, in any order.
+        # Near: all terms stand within one stretch of words, in any order; first, each must be within reach of the rarest.
         reach = size - 1 + slop
         near = np.arange(len(at))
         for k in range(1, size):
             found = self.next_posting(term[phrase[near], k], np.maximum(at[near] - reach, low[near]))
             near = near[(found >= 0) & (found <= np.minimum(at[near] + reach, high[near] - 1))]
+        together = np.zeros(len(at), bool)
+        for before in range(reach + 1):
+            left = near[~together[near]]
+            start = at[left] - before
+            left, start = left[start >= low[left]], start[start >= low[left]]
+            for k in range(1, size):
+                found = self.next_posting(term[phrase[left], k], start)
+                fits = (found >= 0) & (found <= np.minimum(start + reach, high[left] - 1))
+                left, start = left[fits], start[fits]
+            together[left] = True
+        near = np.flatnonzero(together)
         return owner[phrase[keep]], begin[keep], owner[phrase[near]], at[near]
 
 
@@ -187,6 +205,18 @@ def _joined(found: DataFrame) -> DataFrame:
     return merged.select("key", "n_words", hit.alias("n_hit"), "matches", "near_items")
 
 
+def _merged(spans: np.ndarray, doc_words: np.ndarray) -> np.ndarray:
+    """Stretches ``(item, first word, end)`` in order, those of one item that touch inside a document made one."""
+    if not spans.size:
+        return spans
+    item, begin, end = spans[:, np.lexsort((spans[1], spans[0]))]
+    doc = np.searchsorted(doc_words, begin, side="right")
+    end = np.maximum.accumulate((item << 32) + end) - (item << 32)
+    new = np.ones(len(item), bool)
+    new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (begin[1:] > end[:-1])
+    return np.stack([item[new], begin[new], end[np.append(np.flatnonzero(new)[1:], len(item)) - 1]])
+
+
 def _found(number: int, docs: list, shard: Shard, phrases: Phrases, slop: int) -> list[dict]:
     """The result rows of one shard."""
     rows = [{"shard": number, "place": i, "key": d, "n_words": n, "n_hit": 0, "matches": [], "near_items": []}
@@ -194,24 +224,19 @@ def _found(number: int, docs: list, shard: Shard, phrases: Phrases, slop: int) -
     hit = np.zeros(int(shard.doc_words[-1]) + 1, np.int64)
     near_pairs, spans = [], []
     for owner, words in phrases.groups:
-        item, begin, near, at = shard.search(owner, words, slop)
-        np.add.at(hit, begin, 1)
-        np.add.at(hit, begin + words.shape[1], -1)
-        spans.append(np.stack([item, begin, begin + words.shape[1]]))
-        near_pairs.append(np.unique(np.stack([np.searchsorted(shard.doc_words, at, side="right") - 1, near]), axis=1))
+        for item, begin, near, at in shard.search(owner, words, slop):
+            np.add.at(hit, begin, 1)
+            np.add.at(hit, begin + words.shape[1], -1)
+            spans.append(_merged(np.stack([item, begin, begin + words.shape[1]]), shard.doc_words))
+            near_pairs.append(np.unique(np.stack([np.searchsorted(shard.doc_words, at, side="right") - 1, near]), axis=1))
     covered = np.concatenate([[0], np.cumsum(np.cumsum(hit[:-1]) > 0)])
     for doc in np.flatnonzero(np.diff(covered[shard.doc_words])).tolist():
         rows[doc]["n_hit"] = int(covered[shard.doc_words[doc + 1]] - covered[shard.doc_words[doc]])
     if spans:
-        item, begin, end = (x := np.concatenate(spans, axis=1))[:, np.lexsort((x[1], x[0]))]
+        item, begin, end = _merged(np.concatenate(spans, axis=1), shard.doc_words)
         doc = np.searchsorted(shard.doc_words, begin, side="right") - 1
-        new = np.ones(len(item), bool)
-        new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (begin[1:] > end[:-1])
-        last = np.append(np.flatnonzero(new)[1:], len(item)) - 1
-        for i, j in zip(np.flatnonzero(new).tolist(), last.tolist()):
-            low = int(shard.doc_words[doc[i]])
-            rows[doc[i]]["matches"].append(
-                {"item": phrases.items[item[i]], "first": int(begin[i]) - low, "end": int(end[j]) - low})
+        for i, d, a, b, low in zip(*(x.tolist() for x in (item, doc, begin, end, shard.doc_words[doc]))):
+            rows[d]["matches"].append({"item": phrases.items[i], "first": a - low, "end": b - low})
         for d, i in np.unique(np.concatenate(near_pairs, axis=1), axis=1).T.tolist():
             rows[d]["near_items"].append(phrases.items[i])
     return rows
@@ -219,7 +244,12 @@ def _found(number: int, docs: list, shard: Shard, phrases: Phrases, slop: int) -
 
 def find_contamination(df: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text",
                        item: str = "item_id", test_text: str = "text") -> DataFrame:
-    """Index all documents, store the index, and search it for every test phrase (see ``search_index``)."""
+    """Index all documents, store the index, and search it for every test phrase (see ``search_index``).
+
+    One row for each row of ``df``: null and empty texts have no words and no
+    matches, rows with a null or repeated key are searched like all others,
+    and an empty table on either side finds nothing.
+    """
     prepare(df.sparkSession)
     index = index_documents(df, key, text).checkpoint()
     return search_index(index, tests, item, test_text).withColumnRenamed("key", key)

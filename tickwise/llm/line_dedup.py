@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import SLICE_BYTES, SpanHasher, code_points, mix64, prepare, sorted_distinct, text_bytes
-from tickwise.llm.set_links import connect_sets
+from tickwise.llm.arrow_text import SLICE_BYTES, SpanHasher, code_points, mix64, prepare, sorted_distinct, spare_name, text_bytes
+from tickwise.llm.linked_groups import connect_similar
+from tickwise.llm.ngram_join import may_link
 from tickwise.session import fresh_folder
 
 SHINGLE_CHARS = 5        # one changed character in a line of 60 leaves a similarity of 0.84
@@ -24,7 +25,7 @@ PERCENT = 80             # least similarity, in hundredths
 BANDS, BAND_ROWS = 8, 3  # a pair at the least similarity shares a band with probability 0.997
 BITMAP_BITS = 256
 SKETCHED_LINES = 1 << 10
-BROADCAST_KEYS = 2_000_000
+SHINGLE_BITS = np.uint64((1 << 54) - 1)     # of a hash, beside the number of its line
 
 
 class LineShingler:
@@ -74,16 +75,13 @@ def _distinct_shingles(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sorted_distinct(line << np.uint64(54) | shingles >> np.uint64(10))
 
 
-def _per_line(found: np.ndarray, lines: int) -> np.ndarray:
-    return np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=lines)
-
-
-def _sizes_and_bitmaps(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each line, and for each class of shingles whether the line has an odd number."""
-    found = _distinct_shingles(shingles, first)
-    line = (found >> np.uint64(54)).astype(np.int64)
-    odd = np.bincount(line * BITMAP_BITS + (found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=(len(first) - 1) * BITMAP_BITS) & 1
-    return np.bincount(line, minlength=len(first) - 1), np.packbits(odd.astype(np.uint8)).reshape(-1, BITMAP_BITS // 8)
+def _line_sets(lines: pa.Array) -> list[np.ndarray]:
+    """The distinct shingles of each line."""
+    shingler, out = LineShingler(), []
+    for a, n in _pieces(lines):
+        found = _distinct_shingles(*shingler(lines.slice(a, n).to_pylist()))
+        out += np.split(found & SHINGLE_BITS, np.searchsorted(found >> np.uint64(54), np.arange(1, n, dtype=np.uint64)))
+    return out
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -93,7 +91,7 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 
 def _sketches(distinct: DataFrame) -> DataFrame:
-    """One row per distinct line: identity, number of shingles, bands and parity bitmap."""
+    """One row per distinct line: identity, number and digest of its shingles, bands and parity bitmap."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = LineShingler()
         for batch in batches:
@@ -101,36 +99,19 @@ def _sketches(distinct: DataFrame) -> DataFrame:
                 part = batch.slice(a, n)
                 shingles, first = shingler(part.column(1).to_pylist())
                 bands = shingler.bands(shingles, first).view(np.int64)
-                sizes, bitmaps = _sizes_and_bitmaps(shingles, first)
+                found = _distinct_shingles(shingles, first)
+                line = (found >> np.uint64(54)).astype(np.int64)
+                starts = np.searchsorted(line, np.arange(n))
+                digests = np.add.reduceat(mix64((found & SHINGLE_BITS) + np.uint64(1)), starts).view(np.int64)
+                odd = np.bincount(line * BITMAP_BITS + (found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=n * BITMAP_BITS) & 1
+                bitmaps = np.packbits(odd.astype(np.uint8)).reshape(n, -1)
                 offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes),
+                    [part.column(0), pa.array(np.bincount(line, minlength=n)), pa.array(digests),
                      pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), pa.array([x.tobytes() for x in bitmaps], pa.binary())],
-                    ["set", "n", "entries", "bitmap"])
-
-    return distinct.select("set", "line").mapInArrow(sketch, "set long, n long, entries array<long>, bitmap binary")
-
-
-def _verified(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of lines whose whole sets of shingles are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    texts = distinct.select("set", "line").join(wanted, "set", "left_semi")
-
-    @F.arrow_udf("boolean")
-    def similar(one: pa.Array, two: pa.Array) -> pa.Array:
-        shingler, out = LineShingler(), [np.zeros(0, bool)]
-        for a, n in _pieces(one, two):
-            found = [_distinct_shingles(*shingler(side.slice(a, n).to_pylist())) for side in (one, two)]
-            every = np.sort(np.concatenate(found))
-            both = _per_line(every[1:][every[1:] == every[:-1]], n)
-            out.append(100 * both >= PERCENT * (_per_line(every, n) - both))
-        return pa.array(np.concatenate(out))
+                    ["set", "n", "a", "entries", "sketch"])
 
-    return (pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
-            .where(similar("one", "two")).select("a", "b").checkpoint())
+    return distinct.select("set", "line").mapInArrow(sketch, "set long, n long, a long, entries array<long>, sketch binary")
 
 
 def _without_places(places: Column, removed: Column) -> Column:
@@ -155,7 +136,8 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
              .where(F.col("line").rlike(NOT_BLANK)).withColumn("set", F.xxhash64("line")))
     distinct = _written(lines.groupBy("set").agg(F.any_value("line").alias("line"), F.min(F.struct("key", "place")).alias("first"),
                                                  F.count(F.lit(1)).alias("times")), "lines")
-    groups = connect_sets(_sketches(distinct).checkpoint(), lambda pairs: _verified(distinct, pairs), PERCENT)
+    groups = connect_similar(_sketches(distinct).checkpoint(), distinct.select("set", F.col("line").alias("text")), lambda: _line_sets,
+                             lambda *pair: may_link(*pair, PERCENT), np.uint64, PERCENT)
     seen = (distinct.select("set", "first", "times").join(groups.withColumnRenamed("node", "set"), "set", "left")
             .select("set", "first", "times", F.coalesce("component", "set").alias("component")).checkpoint())
     kept = (seen.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("times"))
@@ -164,8 +146,9 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     removed = (lines.select("set", "key", "place").join(repeated, "set").where(F.struct("key", "place") != F.col("kept"))
                .groupBy("key").agg(F.collect_set("place").alias("removed")))
     places = F.split(F.col(text), "\n")
-    left = _without_places(places, F.col("removed"))
-    return (df.join(removed.withColumnRenamed("key", "removed_key"), F.col(key) == F.col("removed_key"), "left")
-            .withColumns({"n_lines": F.coalesce(F.size(places), F.lit(0)), "n_removed": F.coalesce(F.size("removed"), F.lit(0)),
-                          text: F.when(F.col("removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))})
-            .drop("removed", "removed_key"))
+    gone, owner = spare_name(df, "removed"), spare_name(df, "removed_key")
+    left = _without_places(places, F.col(gone))
+    return (df.join(removed.toDF(owner, gone), F.col(key) == F.col(owner), "left")
+            .withColumns({"n_lines": F.coalesce(F.size(places), F.lit(0)), "n_removed": F.coalesce(F.size(gone), F.lit(0)),
+                          text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))})
+            .drop(gone, owner))

@@ -10,6 +10,7 @@ way twice.  An Aho-Corasick automaton finds the pieces that occur.
 
 from __future__ import annotations
 
+import codecs
 from functools import lru_cache
 
 import ahocorasick
@@ -28,6 +29,8 @@ PAIRS = 100_000          # remembered checks of neighbours
 NEVER = float("inf")
 PROBES = ("a", "  a b  ", "\ta\r\nb", "\x00\U0001f600 　", "é́ A.b", "<s>a</s>")
 
+codecs.register_error("replace_each_byte", lambda bad: ("�", bad.start + 1))
+
 
 class PieceModel:
     """One model file (its bytes): a merge-type model with byte fallback that keeps all white space."""
@@ -212,17 +215,10 @@ class PieceModel:
                 out.append("")
                 continue
             start = int(offsets[a]) + int(self.spaced[flat[a]])
-            out.append(_valid_text(bytes(content[start:int(offsets[b])])))
+            out.append(bytes(content[start:int(offsets[b])]).decode(errors="replace_each_byte"))
         return pa.array(out, pa.string())
 
 
-def _valid_text(data: bytes) -> str:
-    try:
-        return data.decode()
-    except UnicodeDecodeError as bad:
-        return data[:bad.start].decode() + "�" + _valid_text(data[bad.start + 1:])
-
-
 @lru_cache(maxsize=2)
 def _model(model: bytes) -> PieceModel:
     return PieceModel(model)

@@ -1,23 +1,13 @@
-"""Links between similar sets, found through shared index entries.
-
-Large groups of near copies never turn into all their pairs: sets first meet
-the smallest set of their index entry; only what is still unconnected after
-that is compared further, behind a bitmap bound that rejects no true link.
-"""
+"""Rows grouped by index entry inside tasks, and parity bitmaps of sets."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tickwise.llm.components import connected_components
 
 BITMAP_BYTES = 256
-GROUP_BLOCK = 4096       # members of one index entry compared in one task
 
 
 def parity_bitmap(tokens: np.ndarray) -> bytes:
@@ -26,25 +16,6 @@ def parity_bitmap(tokens: np.ndarray) -> bytes:
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
-def similar_enough(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets share at least ``percent`` hundredths of their union."""
-    at = np.minimum(np.searchsorted(two, one), len(two) - 1)
-    both = int((two[at] == one).sum())
-    return 100 * both >= percent * (len(one) + len(two) - both)
-
-
-def _may_link(n: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Members whose sizes and bitmaps leave a link possible.
-
-    Differing parity bits are at most the tokens that only one set has, and a
-    link allows (100 - percent) / (100 + percent) of both sizes for those.
-    """
-    a, b = n[one], n[others]
-    others = others[100 * np.minimum(a, b) >= percent * np.maximum(a, b)]
-    differ = np.bitwise_count(bits[one] ^ bits[others]).sum(axis=1, dtype=np.int64)
-    return others[(100 + percent) * differ <= (100 - percent) * (a + n[others])]
-
-
 def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Rows sorted by entry, cut only between entries, and where each entry starts (and the end)."""
     held = None
@@ -63,76 +34,3 @@ def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
 
 def _starts(entry: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1], [True]]))
-
-
-def _bits(bitmaps: pa.Array) -> np.ndarray:
-    """One row of 64-bit words per bitmap; all bitmaps are equally long."""
-    rows = bitmaps.to_pylist()
-    return np.frombuffer(b"".join(rows), np.uint64).reshape(len(rows), len(rows[0]) // 8 if rows else 1)
-
-
-def connect_sets(sets: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """``node`` and ``component`` for every set that links with another.
-
-    ``sets`` has a row for each distinct set: ``set`` (a long), its size ``n``,
-    its ``entries`` (longs; similar sets share one) and its parity ``bitmap``.
-    ``verify`` keeps of the pairs ``(a, b)`` those that are similar enough.
-    """
-    short = sets.select("set", "n", "bitmap")
-
-    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Entries with several sets, each with its size and smallest set."""
-        for table, starts in _whole_entries(batches):
-            size = np.diff(starts)
-            member = table["set"].to_numpy()
-            lead = np.repeat(np.minimum.reduceat(member, starts[:-1]), size)
-            many = np.repeat(size, size)
-            keep = many > 1
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (table["entry"].to_numpy(), member, lead, many)],
-                                             ["entry", "set", "lead", "members"])
-
-    entries = (sets.select(F.explode("entries").alias("entry"), "set").repartition("entry").sortWithinPartitions("entry")
-               .mapInArrow(meetings, "entry long, set long, lead long, members long").checkpoint())
-
-    @F.arrow_udf("boolean")
-    def possible(n: pa.Array, m: pa.Array, bits: pa.Array, others: pa.Array) -> pa.Array:
-        n, m = n.to_numpy(), m.to_numpy()
-        differ = np.bitwise_count(_bits(bits) ^ _bits(others)).sum(axis=1, dtype=np.int64)
-        return pa.array((100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-                        & ((100 + percent) * differ <= (100 - percent) * (n + m)))
-
-    led = entries.where("set != lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
-    led = (led.join(short.toDF("a", "n", "bits"), "a").join(short.toDF("b", "m", "others"), "b")
-           .where(possible("n", "m", "bits", "others")).select("a", "b"))
-    links = verify(led)
-    groups = connected_components(links)
-
-    def unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of one entry that may link and are not connected yet."""
-        for table, starts in _whole_entries(batches):
-            member, group, n = (table[c].to_numpy() for c in ("set", "component", "n"))
-            bits, pairs = _bits(table["bitmap"]), [np.zeros((2, 0), np.int64)]
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                names, place, many = np.unique(group[a:b], return_inverse=True, return_counts=True)
-                largest = many.argmax()
-                for i in np.flatnonzero(place != largest).tolist():
-                    others = a + np.flatnonzero((place != place[i]) & ((place == largest) | (np.arange(b - a) > i)))
-                    others = _may_link(n, bits, a + i, others, percent)
-                    pairs.append(np.sort(np.stack([np.full(len(others), member[a + i]), member[others]]), axis=0))
-            found = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
-
-    blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("set"), blocks)
-    shared = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
-                         lambda k: F.xxhash64("entry", F.least(own, k), F.greatest(own, k)))
-    labelled = short.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
-    open_entries = (entries.join(labelled.select("set", "component"), "set").groupBy("entry")
-                    .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry"))
-    rest = (entries.join(open_entries, "entry")
-            .select(F.explode(F.when(blocks == 1, F.array("entry")).otherwise(shared)).alias("entry"), "set")
-            .join(labelled, "set").repartition("entry").sortWithinPartitions("entry")
-            .mapInArrow(unconnected, "a long, b long"))
-    links = links.unionByName(verify(rest))
-    return connected_components(links)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrow_text import prepare
+from tickwise.llm.arrow_text import prepare, spare_name
 
 
 ORDER = 4                # characters of context
@@ -93,7 +93,8 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url"
     """
     prepare(df.sparkSession)
     host, path = url_parts(url)
-    parsed = df.withColumns({"host": host, "path": path})
+    joined = spare_name(df, "form")
+    parsed = df.withColumns({"host": host, "path": path}).drop("score")
     rule, verdict = deciding_rule(F.col("host"), F.col("path"), rules)
     parsed = parsed.withColumns({"rule": rule, "verdict": verdict})
     form = F.translate(F.concat("host", "path"), "123456789", "0" * 9)
@@ -107,5 +108,5 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url"
     scored = (grams.join(gains, "gram").groupBy("form")
               .agg(F.avg("gain").alias("score"), F.any_value("allow").alias("allow"), F.any_value("block").alias("block"))).checkpoint()
     cut = _best_cut(scored)
-    judged = parsed.withColumn("form", form).join(scored.select("form", "score"), "form", "left").drop("form")
+    judged = parsed.withColumn(joined, form).join(scored.select(F.col("form").alias(joined), "score"), joined, "left").drop(joined)
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("score") > cut, "allow").otherwise("block")))
