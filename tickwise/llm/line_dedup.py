@@ -8,6 +8,7 @@ the first stays in the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +76,9 @@ def _distinct_shingles(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sorted_distinct(line << np.uint64(54) | shingles >> np.uint64(10))
 
 
-def _line_sets(lines: pa.Array) -> list[np.ndarray]:
+def _line_sets(shingler: LineShingler, lines: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each line."""
-    shingler, out = LineShingler(), []
+    out = []
     for a, n in _pieces(lines):
         found = _distinct_shingles(*shingler(lines.slice(a, n).to_pylist()))
         out += np.split(found & SHINGLE_BITS, np.searchsorted(found >> np.uint64(54), np.arange(1, n, dtype=np.uint64)))
@@ -136,7 +137,7 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
              .where(F.col("line").rlike(NOT_BLANK)).withColumn("set", F.xxhash64("line")))
     distinct = _written(lines.groupBy("set").agg(F.any_value("line").alias("line"), F.min(F.struct("key", "place")).alias("first"),
                                                  F.count(F.lit(1)).alias("times")), "lines")
-    groups = connect_similar(_sketches(distinct).checkpoint(), distinct.select("set", F.col("line").alias("text")), lambda: _line_sets,
+    groups = connect_similar(_sketches(distinct).checkpoint(), distinct.select("set", F.col("line").alias("text")), lambda: partial(_line_sets, LineShingler()),
                              lambda *pair: may_link(*pair, PERCENT), np.uint64, PERCENT)
     seen = (distinct.select("set", "first", "times").join(groups.withColumnRenamed("node", "set"), "set", "left")
             .select("set", "first", "times", F.coalesce("component", "set").alias("component")).checkpoint())
