@@ -17,21 +17,6 @@ from tickwise.sources.ingest import ingest_bars, merge_into_store, read_store
 from tickwise.streaming import jobs
 
 
-@pytest.fixture(scope="module")
-def landing(spark, odd_dir):
-    """The odd bar table cut into shuffled files, with repeats that land again in later files."""
-    root = tempfile.mkdtemp(prefix="tickwise-landing-")
-    bars = tables.bars(spark, odd_dir).withColumn("_part", (F.rand(5) * 4).cast("int"))
-    parts = [bars.where(F.col("_part") == i).drop("_part") for i in range(4)]
-    parts.append(bars.where(F.col("_part") == 0).sample(fraction=0.3, seed=1).drop("_part"))
-    folders = []
-    for i, part in enumerate(parts):
-        staged = os.path.join(root, f"stage-{i}")
-        part.coalesce(1).write.parquet(staged)
-        folders.append(staged)
-    return root, folders
-
-
 def _land(folders, upto, target):
     os.makedirs(target, exist_ok=True)
     for i, staged in enumerate(folders[:upto]):

@@ -201,17 +201,15 @@ def importance_consensus(ranked: DataFrame) -> DataFrame:
                     F.row_number().over(w).cast("int").alias("rank"))
 
 
-def fit_pooled_forest(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, trees: int = DEFAULT_TREES,
-                      depth: int = DEFAULT_DEPTH, seed: int = SEED, by: Sequence[str] = ("request_id",)):
-    """One MLlib forest on the train rows of all series.
+def fit_pooled(train: DataFrame, classifier, inputs: Sequence[str] = MODEL_INPUTS, by: Sequence[str] = ("request_id",)):
+    """An MLlib classifier (label ``label``, inputs ``features``) fitted on the train rows of all series.
 
     Rows are hash-partitioned to a count that follows their size (at least
-    one partition per core; MLlib passes over the data once per tree level,
-    so many tiny partitions cost more than they give) and sorted inside
-    partitions, so that the same seed gives the same forest on every run.
+    one partition per core; MLlib passes over the data many times, so many
+    tiny partitions cost more than they give) and sorted inside
+    partitions, so that the same seed gives the same model on every run.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
     rows = train.select(*inputs, F.col("target").cast("double").alias("label"), *by, "ts")
@@ -219,9 +217,25 @@ def fit_pooled_forest(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, tr
     n = max(train.sparkSession.sparkContext.defaultParallelism, -(-size // POOLED_PARTITION_BYTES) if size < UNKNOWN_BYTES else 0)
     stable = rows.repartition(int(n), *by).sortWithinPartitions(*by, "ts")
     assembler = VectorAssembler(inputCols=[c for c in inputs], outputCol="features")
+    return Pipeline(stages=[assembler, classifier]).fit(stable)
+
+
+def fit_pooled_forest(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, trees: int = DEFAULT_TREES,
+                      depth: int = DEFAULT_DEPTH, seed: int = SEED, by: Sequence[str] = ("request_id",)):
+    """One MLlib forest on the train rows of all series."""
+    from pyspark.ml.classification import RandomForestClassifier
+
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label",
                                     featuresCol="features", featureSubsetStrategy="sqrt", maxMemoryInMB=POOLED_NODE_MEMORY_MB)
-    return Pipeline(stages=[assembler, forest]).fit(stable)
+    return fit_pooled(train, forest, inputs, by)
+
+
+def add_probability(model, rows: DataFrame, name: str = "probability") -> DataFrame:
+    """``rows`` with a pooled model's probability of an up move; 0 from a model that has learned no up move."""
+    from pyspark.ml.functions import vector_to_array
+
+    up = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return model.transform(rows).select(*rows.columns, up.alias(name))
 
 
 def score_pooled(model, rows: DataFrame, by: Sequence[str] = ("request_id",)) -> DataFrame:

@@ -12,17 +12,7 @@ from tickwise.operators.features import feature_table
 from tickwise.operators.requests import validate_requests
 from tickwise.sources.bars import series_bars
 from tickwise.plans import tables
-from tickwise.session import work_root
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used where an expensive result (trained forests) feeds several outputs,
-    so that it is computed once and survives the loss of an executor.
-    """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tickwise.session import materialize
 
 
 def model_rows(features: DataFrame, test_size: Column | float = dataset.DEFAULT_TEST_SIZE,

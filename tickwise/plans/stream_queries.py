@@ -15,7 +15,7 @@ from tickwise.session import fresh_folder
 from tickwise.sources.bars import table_path
 from tickwise.sources.ingest import read_store
 from tickwise.sources.versioned import read_latest
-from tickwise.streaming import jobs
+from tickwise.streaming import forecasts, jobs
 
 
 def stream_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,16 @@ def stream_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_scores(spark, f"{run}/scores")
 
 
+def stream_request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recent request answered from the saved forests, kept current as requests and bars land."""
+    run, landed = fresh_folder(spark, "stream-forecasts"), table_path(data_dir, "price_bars")
+    save_forests(spark, landed, f"{run}/forests")
+    q = forecasts.start_request_forecasts(spark, table_path(data_dir, "bar_requests"), landed, tables.instruments(spark, data_dir),
+                                          read_latest(spark, f"{run}/forests"), f"{run}/kept", f"{run}/checkpoint")
+    q.awaitTermination()
+    return forecasts.read_forecasts(spark, f"{run}/kept")
+
+
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-bar indicators per download kept current by a stream."""
     run = fresh_folder(spark, "stream-latest")

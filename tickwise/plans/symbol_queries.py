@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.windows import div, running, series_window
 from tickwise.operators import dataset, metrics, model, strategy
-from tickwise.operators.features import BAR_COLUMNS, add_features
+from tickwise.operators.drift import distribution_shifts, most_shifted
+from tickwise.operators.features import BAR_COLUMNS, MODEL_INPUTS, add_features
+from tickwise.operators.ranked import large_group_auc
 from tickwise.operators.requests import DEFAULTS, PERIOD_MONTHS, window_start
-from tickwise.operators.saved_forests import CUTOFF, forest_scores, forests_before, inputs_complete, score_with_forests, train_forests
+from tickwise.operators.saved_forests import (CUTOFF, forest_scores, forests_before, inputs_complete, learnable_before, score_with_forests,
+                                               to_score_from, train_forests)
 from tickwise.plans import tables
-from tickwise.plans.model_queries import evaluate, materialize, model_rows, series_run
-from tickwise.session import fresh_folder
+from tickwise.plans.model_queries import evaluate, model_rows, series_run
+from tickwise.session import fresh_folder, materialize
 from tickwise.sources.bars import partition_series, read_bars, require_rows, table_path
 from tickwise.sources.continuous import CONTINUOUS_SQL, continuous_bars
 from tickwise.sources.versioned import next_version, read_latest, write_tables, write_version
 
 SYMBOL = ["symbol"]
+CALENDAR_INPUTS = ("day_of_week", "month", "quarter")
 DEPTHS = (5, 10, 15)     # candidates of the depth search
 CONTINUOUS_BAR_STORE_SQL = CONTINUOUS_SQL
 
@@ -70,12 +74,17 @@ def save_forests(spark: SparkSession, bars_path: str, forests_root: str, cutoff:
     return write_version(forests, forests_root, next_version(spark, forests_root))
 
 
-def score_saved_forests(spark: SparkSession, bars_path: str, forests_root: str, scores_root: str, cutoff: str = CUTOFF) -> str:
-    """Score the bars from ``cutoff`` on with the newest saved forests; trains none and returns the folder of the scores."""
+def saved_forests(spark: SparkSession, forests_root: str) -> DataFrame:
+    """The newest saved forests; raises ``ValueError`` where none are saved."""
     forests = read_latest(spark, forests_root)
     if forests is None:
         raise ValueError(f"no saved forests under {forests_root}")
-    scores = forest_scores(tables.merged_features(read_bars(spark, bars_path)), forests, cutoff)
+    return forests
+
+
+def score_saved_forests(spark: SparkSession, bars_path: str, forests_root: str, scores_root: str, cutoff: str = CUTOFF) -> str:
+    """Score the bars from ``cutoff`` on with the newest saved forests; trains none and returns the folder of the scores."""
+    scores = forest_scores(tables.merged_features(read_bars(spark, bars_path)), saved_forests(spark, forests_root), cutoff)
     return write_version(scores, scores_root, next_version(spark, scores_root))
 
 
@@ -86,6 +95,41 @@ def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(score_saved_forests(spark, bars_path, f"{run}/forests", f"{run}/scores"))
 
 
+def forest_health(feats: DataFrame, forests: DataFrame, cutoff: str = CUTOFF) -> dict[str, DataFrame]:
+    """How well saved forests still predict, month by month, and how far each input has moved from what they learned.
+
+    ``feats`` comes from ``merged_features`` and should be stored.  Returns
+    ``health``, one row per month, and ``shifts``, one per month and input.
+    Calendar inputs change by nature, so they never count as the drifted one.
+    """
+    month = F.trunc(F.col("ts").cast("date"), "month")
+    recent = feats.where(to_score_from(cutoff)).join(forests.select("symbol"), "symbol", "left_semi").select(month.alias("period"), *MODEL_INPUTS)
+    shifts = materialize(distribution_shifts(feats.where(learnable_before(cutoff)), recent).withColumnRenamed("period", "month"))
+    rose = F.col("future_return") > 0
+    scored = materialize(forest_scores(feats, forests, cutoff).select(month.alias("month"), "probability", "predicted", rose.cast("int").alias("target")))
+    right = (F.col("predicted") == F.col("target")).cast("int")
+    months = scored.groupBy("month").agg(F.count(F.lit(1)).alias("scored_rows"), F.count("target").alias("known_rows"),
+                                         F.avg("target").alias("up_share"), F.avg(right).alias("accuracy"))
+    auc = large_group_auc(scored.where(F.col("target").isNotNull()), ["month"])
+    drift = most_shifted(shifts, [c for c in MODEL_INPUTS if c not in CALENDAR_INPUTS], "month")
+    health = months.join(auc, "month", "left").join(drift, "month", "left").select(
+        "month", "scored_rows", "known_rows", "up_share", "accuracy", "auc", "drifted_input", "drift")
+    return {"health": health, "shifts": shifts}
+
+
+def check_saved_forests(spark: SparkSession, bars_path: str, forests_root: str, out_root: str, cutoff: str = CUTOFF) -> dict[str, str]:
+    """Write the health and the input shifts of the newest saved forests; trains none.  Returns the folder of each table."""
+    feats = materialize(tables.merged_features(read_bars(spark, bars_path)))
+    return write_tables(forest_health(feats, saved_forests(spark, forests_root), cutoff), out_root)
+
+
+def saved_forest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per month that saved forests have scored: their accuracy and the input that drifted most."""
+    run, bars_path = fresh_folder(spark, "forest-health"), table_path(data_dir, "price_bars")
+    save_forests(spark, bars_path, f"{run}/forests")
+    return spark.read.parquet(check_saved_forests(spark, bars_path, f"{run}/forests", run)["health"])
+
+
 # --- walk-forward backtests ----------------------------------------------------------
 
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:

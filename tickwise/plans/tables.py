@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.features import BAR_COLUMNS, add_features, feature_table, store_features
-from tickwise.sources.bars import (clean_prices, collapse_copies, partition_series, read_bars, read_instruments, read_requests,
-                                   series_bars, table_path)
+from tickwise.sources.bars import (clean_prices, collapse_copies, partition_series, read_bars, read_exchanges, read_instruments,
+                                   read_requests, series_bars, table_path)
 from tickwise.sources.continuous import continuous_bars
 from tickwise.sources.ingest import store_merge
 
@@ -27,6 +27,10 @@ def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_instruments(spark, table_path(data_dir, "instruments"))
 
 
+def exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_exchanges(spark, table_path(data_dir, "exchanges"))
+
+
 def series(spark: SparkSession, data_dir: str, constant: Sequence[str] = ()) -> DataFrame:
     """One clean row per download and bar date (NaN prices as NULL)."""
     return series_bars(bars(spark, data_dir).select(

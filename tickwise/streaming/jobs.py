@@ -61,7 +61,7 @@ def drop_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.dropDuplicates(keys)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool):
+def run_stream(query_builder, checkpoint: str, available_now: bool):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -80,7 +80,7 @@ def start_bar_ingest(spark: SparkSession, landed: str, clean_root: str, quaranti
         write_version(quarantined_bars(validated), quarantine_root, batch_id)
         validated.unpersist()
 
-    return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 CLEAN_SCHEMA = BAR_SCHEMA
@@ -116,7 +116,7 @@ def start_store_merge(spark: SparkSession, landed: str, store_root: str, checkpo
         merge_into_store(batch.persist(), store_root, number)
         batch.unpersist()
 
-    return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 # --- scores of saved forests -----------------------------------------------------
@@ -138,7 +138,7 @@ def start_forest_scores(spark: SparkSession, landed: str, forests: DataFrame, st
         write_buckets(forest_scores(feats, forests, cutoff), scores_root, number, "symbol", touched)
         batch.unpersist()
 
-    return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_scores(spark: SparkSession, scores_root: str) -> DataFrame:
@@ -180,7 +180,7 @@ def start_latest_indicators(spark: SparkSession, landed: str, result_root: str,
         found = latest_indicators(add_features(closes.withColumns(unused)), keep=["symbol"])
         write_buckets(found, latest_root, number, "request_id", touched)
 
-    return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_latest_indicators(spark: SparkSession, result_root: str) -> DataFrame:
@@ -210,7 +210,7 @@ def start_request_intake(spark: SparkSession, landed: str, instruments: DataFram
         write_version(validated.where(F.col("status") != "accepted"), rejected_root, batch_id)
         validated.unpersist()
 
-    return _run(rows.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_validated(spark: SparkSession, accepted_root: str, rejected_root: str) -> DataFrame:
