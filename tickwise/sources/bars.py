@@ -73,7 +73,7 @@ def clean_prices(bars: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> Dat
 SERIES_PARTITION_BYTES = 16 * 1024 * 1024
 LARGE_PARTITION_BYTES = 128 * 1024 * 1024
 SMALL_PARTITIONS = 20_000       # beyond this many, partitions grow before their number does
-UNKNOWN_BYTES = 2 ** 63 - 1     # the optimizer's size of a plan that it cannot measure
+UNKNOWN_BYTES = 2 ** 55         # the optimizer takes 2^63 for what it cannot measure, and less of it once columns are dropped
 
 
 def estimated_bytes(df: DataFrame) -> int:
