@@ -1,9 +1,12 @@
 """Model checks: planted signal, noise, importances and the laws of the forest queries."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.functions import forest as learner
 from tickwise.functions.forest import fit_forest, predict_proba
 from tickwise.plans import bar_queries as bq
 from tickwise.plans import model_queries as mq
@@ -38,6 +41,35 @@ def test_forest_of_any_depth_and_size():
     assert predict_proba(fit_forest(X[:1], y[:1], n_trees=3), X[:2]).tolist() == [y[0], y[0]]
 
 
+def test_work_on_small_nodes_follows_their_rows_not_the_bins():
+    rng = np.random.default_rng(5)
+    X, y = rng.random((1000, 29)), rng.integers(0, 2, 1000)
+    peaks = []
+    for bins in (32, 256):
+        tracemalloc.start()
+        fit_forest(X, y, n_trees=25, max_bins=bins)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
+
+
+def test_both_ways_to_find_splits_agree(monkeypatch):
+    rng = np.random.default_rng(6)
+    X, y = rng.random((400, 8)).round(2), rng.integers(0, 2, 400)
+    mixed = fit_forest(X, y, n_trees=10)
+
+    def by_order(bins, slot, weight, n_bins, w_all, w_up, rest):
+        times, up = np.mod(weight, learner.UP), weight >= learner.UP
+        mark = 2 * times.astype(np.int64) + up
+        marks = np.arange(mark.max() + 1)
+        return learner._best_by_order(bins, slot, mark, (marks >> 1) * (1.0 + learner.UP * (marks & 1)), n_bins, w_all, w_up, rest)
+
+    monkeypatch.setattr(learner, "_best_by_histogram", by_order)
+    ordered = fit_forest(X, y, n_trees=10)
+    assert np.array_equal(mixed.feature, ordered.feature) and np.array_equal(mixed.threshold, ordered.threshold)
+    assert np.array_equal(mixed.importances, ordered.importances)
+
+
 def test_forest_on_noise_is_near_a_coin():
     rng = np.random.default_rng(2)
     X = rng.random((2000, 29))
