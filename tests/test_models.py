@@ -4,10 +4,13 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tickwise.functions import forest as learner
 from tickwise.functions.forest import fit_forest, predict_proba
+from tickwise.operators import model
+from tickwise.operators.features import MODEL_INPUTS
 from tickwise.plans import bar_queries as bq
 from tickwise.plans import model_queries as mq
 
@@ -184,3 +187,14 @@ def test_pooled_forest_figures(spark, odd_dir):
     ev = mq.pooled_forest_evaluate(spark, odd_dir).toPandas()
     assert ((ev.accuracy >= 0) & (ev.accuracy <= 1)).all()
     assert (ev.up_rows <= ev.test_rows).all()
+
+
+def test_pooled_forest_does_not_walk_its_trees_again_at_every_level(spark):
+    spread = [((F.col("id") * (7 * i + 3)) % 101).cast("double").alias(c) for i, c in enumerate(MODEL_INPUTS)]
+    rows = spark.range(400).select((F.col("id") % 5).alias("request_id"), F.col("id").alias("ts"), *spread)
+    rows = rows.withColumn("target", (F.col("return_1d") + F.col("rsi_14") > 100).cast("int"))
+    kept = model.fit_pooled_forest(rows, trees=5, depth=4).stages[-1]
+    walked = model.fit_pooled(rows, RandomForestClassifier(numTrees=5, maxDepth=4, seed=model.SEED, labelCol="label", featuresCol="features",
+                                                           featureSubsetStrategy="sqrt")).stages[-1]
+    assert kept.getCacheNodeIds() and not walked.getCacheNodeIds()
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in walked.trees]
