@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -191,3 +192,16 @@ def test_search_in_odd_tables(spark):
         [(i, *x) for i in (None, 1) for x in ((1, 3), (2, 3), (3, None))] + [(1, 1, 4)], key=str)
     assert ranked_search.search(ranked_search.index_documents(docs.limit(0)), queries).count() == 0
     assert ranked_search.search(ranked_search.index_documents(docs), queries.limit(0)).count() == 0
+
+
+def test_counting_repeated_tokens_holds_them_about_twice():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 1 << 20, 1000).astype(np.uint64)) for _ in range(1000)]
+    size, counts = sum(s.nbytes for s in sets), Counter(np.concatenate(sets).tolist())
+    ngram_join._several([sets[0].copy()])     # loads what Arrow needs once
+    tracemalloc.start()
+    found = ngram_join._several(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(found["token"].to_pylist(), found["n"].to_pylist())) == {t: n for t, n in counts.items() if n > 1}
+    assert peak < 2.5 * size
