@@ -5,7 +5,7 @@ import os
 import pyarrow as pa
 import pytest
 
-from tickwise.llm import decontamination, line_dedup, sentencepiece_bpe, url_filter
+from tickwise.llm import arrow_text, decontamination, line_dedup, sentencepiece_bpe, url_filter
 
 
 def test_own_columns_survive_names_used_inside(spark):
@@ -47,3 +47,19 @@ def test_many_invalid_bytes_become_one_replacement_each():
     plain = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = [plain.piece_to_id("<0xFF>")] * 3000
     assert model.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [plain.decode(ids)]
+
+
+def test_worker_drops_what_only_earlier_tasks_used(spark):
+    def held(batches):
+        for batch in batches:
+            size = int(batch.column(0)[0].as_py())
+            arrow_text.kept(bytes, size)
+            arrow_text.kept(bytes, size + 1)         # both serve one task, so both stay
+            yield pa.RecordBatch.from_pylist([{"kept": sorted(given[0] for _, given in arrow_text._KEPT)}])
+
+    def run(size):
+        return [r["kept"] for r in spark.range(size, size + 1, 1, 1).mapInArrow(arrow_text.released(held), "kept array<long>").collect()]
+
+    arrow_text.prepare(spark)
+    assert run(10) == [[10, 11]]
+    assert run(20) == [[20, 21]]
