@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.functions.windows import add_ewm, add_positions
+from tickwise.functions.windows import BlockSums, add_ewm, add_positions, rolling_mean, rolling_std, series_window
 from tickwise.operators import dataset, metrics, strategy
 from tickwise.operators.features import add_features
 from tickwise.sources.bars import series_bars
@@ -229,3 +229,19 @@ def test_pooled_auc_matches_grouped_auc(spark):
     pooled = metrics.roc_auc(s, by=[]).collect()[0]
     assert close_to(grouped["auc"], pooled["auc"], 1e-12)
     assert (grouped["positives"], grouped["negatives"]) == (pooled["positives"], pooled["negatives"])
+
+
+def test_block_sums_equal_sliding_frames(spark):
+    # Equal values, a jump far away from them, a gap and small moves on a high level, all made up for this test.
+    closes = [7.1] * 24 + [1e6, None] + [1e6 + i % 3 / 7 for i in range(25)]
+    w = series_window(["request_id"])
+    sums = BlockSums("close", 5, [10], spreads=[5, 20])
+    df = bars(spark, closes).withColumns(sums.rows(w)).withColumns(sums.blocks()).withColumns(sums.earlier_blocks(w))
+    df = df.select("ts", sums.mean(10).alias("m"), rolling_mean("close", 10, w).alias("m_slid"),
+                   *[c for n in (5, 20) for c in (sums.std(n).alias(f"s{n}"), rolling_std("close", n, w).alias(f"s{n}_slid"))])
+    for name in ("m", "s5", "s20"):
+        found, slid = col(df, name), col(df, f"{name}_slid")
+        assert all(close_to(a, b, 1e-9) for a, b in zip(found, slid)), list(zip(found, slid))
+    assert col(df, "s20")[19:24] == [0.0] * 5 and col(df, "s20")[18] is None
+    with pytest.raises(ValueError, match="multiples"):
+        BlockSums("close", 5, [14])

@@ -1,5 +1,7 @@
 """Plan checks: the feature table shuffles once, stays in the JVM and prunes its scan."""
 
+import re
+
 from tickwise.plans import bar_queries as bq
 from tickwise.plans import feature_queries as fq
 from tickwise.plans import scoring_queries as sq
@@ -16,6 +18,11 @@ def test_feature_table_shuffles_copies_then_series_and_stays_in_the_jvm(spark, s
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_no_feature_adds_up_a_sliding_frame_for_every_row(spark, small_dir):
+    plan = plan_text(fq.feature_table(spark, small_dir))
+    assert not re.search(r"RowFrame, -\d+, currentrow", plan), plan
+
+
 def test_work_on_single_bars_shuffles_once(spark, small_dir):
     for query in (fq.high_low_range, fq.calendar_features):
         plan = plan_text(query(spark, small_dir))

@@ -1,6 +1,7 @@
 """Column builders shared by the operators."""
 
 from tickwise.functions.windows import (
+    BlockSums,
     above,
     add_ewm,
     add_positions,
@@ -19,7 +20,7 @@ from tickwise.functions.windows import (
 )
 
 __all__ = [
-    "above", "add_ewm", "add_positions", "cumulative_product", "diff", "div", "pct_change",
+    "BlockSums", "above", "add_ewm", "add_positions", "cumulative_product", "diff", "div", "pct_change",
     "rolling", "rolling_mean", "rolling_std", "rolling_sum", "running", "series_window",
     "shift", "trailing",
 ]

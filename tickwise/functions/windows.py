@@ -9,7 +9,9 @@ denominator must give NULL.
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -74,6 +76,79 @@ def rolling_std(x: str | Column, n: int, w: WindowSpec) -> Column:
     return rolling(F.stddev_samp, x, n, w)
 
 
+class BlockSums:
+    """Trailing sums, means and deviations of one column, put together from blocks of rows.
+
+    Spark goes through a sliding frame again for every row.  Here a row adds up
+    only the ``block`` rows that end with it, and windows of several blocks add
+    up such sums, so 50 rows take 4 + 9 additions.  Nothing is ever subtracted
+    from a running sum, so no digits are lost.  As with ``rolling``, a value is
+    defined only when all rows exist and are non-NULL.
+
+    Give a DataFrame the columns of ``rows(w)``, ``blocks()`` and
+    ``earlier_blocks(w)``, each in a step of its own; then ``sum``, ``mean`` and
+    ``std`` are plain expressions.  ``windows`` are multiples of ``block``, and
+    those in ``spreads`` can also tell their deviation.
+    """
+
+    def __init__(self, x: str, block: int, windows: Sequence[int], spreads: Sequence[int] = ()) -> None:
+        if any(n % block for n in (*windows, *spreads)):
+            raise ValueError(f"windows must be multiples of {block} rows")
+        self.x, self.block = x, block
+        self.counts = {"sum": max(*windows, *spreads, block) // block, "squares": max(spreads, default=0) // block}
+
+    def _at(self, part: str, back: int) -> Column:
+        return F.col(f"_{self.x}_{part}_{back}")
+
+    def rows(self, w: WindowSpec) -> dict[str, Column]:
+        """The values of a block's rows, the current one first."""
+        x = F.col(self.x).cast("double")
+        return {f"_{self.x}_row_{i}": F.lag(x, i).over(w) if i else x for i in range(self.block)}
+
+    def blocks(self) -> dict[str, Column]:
+        """The sum of each block and, if asked for, its squared deviations."""
+        rows = [self._at("row", i) for i in range(self.block)]
+        out = {f"_{self.x}_sum_0": _total(rows)}
+        if self.counts["squares"]:
+            out[f"_{self.x}_squares_0"] = _squares(rows)
+        return out
+
+    def earlier_blocks(self, w: WindowSpec) -> dict[str, Column]:
+        """The figures of the blocks before the current one."""
+        return {f"_{self.x}_{part}_{i}": F.lag(self._at(part, 0), i * self.block).over(w)
+                for part, count in self.counts.items() for i in range(1, count)}
+
+    def sum(self, n: int) -> Column:
+        return _total([self._at("sum", i) for i in range(n // self.block)])
+
+    def mean(self, n: int) -> Column:
+        return self.sum(n) / F.lit(float(n))
+
+    def std(self, n: int) -> Column:
+        """Sample standard deviation (divisor ``n - 1``)."""
+        count = range(n // self.block)
+        between = _squares([self._at("sum", i) for i in count]) / F.lit(float(self.block))
+        return F.sqrt(div(_total([self._at("squares", i) for i in count]) + between, F.lit(n - 1.0)))
+
+
+def _total(values: Sequence[Column]) -> Column:
+    """The sum, oldest value first."""
+    return functools.reduce(operator.add, reversed(values))
+
+
+def _squares(values: Sequence[Column]) -> Column:
+    """Squared deviations from the mean, measured from the first value.
+
+    That value is one of them, so the squares are never much larger than the
+    result, which is exactly 0 for equal values.
+    """
+    if len(values) == 1:
+        return values[0] - values[0]
+    apart = [v - values[0] for v in values[1:]]
+    total = _total(apart)
+    return _total([d * d for d in apart]) - total * total / F.lit(float(len(values)))
+
+
 def cumulative_product(x: str | Column, w: WindowSpec) -> Column:
     """Running product of the non-NULL values so far; NULL where ``x`` is NULL.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.windows import (
+    BlockSums,
     above,
     add_ewm,
     add_ewm_blocks,
@@ -22,9 +23,6 @@ from tickwise.functions.windows import (
     ewm_decay,
     div,
     pct_change,
-    rolling_mean,
-    rolling_std,
-    rolling_sum,
     series_window,
 )
 from tickwise.sources.bars import partition_series
@@ -118,32 +116,39 @@ def add_features(bars: DataFrame, by: Sequence[str] = ("request_id",), ts: str =
     w = Window.partitionBy(*by).orderBy("_ewm_blk", ts)
 
     # Layer 1: windows over the raw bar columns.
+    closes = BlockSums("close", 5, MA_WINDOWS, spreads=[BOLLINGER_WINDOW])
+    volumes = BlockSums("volume", 5, VOLUME_WINDOWS)
     layer1 = {f"return_{n}d": pct_change("close", w, n) for n in RETURN_PERIODS}
-    layer1.update({f"volume_ma{n}": rolling_mean("volume", n, w) for n in VOLUME_WINDOWS})
     layer1["volume_change"] = pct_change("volume", w, 1)
     layer1["_true_range"] = true_range("high", "low", "close", w)
     layer1["_delta"] = F.coalesce(close - F.lag(close).over(w), F.lit(0.0))
-    layer1.update({f"ma_{n}": rolling_mean("close", n, w) for n in MA_WINDOWS})
-    layer1["_bb_sd"] = rolling_std("close", BOLLINGER_WINDOW, w)
     layer1["future_return"] = div(F.lead(close).over(w), close) - F.lit(1.0)
-    df = df.withColumns(layer1)
+    df = df.withColumns(layer1 | closes.rows(w) | volumes.rows(w))
+    df = df.withColumns({"_gain": F.greatest("_delta", F.lit(0.0)), "_loss": F.greatest(-F.col("_delta"), F.lit(0.0))}
+                        | closes.blocks() | volumes.blocks())
 
     # Layer 2: windows over layer-1 columns.
-    gains = F.greatest(F.col("_delta"), F.lit(0.0))
-    losses = F.greatest(-F.col("_delta"), F.lit(0.0))
-    layer2 = {f"return_cumsum_{n}d": rolling_sum("return_1d", n, w) for n in SUMMED_RETURN_PERIODS}
-    layer2.update({f"volatility_{n}d": rolling_std("return_1d", n, w) for n in VOLATILITY_WINDOWS})
-    layer2[f"atr_{ATR_WINDOW}"] = rolling_mean("_true_range", ATR_WINDOW, w)
-    layer2["_gain"] = rolling_mean(gains, RSI_WINDOW, w)
-    layer2["_loss"] = rolling_mean(losses, RSI_WINDOW, w)
-    df = df.withColumns(layer2)
+    returns = BlockSums("return_1d", 5, SUMMED_RETURN_PERIODS, spreads=VOLATILITY_WINDOWS)
+    ranges = BlockSums("_true_range", 7, [ATR_WINDOW])
+    gains, losses = (BlockSums(c, 7, [RSI_WINDOW]) for c in ("_gain", "_loss"))
+    later = [returns, ranges, gains, losses]
+    df = df.withColumns({k: c for s in later for k, c in s.rows(w).items()} | closes.earlier_blocks(w) | volumes.earlier_blocks(w))
+    df = df.withColumns({k: c for s in later for k, c in s.blocks().items()}
+                        | {f"volume_ma{n}": volumes.mean(n) for n in VOLUME_WINDOWS} | {f"ma_{n}": closes.mean(n) for n in MA_WINDOWS}
+                        | {"_bb_sd": closes.std(BOLLINGER_WINDOW)})
+
+    # Layer 3: windows over the blocks of layer 2.
+    df = df.withColumns({k: c for s in later for k, c in s.earlier_blocks(w).items()})
+    df = df.withColumns({f"return_cumsum_{n}d": returns.sum(n) for n in SUMMED_RETURN_PERIODS}
+                        | {f"volatility_{n}d": returns.std(n) for n in VOLATILITY_WINDOWS}
+                        | {f"atr_{ATR_WINDOW}": ranges.mean(ATR_WINDOW), "_mean_gain": gains.mean(RSI_WINDOW), "_mean_loss": losses.mean(RSI_WINDOW)})
 
     # Row-wise columns.
     bb_width = F.lit(BOLLINGER_WIDTH) * F.col("_bb_sd")
     mid = F.col(f"ma_{BOLLINGER_WINDOW}")
     rowwise = {f"volume_ratio_{n}d": div(volume, f"volume_ma{n}") for n in VOLUME_WINDOWS}
     rowwise["high_low_range"] = bar_range()
-    rowwise[f"rsi_{RSI_WINDOW}"] = F.lit(100.0) * div("_gain", F.col("_gain") + F.col("_loss"))
+    rowwise[f"rsi_{RSI_WINDOW}"] = F.lit(100.0) * div("_mean_gain", F.col("_mean_gain") + F.col("_mean_loss"))
     rowwise.update({f"price_to_ma{n}": div(close, f"ma_{n}") for n in MA_WINDOWS})
     rowwise["ma5_ma20_cross"] = above("ma_5", "ma_20")
     rowwise["ma20_ma50_cross"] = above("ma_20", "ma_50")
